@@ -1,0 +1,114 @@
+"""Every job on the sample tables, against its SQL statement or its row-by-row version."""
+
+from collections import defaultdict
+from importlib.resources import files
+
+import pytest
+
+from tests.by_hand import loads, reports, wire
+from tests.support import assert_rows, run_sql, values
+from tillhouse.feeds import FEEDS
+from tillhouse.jobs import JOBS
+from tillhouse.plans.runs import BACKFILL_RULES, DAILY_RULES, backfill_run, daily_run
+from tillhouse.sinks.warehouse import Warehouse
+
+WITH_SQL = sorted(
+    file.name.removesuffix(".sql")
+    for file in files("tillhouse.reports.sql").iterdir()
+    if file.name.endswith(".sql")
+)
+BY_HAND = [name for name in JOBS if hasattr(reports, name)]
+SORTED = {"stock_value_by_store", "product_count_by_category", "product_count_by_group"}
+GENERATED_IDS = {
+    "delivery_couriers": "id",
+    "delivery_half_hour": "id",
+    "delivery_loyalty": "id",
+    "delivery_regions": "id",
+    "employee_salaries": "id",
+    "event_attributes": "attr_id",
+    "order_cycle": "id",
+}
+
+
+def assert_table(frame, name, expected):
+    assert expected
+    generated = GENERATED_IDS.get(name)
+    assert_rows(frame, expected, ignore=[generated, "landed"])
+    if generated:
+        assert len(set(values(frame, generated)) - {None}) == len(expected)
+
+
+def tally(data_dir, feed, run_kind):
+    responses = [r for r in wire.landed(data_dir) if (r.feed, r.run_kind) == (feed, run_kind)]
+    return {
+        "feed": feed,
+        "responses": len(responses),
+        "bad_responses": sum(bool(r.reason) for r in responses),
+        "sites_fetched": len({r.site_id for r in responses if not r.reason}),
+    }
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_report_matches_its_sql(spark, sample_dir, name):
+    expected = run_sql(name, sample_dir)
+    assert expected
+    assert_rows(JOBS[name](spark, sample_dir), expected, ordered=name in SORTED)
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+def test_job_matches_its_row_by_row_version(spark, sample_dir, name):
+    expected = list(getattr(reports, name)(sample_dir))
+    assert_table(JOBS[name](spark, sample_dir), name.removeprefix("stream_"), expected)
+
+
+def test_streamed_half_hours_match_the_report(spark, sample_dir):
+    assert_rows(JOBS["stream_half_hour"](spark, sample_dir), run_sql("report_half_hour", sample_dir))
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, feed in FEEDS.items() if f"load_{name}" in JOBS and not feed.child_table]
+)
+def test_load(spark, sample_dir, name):
+    assert_table(JOBS[f"load_{name}"](spark, sample_dir), name, loads.after_load(sample_dir, name))
+
+
+@pytest.mark.parametrize("name", [name for name, feed in FEEDS.items() if feed.child_table])
+def test_load_of_parents_with_children(spark, sample_dir, name):
+    feed = FEEDS[name]
+    children = loads.after_load(sample_dir, feed.child_table.name)
+    with_children = wire.groups(children, *feed.key)
+    childless = [
+        defaultdict(lambda: None, parent, attr_position=0, line_position=0)
+        for key, (parent,) in wire.groups(loads.after_load(sample_dir, name), *feed.key).items()
+        if key not in with_children
+    ]
+    assert children and childless
+    assert_rows(JOBS[f"load_{name}"](spark, sample_dir), children + childless, ignore=["attr_id"])
+
+
+@pytest.mark.parametrize("name", [feed.name for feed in BACKFILL_RULES])
+def test_backfill(spark, sample_dir, name):
+    expected = loads.after_backfill(sample_dir, name)
+    assert_table(JOBS[f"backfill_{name}"](spark, sample_dir), name, expected)
+
+
+def test_daily_run_and_backfill_into_one_warehouse_can_be_repeated(spark, sample_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    daily = {
+        table: loads.after_load(sample_dir, table.name)
+        for feed in DAILY_RULES
+        for table in feed.tables
+    }
+    history = {feed.table: loads.after_backfill(sample_dir, feed.name) for feed in BACKFILL_RULES}
+    assert (len(daily), len(history)) == (29, 10)
+
+    for run, run_kind, tables in [(daily_run, "daily", daily), (backfill_run, "backfill", history)]:
+        summary = [
+            tally(sample_dir, table.group, run_kind)
+            | {"table_name": table.name, "table_rows": len(rows)}
+            for table, rows in tables.items()
+        ]
+        for _ in range(2):
+            assert_rows(run(spark, sample_dir, str(tmp_path)), summary)
+            for table, rows in tables.items():
+                assert_table(warehouse.read(table), table.name, rows)

@@ -122,6 +122,7 @@ DELIVERY_REGIONS = Feed(
             Field("orderCount", NUMBER_OR_ZERO),
         ),
     ),
+    ignore_empty=True,
 )
 
 ORDER_CYCLE = Feed(
