@@ -26,7 +26,7 @@ def uid(number):
     return f"abcdef00-0000-0000-0000-{number:012d}"
 
 
-def tag(name, *inner, **fields):
+def tag(name, /, *inner, **fields):
     """An XML element with one child per field, followed by the given inner XML."""
     children = "".join(f"<{field}>{value}</{field}>" for field, value in fields.items())
     return f"<{name}>{children}{''.join(inner)}</{name}>"
@@ -96,7 +96,7 @@ def assert_rows(frame, expected, ignore=(), ordered=False):
         got, want = sorted(got, key=_order), sorted(want, key=_order)
     for left, right in zip(got, want):
         assert all(map(_close, left, right)), f"{columns}\ngot  {left}\nwant {right}"
-    assert len(got) == len(want)
+    assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
 
 
 def _plain(value):

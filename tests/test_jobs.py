@@ -1,4 +1,4 @@
-"""Every job on the sample tables, against its SQL statement or its row-by-row version."""
+"""Every job on the sample tables and on odd ones, against its SQL or its row-by-row version."""
 
 from collections import defaultdict
 from importlib.resources import files
@@ -49,66 +49,66 @@ def tally(data_dir, feed, run_kind):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_report_matches_its_sql(spark, sample_dir, name):
-    expected = run_sql(name, sample_dir)
+def test_report_matches_its_sql(spark, data_dir, name):
+    expected = run_sql(name, data_dir)
     assert expected
-    assert_rows(JOBS[name](spark, sample_dir), expected, ordered=name in SORTED)
+    assert_rows(JOBS[name](spark, data_dir), expected, ordered=name in SORTED)
 
 
 @pytest.mark.parametrize("name", BY_HAND)
-def test_job_matches_its_row_by_row_version(spark, sample_dir, name):
-    expected = list(getattr(reports, name)(sample_dir))
-    assert_table(JOBS[name](spark, sample_dir), name.removeprefix("stream_"), expected)
+def test_job_matches_its_row_by_row_version(spark, data_dir, name):
+    expected = list(getattr(reports, name)(data_dir))
+    assert_table(JOBS[name](spark, data_dir), name.removeprefix("stream_"), expected)
 
 
-def test_streamed_half_hours_match_the_report(spark, sample_dir):
-    assert_rows(JOBS["stream_half_hour"](spark, sample_dir), run_sql("report_half_hour", sample_dir))
+def test_streamed_half_hours_match_the_report(spark, data_dir):
+    assert_rows(JOBS["stream_half_hour"](spark, data_dir), run_sql("report_half_hour", data_dir))
 
 
 @pytest.mark.parametrize(
     "name", [name for name, feed in FEEDS.items() if f"load_{name}" in JOBS and not feed.child_table]
 )
-def test_load(spark, sample_dir, name):
-    assert_table(JOBS[f"load_{name}"](spark, sample_dir), name, loads.after_load(sample_dir, name))
+def test_load(spark, data_dir, name):
+    assert_table(JOBS[f"load_{name}"](spark, data_dir), name, loads.after_load(data_dir, name))
 
 
 @pytest.mark.parametrize("name", [name for name, feed in FEEDS.items() if feed.child_table])
-def test_load_of_parents_with_children(spark, sample_dir, name):
+def test_load_of_parents_with_children(spark, data_dir, name):
     feed = FEEDS[name]
-    children = loads.after_load(sample_dir, feed.child_table.name)
+    children = loads.after_load(data_dir, feed.child_table.name)
     with_children = wire.groups(children, *feed.key)
     childless = [
         defaultdict(lambda: None, parent, attr_position=0, line_position=0)
-        for key, (parent,) in wire.groups(loads.after_load(sample_dir, name), *feed.key).items()
+        for key, (parent,) in wire.groups(loads.after_load(data_dir, name), *feed.key).items()
         if key not in with_children
     ]
     assert children and childless
-    assert_rows(JOBS[f"load_{name}"](spark, sample_dir), children + childless, ignore=["attr_id"])
+    assert_rows(JOBS[f"load_{name}"](spark, data_dir), children + childless, ignore=["attr_id"])
 
 
 @pytest.mark.parametrize("name", [feed.name for feed in BACKFILL_RULES])
-def test_backfill(spark, sample_dir, name):
-    expected = loads.after_backfill(sample_dir, name)
-    assert_table(JOBS[f"backfill_{name}"](spark, sample_dir), name, expected)
+def test_backfill(spark, data_dir, name):
+    expected = loads.after_backfill(data_dir, name)
+    assert_table(JOBS[f"backfill_{name}"](spark, data_dir), name, expected)
 
 
-def test_daily_run_and_backfill_into_one_warehouse_can_be_repeated(spark, sample_dir, tmp_path):
+def test_daily_run_and_backfill_into_one_warehouse_can_be_repeated(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     daily = {
-        table: loads.after_load(sample_dir, table.name)
+        table: loads.after_load(odd_dir, table.name)
         for feed in DAILY_RULES
         for table in feed.tables
     }
-    history = {feed.table: loads.after_backfill(sample_dir, feed.name) for feed in BACKFILL_RULES}
+    history = {feed.table: loads.after_backfill(odd_dir, feed.name) for feed in BACKFILL_RULES}
     assert (len(daily), len(history)) == (29, 10)
 
     for run, run_kind, tables in [(daily_run, "daily", daily), (backfill_run, "backfill", history)]:
         summary = [
-            tally(sample_dir, table.group, run_kind)
+            tally(odd_dir, table.group, run_kind)
             | {"table_name": table.name, "table_rows": len(rows)}
             for table, rows in tables.items()
         ]
         for _ in range(2):
-            assert_rows(run(spark, sample_dir, str(tmp_path)), summary)
+            assert_rows(run(spark, odd_dir, str(tmp_path)), summary)
             for table, rows in tables.items():
                 assert_table(warehouse.read(table), table.name, rows)

@@ -185,10 +185,10 @@ class Feed:
 
     @property
     def response_log(self) -> Table:
-        """Every response that a load has read, without its body; `failure` marks the bad ones."""
+        """The responses that loads have applied and, with their `failure`, the bad ones."""
         columns = RESPONSE_COLUMNS | {field.name: field.sql_type for field in self.envelope}
-        if self.ignore_empty:
-            columns["has_records"] = "boolean"
+        if self.metric_types:
+            columns["asked_metric"] = "string"
         return Table(f"{self.name}_responses", columns, self.name)
 
     @property

@@ -17,7 +17,7 @@ from tillhouse.forecasting.scoring import score
 from tillhouse.functions.parsing import strip
 from tillhouse.functions.times import day_literal, elapsed_minutes
 from tillhouse.operators.keys import aggregate, look_up
-from tillhouse.session import checkpoint_and_measure
+from tillhouse.session import save_and_measure
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_facts
 
@@ -42,7 +42,7 @@ def predict_travel_minutes(
     Only deliveries sent before that day are learned from. The errors of the model and of their
     plain mean are stored in `travel_minutes_errors`.
     """
-    deliveries, means = checkpoint_and_measure(
+    deliveries, means = save_and_measure(
         _deliveries(spark, data_dir, first_day),
         minutes="avg(if(training, minutes, NULL))",
         log_minutes="avg(if(training, log1p(minutes), NULL))",

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.keys import Keep, matching, not_matching, one_per_key
-from tillhouse.session import Pin
+from tillhouse.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,6 @@ def merge(
     keep: Keep,
     order: str,
     day: str | None = None,
-    pin: Pin = lambda rows: rows,
 ) -> Change:
     """Leave each key with its first or last row by `order`, whether stored or new.
 
@@ -63,10 +62,10 @@ def merge(
     candidates = one_per_key(batch, keys, keep, order)
     if stored is None:
         return Change(candidates)
-    candidates = pin(candidates)
+    candidates = checkpoint(candidates)
     place = [*keys, day] if day and day not in keys else keys
     beats = {"first": "<", "last": ">"}[keep]
-    contested = pin(
+    contested = checkpoint(
         stored.selectExpr(*place, f"{order} AS stored_order")
         .join(candidates.selectExpr(*keys, f"{order} AS new_order"), list(keys))
         .selectExpr(*place, f"new_order {beats} stored_order AS displaced")

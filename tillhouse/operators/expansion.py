@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import aggregate, not_matching
-from tillhouse.session import checkpoint
+from tillhouse.session import save
 
 
 class Expansion(NamedTuple):
@@ -29,7 +29,7 @@ def expand(recipes: DataFrame) -> Expansion:
     """
     paths, open_before = recipes.selectExpr("*", "1 AS depth"), None
     while True:
-        paths = checkpoint(
+        paths = save(
             aggregate(paths, ["assembly", "part", "nested"], amount="sum(amount)", depth="max(depth)")
         )
         still_open = paths.where("nested").select("assembly").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import aggregate, look_up
-from tillhouse.session import checkpoint, checkpoint_and_measure
+from tillhouse.session import save, save_and_measure
 
 
 def family_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def family_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     Its ancestors are the other nodes whose family it is in. A null or unknown parent ends the
     chain. Measures must not be null.
     """
-    nodes = checkpoint(nodes)
+    nodes = save(nodes)
     totals = [f"family_{name}" for name in measures]
     links = nodes.select("node", "parent", *measures).toDF("node", "jump", *totals)
     climbed, has_loops = _climb(links, totals)
@@ -66,7 +66,7 @@ def _climb(links: DataFrame, totals: list[str]) -> tuple[DataFrame, bool]:
     """
     state, targets = links.selectExpr("*", "1L AS chain_length", "node AS lowest"), None
     while True:
-        state, seen = checkpoint_and_measure(
+        state, seen = save_and_measure(
             _double(state, totals),
             climbing="count(jump)",
             targets="count_if(is_target)",

@@ -43,7 +43,7 @@ def coverage(planned: DataFrame, actual: DataFrame, keys: Sequence[str]) -> Data
         [*keys, "id"],
         start="min(moment)",
         end="max(moment)",
-        overlap_count="sum(if(is_start, -ended, started))",
+        overlap_count="sum(if(is_start, -ended, started_before))",
         covered="max(covered) - min(covered)",
         first_covered="min(first_covered) FILTER (WHERE is_start)",
     )
@@ -74,7 +74,7 @@ def _timeline(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
     return timed.selectExpr(
         *keys,
         "moment",
-        "started",
+        "started - starts AS started_before",
         "ended",
         f"stretches + {busy_after} * time AS covered",
         "if(started > ended, moment, next_start) AS first_covered",

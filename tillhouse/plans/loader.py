@@ -4,36 +4,31 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds.spec import Feed
 from tillhouse.functions.times import Period
 from tillhouse.operators.changes import Change, insert_missing
-from tillhouse.operators.keys import one_per_key, union_all
+from tillhouse.operators.keys import not_matching, one_per_key, union_all
 from tillhouse.plans.rules import Batch, Rule
-from tillhouse.session import Pin, pinned_frames
+from tillhouse.session import checkpoint
 from tillhouse.sinks.warehouse import Draft, Warehouse
 from tillhouse.sources.coverage import uncovered_days
-from tillhouse.sources.records import read_children, read_records, valid_children
-from tillhouse.sources.responses import checked_responses, only_good, with_bodies
+from tillhouse.sources.records import keep_where, read_children, read_records, valid_children
+from tillhouse.sources.responses import LANDING_ORDER, checked_responses, only_good
 
 logger = logging.getLogger(__name__)
 
 _REJECT_KEY = ("payload_id", "record_position", "child_position")
 
-_DAY_REASON = """
-    CASE WHEN business_date IS NULL THEN 'undated'
-         WHEN business_date NOT BETWEEN request_date AND last_date THEN 'day_not_requested' END"""
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load added: rows per table, and responses and rejects not seen before."""
+    """The rows that one load put into each table, its new rejects, and the days still missing."""
 
     feed: str
-    new_responses: int
     inserted: dict[str, int]
     rejected: int
     failed_days: int
@@ -49,39 +44,34 @@ def load_feed(
 ) -> LoadReport:
     """Apply the rules in turn to a feed's responses and publish all of its tables at once.
 
-    Responses are chosen from a log without bodies, so only those that count are parsed in full.
     Days outside `period` are left alone. `opening_rows` fill the table if it does not exist yet.
     """
     draft = warehouse.draft(feed.name)
     if opening_rows is not None and not draft.exists(feed.table):
         draft.change(feed.table, Change(opening_rows.selectExpr("*", "NULL AS landed")))
 
-    payloads = payloads.where(" OR ".join(rule.applies_to for rule in rules))
-    with pinned_frames() as pin:
-        log = pin(checked_responses(payloads, feed).drop("body"))
-        earlier_log = draft.rows(feed.response_log)
-        draft.change(feed.response_log, insert_missing(earlier_log, log, ["payload_id"]))
-
-        rejects = []
-        for rule in rules:
-            earlier = earlier_log and only_good(earlier_log).where(rule.applies_to)
-            chosen = rule.choose(feed, only_good(log).where(rule.applies_to), earlier)
-            records = pin(_judged_records(with_bodies(chosen, payloads, feed), feed, rule, period))
-            rows = records.where("reasons IS NULL").drop("child_position", "reasons", "raw")
-            _stage(draft, feed, rule.change(Batch(feed, chosen, rows, period, pin), draft), pin)
-            rejects.append(_rejected(records))
-            if feed.child_table:
-                rejects.append(_rejected(read_children(rows, feed)))
-
-        known_rejects = draft.rows(feed.rejects)
-        draft.change(feed.rejects, insert_missing(known_rejects, union_all(rejects), _REJECT_KEY))
-        if any(rule.run_kind == "backfill" for rule in rules):
-            draft.overwrite(feed.failed_days, uncovered_days(draft.rows(feed.response_log), [feed]))
-        added = draft.publish()
+    parsed = checkpoint(_parse(payloads, feed, rules, period))
+    log = parsed.where("response IS NOT NULL").select("response.*", "step")
+    accepted = parsed.where("response IS NULL AND reject IS NULL").drop("response", "reject")
+
+    earlier_log = draft.rows(feed.response_log)
+    draft.change(feed.response_log, insert_missing(earlier_log, log, ["payload_id"]))
+    rejects = _rejects(parsed, accepted, feed)
+    draft.change(feed.rejects, insert_missing(draft.rows(feed.rejects), rejects, _REJECT_KEY))
+
+    for step, rule in enumerate(rules):
+        rows = accepted.where(f"step = {step}").drop("step")
+        batch = Batch(feed, only_good(log).where(f"step = {step}"), rows, period)
+        if rule.remembers_latest and earlier_log is not None:
+            batch = _without_superseded(batch, rule, earlier_log)
+        _stage(draft, feed, rule.change(batch, draft))
+
+    if any(rule.run_kind == "backfill" for rule in rules):
+        draft.overwrite(feed.failed_days, uncovered_days(draft.rows(feed.response_log), [feed]))
+    added = draft.publish()
 
     report = LoadReport(
         feed=feed.name,
-        new_responses=added[feed.response_log],
         inserted={table.name: added[table] for table in feed.tables},
         rejected=added[feed.rejects],
         failed_days=added.get(feed.failed_days, 0),
@@ -96,35 +86,70 @@ def read_feed(warehouse: Warehouse, feed: Feed) -> list[DataFrame]:
     return [published.read(table).drop("landed") for table in feed.tables]
 
 
-def _judged_records(responses: DataFrame, feed: Feed, rule: Rule, period: Period) -> DataFrame:
-    """The records to store and, with their reasons and raw values, those to set aside."""
-    records = read_records(responses, feed)
-    if rule.requested_days_only:
-        reasons = f"coalesce(reasons, {_DAY_REASON}) AS reasons"
-        records = records.selectExpr("* EXCEPT (reasons)", reasons)
-    wanted = f"({feed.records.keep})"
-    if feed.day and period != Period():
-        wanted += f" AND {period.holds(feed.day)}"
-    return records.where(f"({wanted}) OR reasons IS NOT NULL").selectExpr(
-        *feed.table.columns,
-        *rule.response_columns,
+def _parse(payloads: DataFrame, feed: Feed, rules: Sequence[Rule], period: Period) -> DataFrame:
+    """All that a load needs from the bodies, so that they are read once and never copied.
+
+    A row is a bad or chosen response if it has `response`, a record to set aside if it has
+    `reject`, and otherwise a record to store. `step` is the index of the rule that it falls under.
+    """
+    chosen = union_all(
+        rule.choose(feed, checked_responses(payloads.where(rule.applies_to), feed)).selectExpr(
+            "*", f"{step} AS step", f"{rule.requested_days_only} AS requested_days_only"
+        )
+        for step, rule in enumerate(rules)
+    )
+    reasons, wanted = "reasons", f"({feed.records.keep})"
+    if feed.day:
+        reasons = f"""CASE WHEN reasons IS NOT NULL OR NOT requested_days_only THEN reasons
+            WHEN {feed.day} IS NULL THEN 'undated'
+            WHEN {feed.day} < request_date OR {feed.day} > last_date THEN 'day_not_requested' END"""
+        if period != Period():
+            wanted += f" AND {period.holds(feed.day)}"
+
+    logged = f"struct({', '.join(feed.response_log.columns)}) AS response"
+    reject = f"struct(child_position, {reasons} AS reasons, raw)"
+    columns = [*feed.table.columns, *(column for rule in rules for column in rule.latest_per)]
+    responses = chosen.selectExpr("* EXCEPT (status, failure)", logged)
+    records = read_records(responses, feed, response_rows=True).selectExpr(
+        *dict.fromkeys(columns),
         *(["children"] if feed.child_table else []),
-        "child_position",
-        "reasons",
-        "CASE WHEN reasons IS NOT NULL THEN raw END AS raw",
+        "step",
+        "CASE WHEN record_position = 0 THEN response END AS response",
+        f"CASE WHEN record_position > 0 AND {reasons} IS NOT NULL THEN {reject} END AS reject",
+        f"{wanted} AS wanted",
     )
+    return keep_where(records, "wanted OR response IS NOT NULL OR reject IS NOT NULL").drop("wanted")
 
 
-def _rejected(records: DataFrame) -> DataFrame:
-    return records.where("reasons IS NOT NULL").selectExpr(
-        "landed.payload_id", "landed.record_position", "child_position", "site_id", "reasons", "raw"
+def _rejects(parsed: DataFrame, accepted: DataFrame, feed: Feed) -> DataFrame:
+    place = ["landed.payload_id", "landed.record_position", "site_id"]
+    rejects = parsed.where("reject IS NOT NULL").select(*place, "reject.*")
+    if feed.child_table:
+        children = keep_where(read_children(accepted, feed), "reasons IS NOT NULL")
+        rejects = rejects.union(children.select(*place, "child_position", "reasons", "raw"))
+    return rejects
+
+
+def _without_superseded(batch: Batch, rule: Rule, earlier_log: DataFrame) -> Batch:
+    """Leave out the responses that are older than one which an earlier load has applied."""
+    keys = list(rule.latest_per)
+    superseded = checkpoint(
+        only_good(earlier_log)
+        .where(rule.applies_to)
+        .selectExpr(*keys, f"{LANDING_ORDER} AS applied")
+        .join(batch.responses, keys)
+        .where(f"applied > {LANDING_ORDER}")
+        .select(*keys)
+        .distinct()
     )
+    responses, rows = (not_matching(frame, superseded) for frame in (batch.responses, batch.rows))
+    return replace(batch, responses=responses, rows=rows)
 
 
-def _stage(draft: Draft, feed: Feed, change: Change, pin: Pin) -> None:
+def _stage(draft: Draft, feed: Feed, change: Change) -> None:
     """Children come and go with their parent, so none is ever left without one."""
     if feed.child_table:
-        change = Change(pin(change.added), change.removed)
+        change = Change(checkpoint(change.added), change.removed)
         children = valid_children(change.added, feed)
         if key := feed.records.children.key:
             children = children.select(*feed.child_table.columns, "landed", "child_position")

@@ -15,24 +15,23 @@ from tillhouse.feeds.spec import Feed
 from tillhouse.functions.times import Period
 from tillhouse.operators.changes import Change, insert_missing, merge, replace
 from tillhouse.operators.keys import Keep, aggregate, matching, not_matching, one_per_key
-from tillhouse.session import Pin
+from tillhouse.session import checkpoint
 from tillhouse.sinks.warehouse import Draft, Table
 from tillhouse.sources.coverage import days_asked_for
-from tillhouse.sources.responses import LANDING_ORDER, asked_metrics, latest, only_good
+from tillhouse.sources.responses import latest, only_good
 
-_SITE_DAY = ["site_id", "business_date"]
-_SITE_REQUEST = ["site_id", "request_date"]
+_SITE_DAY = ("site_id", "business_date")
+_REQUEST = ("site_id", "request_date")
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The responses that a rule chose, and their accepted records."""
+    """The good responses that a rule chose, and their accepted records."""
 
     feed: Feed
     responses: DataFrame
     rows: DataFrame
     period: Period
-    pin: Pin
 
     def requested_days(self, *columns: str) -> DataFrame:
         days = f"explode({days_asked_for(self.period)}) AS business_date"
@@ -45,32 +44,34 @@ class Rule(ABC):
 
     run_kind: str | None = None
 
+    # Only the latest good response per these columns counts; without any, all good ones do.
+    latest_per: ClassVar[tuple[str, ...]] = ()
+    # Whether that holds across loads, so that rerunning an old day cannot turn back time.
+    remembers_latest: ClassVar[bool] = False
     # Whether a record is rejected unless it is dated on a day that its response was asked for.
     requested_days_only: ClassVar[bool] = False
-    # The columns of the response that `change` needs on each record.
-    response_columns: ClassVar[tuple[str, ...]] = ()
 
     @property
     def applies_to(self) -> str:
         return f"run_kind = '{self.run_kind}'" if self.run_kind else "true"
 
-    def choose(self, feed: Feed, good: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        """Those of the `good` responses to parse, given the ones that earlier loads read."""
-        return good
+    def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
+        """The good responses that count. The bad ones come along in the same pass, to be logged."""
+        if not self.latest_per:
+            return checked
+        apart = checked.selectExpr("*", "if(failure IS NULL, NULL, payload_id) AS bad_id")
+        return latest(apart, *self.latest_per, "bad_id").drop("bad_id")
 
     @abstractmethod
     def change(self, batch: Batch, draft: Draft) -> Change:
         """What the batch does to the feed's table."""
 
 
-@dataclass(frozen=True)
 class RefreshSites(Rule):
     """A site's latest response replaces all its rows. Sites without one keep theirs."""
 
-    def choose(self, feed: Feed, good: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        if feed.ignore_empty:
-            good, earlier = good.where("has_records"), earlier and earlier.where("has_records")
-        return _latest_so_far(good, earlier, ["site_id"])
+    latest_per = ("site_id",)
+    remembers_latest = True
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         key = batch.feed.key
@@ -78,17 +79,18 @@ class RefreshSites(Rule):
         return replace(rows, batch.responses.select("site_id"))
 
 
-@dataclass(frozen=True)
 class ReplaceDay(Rule):
     """The latest response for a site and day replaces that day, even with nothing.
 
     A key that turns up on several days stays on the earliest.
     """
 
+    latest_per = _REQUEST
+    remembers_latest = True
     requested_days_only = True
 
-    def choose(self, feed: Feed, good: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        chosen = _latest_so_far(good, earlier, _SITE_REQUEST)
+    def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
+        chosen = super().choose(feed, checked)
         return chosen.selectExpr("* EXCEPT (last_date)", "request_date AS last_date")
 
     def change(self, batch: Batch, draft: Draft) -> Change:
@@ -96,9 +98,9 @@ class ReplaceDay(Rule):
         if not feed.key:
             return replace(batch.rows, days)
         stored = draft.rows(feed.table)
-        other_days = stored and not_matching(stored, days)
+        other_days = None if stored is None else not_matching(stored, days)
         order = "struct(business_date, landed)"
-        merged = merge(other_days, batch.rows, feed.key, "first", order, feed.day, batch.pin)
+        merged = merge(other_days, batch.rows, feed.key, "first", order, feed.day)
         return Change(merged.added, (days, *merged.removed))
 
 
@@ -111,11 +113,9 @@ class ReplaceRange(Rule):
     """
 
     keep: Keep = "first"
+    latest_per = ("site_id",)
     requested_days_only = True
 
-    def choose(self, feed: Feed, good: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        return latest(good, "site_id")
-
     def change(self, batch: Batch, draft: Draft) -> Change:
         feed, days = batch.feed, batch.requested_days()
         if not feed.key:
@@ -128,7 +128,6 @@ class ReplaceRange(Rule):
         return Change(rows, (days, displaced))
 
 
-@dataclass(frozen=True)
 class InsertMissing(Rule):
     """All responses add the first record of each key that is not stored. Stored rows win."""
 
@@ -147,10 +146,9 @@ class MergeByKey(Rule):
     def change(self, batch: Batch, draft: Draft) -> Change:
         feed = batch.feed
         stored = draft.rows(feed.table)
-        return merge(stored, batch.rows, feed.key, self.keep, "landed", feed.day, batch.pin)
+        return merge(stored, batch.rows, feed.key, self.keep, "landed", feed.day)
 
 
-@dataclass(frozen=True)
 class ReplaceReportedDays(Rule):
     """For a feed asked once per metric type: a day holds the newest complete request about it.
 
@@ -160,77 +158,53 @@ class ReplaceReportedDays(Rule):
     corrected response no longer mentions it.
     """
 
-    response_columns = ("request_date", "asked_metric")
-
-    def choose(self, feed: Feed, good: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        keys = [*_SITE_REQUEST, "asked_metric"]
-        return _latest_so_far(_per_metric(good, feed), earlier and _per_metric(earlier, feed), keys)
+    latest_per = (*_REQUEST, "asked_metric")
+    remembers_latest = True
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         feed = batch.feed
         columns = {**feed.table.columns, "request_date": "date", "asked_metric": "string"}
         by_request = Table(f"{feed.name}_by_request", columns, feed.name, "request_date")
         before = draft.rows(by_request)
-        answered = batch.responses.select(*_SITE_REQUEST, "asked_metric")
-        draft.change(by_request, replace(batch.rows, answered))
+        draft.change(by_request, replace(batch.rows, batch.responses.select(*self.latest_per)))
 
-        known = only_good(draft.rows(feed.response_log)).where(self.applies_to)
-        answers = _per_metric(known, feed).select(*_SITE_REQUEST, "asked_metric").distinct()
-        complete = _complete(answers, feed).select(*_SITE_REQUEST)
+        answers = only_good(draft.rows(feed.response_log)).where(self.applies_to)
+        requests = aggregate(answers, _REQUEST, metrics="size(collect_set(asked_metric))")
+        complete = requests.where(f"metrics = {len(feed.metric_types)}").drop("metrics")
         candidates = matching(draft.rows(by_request), complete)
         if before is None:
             days = candidates.select(*_SITE_DAY)
         else:
-            changed = matching(answered.drop("asked_metric"), complete)
+            changed = matching(batch.responses.select(*_REQUEST), complete)
             mentions = before.unionByName(batch.rows)
-            days = batch.pin(matching(mentions, changed).select(*_SITE_DAY).distinct())
+            days = checkpoint(matching(mentions, changed).select(*_SITE_DAY).distinct())
             candidates = matching(candidates, days)
         return replace(_of_newest_request(candidates, candidates), days)
 
 
-@dataclass(frozen=True)
 class ReplaceReportedRange(Rule):
     """For a feed asked once per metric type: a complete request replaces the days asked for.
 
     Where its responses were asked for ranges of different length, the shortest counts.
     """
 
+    latest_per = (*_REQUEST, "asked_metric")
     requested_days_only = True
-    response_columns = ("request_date",)
 
-    def choose(self, feed: Feed, good: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        answers = latest(_per_metric(good, feed), *_SITE_REQUEST, "asked_metric")
-        shortest = "min(last_date) OVER (PARTITION BY site_id, request_date) AS last_date"
-        return _complete(answers, feed).selectExpr("* EXCEPT (last_date)", shortest)
+    def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
+        partners = "OVER (PARTITION BY site_id, request_date, if(failure IS NULL, NULL, payload_id))"
+        paired = super().choose(feed, checked).selectExpr(
+            "* EXCEPT (last_date)",
+            f"min(last_date) {partners} AS last_date",
+            f"count(*) {partners} = {len(feed.metric_types)} AS complete",
+        )
+        return paired.where("complete OR failure IS NOT NULL").drop("complete")
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         rows = _of_newest_request(batch.rows, batch.requested_days("request_date"))
         return replace(rows, batch.requested_days())
 
 
-def _latest_so_far(good: DataFrame, earlier: DataFrame | None, keys: list[str]) -> DataFrame:
-    """The latest response per key, unless a later one is loaded: reruns must not turn back time."""
-    chosen = latest(good, *keys)
-    if earlier is None:
-        return chosen
-    superseded = (
-        earlier.selectExpr(*keys, f"{LANDING_ORDER} AS loaded")
-        .join(chosen, keys)
-        .where(f"loaded > {LANDING_ORDER}")
-    )
-    return not_matching(chosen, superseded.select(*keys).distinct())
-
-
-def _per_metric(responses: DataFrame, feed: Feed) -> DataFrame:
-    return responses.selectExpr("*", f"explode({asked_metrics(feed)}) AS asked_metric")
-
-
-def _complete(answers: DataFrame, feed: Feed) -> DataFrame:
-    """Of one row per request and metric type, those whose request has all metric types."""
-    counted = answers.selectExpr("*", "count(*) OVER (PARTITION BY site_id, request_date) AS found")
-    return counted.where(f"found = {len(feed.metric_types)}").drop("found")
-
-
 def _of_newest_request(rows: DataFrame, claims: DataFrame) -> DataFrame:
     """The rows that come from the newest request among those that claim their site and day."""
     return matching(rows, aggregate(claims, _SITE_DAY, request_date="max(request_date)"))

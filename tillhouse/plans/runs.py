@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import catalog, delivery, finance, servers, staff, stock
-from tillhouse.feeds.spec import Feed
+from tillhouse.feeds.spec import RESPONSE_COLUMNS, Feed
 from tillhouse.functions.times import Period
-from tillhouse.operators.keys import aggregate, union_all
+from tillhouse.operators.keys import aggregate
 from tillhouse.plans.loader import LoadReport, load_feed
 from tillhouse.plans.rules import (
     InsertMissing,
@@ -94,8 +94,7 @@ def run_backfill(
 
     A backfill goes over the daily rows, so a table that does not exist yet gets those first.
     """
-    payloads = read_table(warehouse.spark, data_dir, "payloads")
-    payloads = payloads.where(period.overlaps("request_date", "greatest(request_date, last_date)"))
+    payloads = read_table(warehouse.spark, data_dir, "payloads").where(_asked_about(period))
     rules = [BACKFILL_RULES[feed]]
     if feed in DAILY_RULES and not warehouse.draft(feed.name).exists(feed.table):
         rules.insert(0, DAILY_RULES[feed])
@@ -109,7 +108,7 @@ def daily_run(
     run_date: date | None = None,
     look_back_days: int = 0,
 ) -> DataFrame:
-    """Load the 28 daily feeds and report each table with its feed's responses so far.
+    """Load the 28 daily feeds and report each table with its feed's responses.
 
     Reads the responses requested on `run_date`, and on the `look_back_days` before it to pick up
     late ones. Without a date it reads every landed day. Feeds are published one by one, so a run
@@ -117,43 +116,26 @@ def daily_run(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     requested = Period(run_date - timedelta(look_back_days), run_date) if run_date else Period()
-
-    def load(feed: Feed) -> DataFrame:
-        run_load(warehouse, data_dir, feed, requested)
-        return _tallies(warehouse, feed, "daily")
-
-    tallies = union_all(run_together(spark, load, DAILY_RULES))
-    return aggregate(
-        tallies,
-        ["table_name", "feed"],
-        responses="count(good)",
-        bad_responses="count_if(NOT good)",
-        table_rows="count_if(is_row)",
-    )
+    run_together(spark, lambda feed: run_load(warehouse, data_dir, feed, requested), DAILY_RULES)
+    counted = f"run_kind = 'daily' AND {requested.holds('request_date')}"
+    return _summary(warehouse, data_dir, DAILY_RULES, counted).drop("sites_fetched")
 
 
 def backfill_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, period: Period = Period()
 ) -> DataFrame:
-    """Rebuild the history of ten feeds and report each table with its feed's responses so far.
+    """Rebuild the history of ten feeds and report each table with its feed's responses.
 
     A day whose request failed keeps its rows and is listed in `<feed>_failed_days`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    run_together(spark, lambda feed: run_backfill(warehouse, data_dir, feed, period), BACKFILL_RULES)
+    counted = f"run_kind = 'backfill' AND {_asked_about(period)}"
+    return _summary(warehouse, data_dir, BACKFILL_RULES, counted).drop("table_name")
 
-    def load(feed: Feed) -> DataFrame:
-        run_backfill(warehouse, data_dir, feed, period)
-        return _tallies(warehouse, feed, "backfill")
 
-    tallies = union_all(run_together(spark, load, BACKFILL_RULES, at_once=len(BACKFILL_RULES)))
-    return aggregate(
-        tallies,
-        ["feed"],
-        responses="count(good)",
-        bad_responses="count_if(NOT good)",
-        sites_fetched="count(DISTINCT CASE WHEN good THEN site_id END)",
-        table_rows="count_if(is_row)",
-    )
+def _asked_about(period: Period) -> str:
+    return f"({period.holds('request_date')} OR {period.overlaps('request_date', 'last_date')})"
 
 
 def _load(
@@ -171,21 +153,28 @@ def _load(
     return load_feed(warehouse, payloads, feed, rules, period, opening_rows)
 
 
-def _tallies(warehouse: Warehouse, feed: Feed, run_kind: str) -> DataFrame:
-    """For each of a feed's tables, a mark per response and per row, and a blank one.
-
-    The blank one keeps a table without responses or rows in the summary.
-    """
-    published = warehouse.draft(feed.name)
-    responses = (
-        published.read(feed.response_log)
-        .where(f"run_kind = '{run_kind}'")
-        .selectExpr("site_id", "failure IS NULL AS good", "false AS is_row")
-        .union(warehouse.spark.sql("SELECT NULL, NULL, false"))
+def _summary(warehouse: Warehouse, data_dir: str, feeds: Collection[Feed], counted: str) -> DataFrame:
+    """Per table of the feeds: its rows, and the feed's responses that meet the SQL condition."""
+    site = ["feed", "site_id"]
+    landed = read_table(warehouse.spark, data_dir, "payloads").where(counted)
+    logged = warehouse.read_alike([feed.response_log for feed in feeds], RESPONSE_COLUMNS)
+    marks = landed.selectExpr(*site, "false AS bad").union(
+        logged.where(f"failure IS NOT NULL AND {counted}").selectExpr(*site, "true")
+    )
+    responses = aggregate(
+        aggregate(marks, site, landed="count_if(NOT bad)", bad="count_if(bad)"),
+        ["feed"],
+        responses="sum(landed)",
+        bad_responses="sum(bad)",
+        sites_fetched="count_if(bad < landed)",
     )
-    return union_all(
-        responses.union(published.read(table).selectExpr("NULL", "NULL", "true")).selectExpr(
-            f"'{table.name}' AS table_name", f"'{feed.name}' AS feed", "*"
-        )
-        for table in feed.tables
+    tables = [table for feed in feeds for table in feed.tables]
+    rows = warehouse.read_alike(tables, {"site_id": "bigint"})
+    sizes = aggregate(rows, ["table_name"], table_rows="count(*)")
+    names = ", ".join(f"('{table.name}', '{table.group}')" for table in tables)
+    return (
+        warehouse.spark.sql(f"VALUES {names} AS tables(table_name, feed)")
+        .join(responses, "feed", "left")
+        .join(sizes, "table_name", "left")
+        .fillna(0)
     )

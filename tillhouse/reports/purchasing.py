@@ -10,6 +10,7 @@ from tillhouse.operators.keys import aggregate, look_up
 from tillhouse.session import new_folder
 from tillhouse.sources.invoice_files import read_invoice_files, write_invoice_files
 from tillhouse.sources.records import (
+    accepted,
     current_list,
     distinct_records,
     read_children,
@@ -72,7 +73,7 @@ def purchases_in_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Files carry no landing order, so a resent copy counts like any other document.
     """
-    invoices = read_invoice_files(spark, folder).where("reasons IS NULL")
+    invoices = accepted(read_invoice_files(spark, folder), INVOICES.records)
     lines = read_children(invoices, INVOICES, keep_childless=True)
     valid = "child_position IS NOT NULL AND reasons IS NULL"
     return aggregate(

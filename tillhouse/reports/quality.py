@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.feeds import FEEDS
 from tillhouse.feeds.delivery import DELIVERY_HALF_HOUR
 from tillhouse.feeds.finance import CASH_SHIFTS, COUNTERAGENT_BALANCES
+from tillhouse.feeds.spec import Feed
 from tillhouse.feeds.staff import ATTENDANCES
 from tillhouse.feeds.stock import STORE_BALANCES, STORE_OPERATIONS
 from tillhouse.functions.times import Period
 from tillhouse.operators.integrity import ForeignKey, broken_links, repeated_keys
 from tillhouse.operators.keys import aggregate, look_up, union_all
 from tillhouse.plans.runs import BACKFILL_RULES
-from tillhouse.session import checkpoint, pinned_frames
+from tillhouse.session import checkpoint
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.coverage import request_grid, uncovered_days
 from tillhouse.sources.records import read_records
 from tillhouse.sources.responses import (
+    LANDING_ORDER,
     PARAM_PAIRS,
+    checked_responses,
     good_responses,
-    latest,
     only_good,
     response_log,
-    with_bodies,
 )
 from tillhouse.sources.tables import FACT_IDS, read_table
 
@@ -105,24 +106,28 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payloads = read_table(spark, data_dir, "payloads")
     request = ["feed", "run_kind", "request_date"]
-    log = checkpoint(response_log(payloads, LARGE_FEEDS))
-    loaded = checkpoint(latest(only_good(log), *request, "site_id"))
-    marks = [
-        log.selectExpr(*request, "if(failure IS NULL, 'good', 'bad') AS mark"),
-        loaded.selectExpr(*request, "'site' AS mark"),
-    ]
-    for feed in LARGE_FEEDS:
-        responses = with_bodies(loaded.where(f"feed = '{feed.name}'"), payloads, feed)
-        mark = "if(reasons IS NULL, 'valid', 'invalid') AS mark"
-        marks.append(read_records(responses, feed).selectExpr(*request, mark))
+
+    def verdicts(feed: Feed) -> DataFrame:
+        sites = aggregate(
+            checked_responses(payloads, feed),
+            [*request, "site_id"],
+            landed_count="count(*)",
+            bad_count="count(failure)",
+            newest=f"max_by(struct(fetched_at, payload_id, body), struct(body IS NOT NULL, {LANDING_ORDER}))",
+        ).selectExpr("* EXCEPT (newest)", "newest.*")
+        records = read_records(sites, feed, response_rows=True)
+        return records.selectExpr(
+            *request, "landed_count", "bad_count", "record_position = 0 AS is_site", "reasons"
+        )
+
     return aggregate(
-        union_all(marks),
+        union_all(map(verdicts, LARGE_FEEDS)),
         request,
-        responses="count_if(mark IN ('good', 'bad'))",
-        bad_responses="count_if(mark = 'bad')",
-        sites_loaded="count_if(mark = 'site')",
-        valid_records="count_if(mark = 'valid')",
-        invalid_records="count_if(mark = 'invalid')",
+        responses="sum(landed_count) FILTER (WHERE is_site)",
+        bad_responses="sum(bad_count) FILTER (WHERE is_site)",
+        sites_loaded="count_if(is_site AND bad_count < landed_count)",
+        valid_records="count_if(NOT is_site AND reasons IS NULL)",
+        invalid_records="count_if(NOT is_site AND reasons IS NOT NULL)",
     )
 
 
@@ -145,22 +150,21 @@ def cash_shift_quarantine(
     }
     broken = ", ".join(f"CASE WHEN {test} THEN '{reason}' END" for reason, test in rules.items())
     warehouse = Warehouse(spark, warehouse_dir)
-    with pinned_frames() as pin:
-        sessions = pin(
-            read_records(responses, CASH_SHIFTS).selectExpr(
-                *ACCEPTED_SESSIONS.columns,
-                "payload_id",
-                "record_position",
-                f"concat_ws(',', {broken}) AS reasons",
-                "raw",
-            )
-        )
-        counts = warehouse.overwrite(
-            {
-                ACCEPTED_SESSIONS: sessions.where("reasons = ''"),
-                QUARANTINED_SESSIONS: sessions.where("reasons <> ''"),
-            }
+    sessions = checkpoint(
+        read_records(responses, CASH_SHIFTS).selectExpr(
+            *ACCEPTED_SESSIONS.columns,
+            "payload_id",
+            "record_position",
+            f"concat_ws(',', {broken}) AS reasons",
+            "raw",
         )
+    )
+    counts = warehouse.overwrite(
+        {
+            ACCEPTED_SESSIONS: sessions.where("reasons = ''"),
+            QUARANTINED_SESSIONS: sessions.where("reasons <> ''"),
+        }
+    )
     accepted, rejected = counts[ACCEPTED_SESSIONS], counts[QUARANTINED_SESSIONS]
     logger.info("%d register sessions accepted, %d rejected", accepted, rejected)
     return warehouse.read(QUARANTINED_SESSIONS).drop("raw")

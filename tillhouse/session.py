@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
-Pin = Callable[[DataFrame], DataFrame]
 
 # Applied to any session that runs a job, unless its owner has chosen another value.
 JOB_SETTINGS = {
@@ -27,10 +25,16 @@ JOB_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Likewise, in local mode. Bodies compress tenfold, so the default of 1 MB would leave most cores of
+# one machine without anything to parse.
+LOCAL_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k"}
+
 # Applied only to the sessions that this library starts.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint once no frame uses it, which a long-running stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark matches XML tags by this setting too, and XML names are case-sensitive.
     "spark.sql.caseSensitive": "true",
     # One daily run generates several hundred classes; the default cache holds 100.
@@ -49,19 +53,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the job settings that the session's owner has left unset."""
-    for key, value in JOB_SETTINGS.items():
+    for key, value in (JOB_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under spark.checkpoint.dir, which every executor can reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that the cluster shares")
             folder = tempfile.mkdtemp(prefix="tillhouse-")
         context.setCheckpointDir(folder)
@@ -79,28 +88,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and compute named SQL aggregates over them in the same pass."""
-    observation = Observation()
-    columns = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
-    return checkpoint(rows.observe(observation, *columns)), observation.get
+def save(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size Spark then plans with.
 
-
-@contextmanager
-def pinned_frames() -> Iterator[Pin]:
-    """Give a function that caches a frame until the block ends.
-
-    The cache is filled at once, so concurrent readers do not each compute it, and Spark knows its
-    true size when it decides whether a join may broadcast it.
+    Iterative jobs need this: a checkpoint inherits its size estimate, which each self-join squares.
     """
-    with ExitStack() as cleanup:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
-        def pin(rows: DataFrame) -> DataFrame:
-            cleanup.callback(rows.persist().unpersist)
-            rows.write.format("noop").mode("append").save()
-            return rows
 
-        yield pin
+def save_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Save the rows and compute named SQL aggregates over them in the same pass."""
+    observation = Observation()
+    columns = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
+    return save(rows.observe(observation, *columns)), observation.get
 
 
 def run_together(

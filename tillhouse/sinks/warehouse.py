@@ -41,10 +41,6 @@ class Table:
     group: str
     day: str | None = None
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in order and with the declared types."""
         return rows.selectExpr(
@@ -65,6 +61,17 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.draft(table.group).read(table)
 
+    def read_alike(self, tables: Iterable[Table], columns: Mapping[str, str]) -> DataFrame:
+        """The given columns of many tables in a single scan, with each row's `table_name`."""
+        paths = [
+            (self.root / table.name / folder).path
+            for table in tables
+            for folder in self.draft(table.group).folders.get(table, [])
+        ]
+        reader = self.spark.read.schema(_schema(columns)).option("recursiveFileLookup", True)
+        name = "substring_index(substring_index(_metadata.file_path, '/write=', 1), '/', -1)"
+        return reader.parquet(*paths).selectExpr(f"{name} AS table_name", *columns)
+
     def overwrite(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Recreate tables of one group from the given rows, and count the rows of each."""
         draft = self.draft(next(iter(contents)).group)
@@ -175,10 +182,14 @@ class Draft:
         paths = [(home / folder).path for folder in folders]
         if not paths:
             return None
-        reader = self._spark.read.schema(table.schema).option("basePath", home.path)
+        reader = self._spark.read.schema(_schema(table.columns)).option("basePath", home.path)
         return reader.parquet(*paths).selectExpr(*table.columns)
 
 
+def _schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
+
 def _day_folders(home: Folder, write: str) -> list[str]:
     return [f"{write}/{name}" for name in (home / write).names() if "=" in name]
 

@@ -24,17 +24,19 @@ from tillhouse.operators.keys import Keep, one_per_key
 from tillhouse.sources.responses import body_format, good_responses, latest
 
 
-def read_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Every record of the given good responses, valid or not."""
+def read_records(responses: DataFrame, feed: Feed, response_rows: bool = False) -> DataFrame:
+    """Every record of the given good responses, valid or not.
+
+    With `response_rows`, each response also gives a blank row at position 0, so that one without
+    records or without a body still shows.
+    """
     spec, wire = feed.records, body_format(feed)
+    array, position = wire.records("body", spec), "index + 1 AS record_position"
+    if response_rows:
+        array, position = f"concat(array(NULL), coalesce({array}, array()))", "index AS record_position"
     carried = [column for column in responses.columns if column != "body"]
-    found = responses.selectExpr(
-        *carried, f"posexplode({wire.records('body', spec)}) AS (index, record)"
-    )
-    carried += [
-        "index + 1 AS record_position",
-        "struct(fetched_at, payload_id, index + 1 AS record_position) AS landed",
-    ]
+    found = responses.selectExpr(*carried, f"posexplode({array}) AS (index, record)")
+    carried += [position, f"struct(fetched_at, payload_id, {position}) AS landed"]
     if spec.children:
         carried.append(f"{wire.children('record', spec)} AS children")
     texts = {field: wire.field_text("record", spec, field) for field in spec.fields}
@@ -62,7 +64,12 @@ def child_text(feed: Feed, child: str, column: str) -> str:
 
 def accepted(records: DataFrame, spec: Records) -> DataFrame:
     """The valid records that belong in the table."""
-    return records.where(f"reasons IS NULL AND ({spec.keep})")
+    return keep_where(records, f"reasons IS NULL AND ({spec.keep})")
+
+
+def keep_where(records: DataFrame, condition: str) -> DataFrame:
+    """Filter on parsed values. Catalyst would push `where` below the parsing and so repeat it."""
+    return records.selectExpr("*", f"explode(if({condition}, array(1), NULL)) AS kept").drop("kept")
 
 
 def valid_records(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -146,15 +153,13 @@ def _children(parents: DataFrame, feed: Feed, keep_childless: bool) -> DataFrame
 def _flatten(parents: DataFrame, feed: Feed) -> DataFrame:
     """One row per child. A childless parent stays only if it is invalid, to be set aside."""
     parents = parents.withColumnsRenamed({"reasons": "parent_reasons", "raw": "parent_raw"})
-    return (
-        _children(parents, feed, keep_childless=True)
-        .where("child_position IS NOT NULL OR parent_reasons IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (parent_reasons, parent_raw, reasons, raw)",
-            "nullif(concat_ws(',', parent_reasons, reasons), '') AS reasons",
-            """concat('{"parent":', parent_raw, ',"child":', raw, '}') AS raw""",
-        )
+    rows = _children(parents, feed, keep_childless=True).selectExpr(
+        "* EXCEPT (parent_raw, reasons, raw)",
+        "nullif(concat_ws(',', parent_reasons, reasons), '') AS reasons",
+        """concat('{"parent":', parent_raw, ',"child":', raw, '}') AS raw""",
     )
+    kept = "child_position IS NOT NULL OR parent_reasons IS NOT NULL OR record_position = 0"
+    return keep_where(rows, kept).drop("parent_reasons")
 
 
 def _derive(records: DataFrame, columns: Sequence[Derived]) -> DataFrame:

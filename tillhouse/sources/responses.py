@@ -36,16 +36,24 @@ def body_format(feed: Feed) -> ModuleType:
 
 
 def checked_responses(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's responses with its envelope fields and `failure`, which is null for a good one."""
+    """A feed's responses with its envelope fields and `failure`, which is null for a good one.
+
+    Bad responses lose their body. Good ones that the feed has no use for are left out: those
+    without records if it ignores them, and those that answer none of its metric types.
+    """
     wire = body_format(feed)
-    columns = [*payloads.columns, _FAILURE]
+    columns = [column for column in payloads.columns if column != "body"]
+    columns += [_FAILURE, "CASE WHEN status = 200 AND well_formed THEN body END AS body"]
     for field in feed.envelope:
         columns.append(f"{field.form.parse(f'wire_{field.name}')} AS {field.name}")
-    if feed.ignore_empty:
-        count = f"CASE WHEN well_formed THEN array_size({wire.records('body', feed.records)}) END"
-        columns.append(f"coalesce({count}, 0) > 0 AS has_records")
     inspection = wire.inspect("body", feed.records, feed.envelope)
-    return _inspect(payloads.where(_is_one_of([feed])), inspection).selectExpr(*columns)
+    checked = _inspect(payloads.where(is_one_of([feed])), inspection).selectExpr(*columns)
+    if feed.ignore_empty:
+        checked = checked.where(f"body IS NULL OR size({wire.records('body', feed.records)}) > 0")
+    if feed.metric_types:
+        checked = checked.selectExpr("*", f"explode_outer({asked_metrics(feed)}) AS asked_metric")
+        checked = checked.where("body IS NULL OR asked_metric IS NOT NULL")
+    return checked
 
 
 def response_log(payloads: DataFrame, feeds: Collection[Feed]) -> DataFrame:
@@ -53,8 +61,8 @@ def response_log(payloads: DataFrame, feeds: Collection[Feed]) -> DataFrame:
     alike = defaultdict(list)
     for feed in feeds:
         alike[body_format(feed).inspect("body", feed.records)].append(feed)
-    branches = " ".join(f"WHEN {_is_one_of(group)} THEN {sql}" for sql, group in alike.items())
-    inspected = _inspect(payloads.where(_is_one_of(feeds)), f"CASE {branches} END")
+    branches = " ".join(f"WHEN {is_one_of(group)} THEN {sql}" for sql, group in alike.items())
+    inspected = _inspect(payloads.where(is_one_of(feeds)), f"CASE {branches} END")
     return inspected.selectExpr(*payloads.columns, _FAILURE).drop("body")
 
 
@@ -76,12 +84,6 @@ def newest_snapshot(responses: DataFrame) -> DataFrame:
     return one_per_key(responses, ["site_id"], "last", f"struct(request_date, {LANDING_ORDER})")
 
 
-def with_bodies(responses: DataFrame, payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Fetch the bodies of responses that were chosen without them."""
-    landed = payloads.where(_is_one_of([feed]))
-    return _spread(landed.select("payload_id", "body").join(responses, "payload_id"), landed)
-
-
 def asked_metrics(feed: Feed) -> str:
     """SQL for the metric types that a response answers; `['']` for a feed that has none."""
     if not feed.metric_types:
@@ -92,21 +94,21 @@ def asked_metrics(feed: Feed) -> str:
 
 def _inspect(responses: DataFrame, inspection: str) -> DataFrame:
     # As a generator the parse runs once per response: Catalyst cannot copy it into a filter.
-    return _spread(responses, responses).selectExpr("*", f"inline({inspection})")
+    return _spread(responses).selectExpr("*", f"inline({inspection})")
 
 
-def _spread(rows: DataFrame, landed: DataFrame) -> DataFrame:
+def _spread(responses: DataFrame) -> DataFrame:
     """Give every core bodies to parse when the landing table is too small to do so by itself.
 
     It is stored feed by feed, so one feed fills only a fraction of the scan's tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(landed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    size = int(responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if size >= cores * len(FEEDS) * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, "payload_id")
+        return responses
+    return responses.hint("rebalance", "payload_id")
 
 
-def _is_one_of(feeds: Collection[Feed]) -> str:
+def is_one_of(feeds: Collection[Feed]) -> str:
     names = ", ".join(f"'{feed.name}'" for feed in feeds)
     return f"feed IN ({names})"

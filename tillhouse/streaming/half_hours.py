@@ -14,7 +14,7 @@ from tillhouse.functions.amounts import MONEY, QUANTITY
 from tillhouse.operators.changes import Change, insert_missing, replace
 from tillhouse.operators.keys import matching
 from tillhouse.reports.delivery import half_hours
-from tillhouse.session import pinned_frames
+from tillhouse.session import checkpoint
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.tables import stream_table
 from tillhouse.streaming.runner import run_stream
@@ -64,15 +64,14 @@ def stream_half_hour(
 
 def _count_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     draft = warehouse.draft(HALF_HOUR_REPORT.group)
-    with pinned_frames() as pin:
-        new = pin(batch.distinct())
-        # A copy has the day of its original, so other days cannot hold it.
-        stored = draft.published_days(COUNTED_ORDERS, new)
-        if stored is not None:
-            new = pin(insert_missing(stored, new, ["order_id"]).added)
-        site_days = new.select("site_id", "business_date").distinct()
-        orders = new if stored is None else matching(stored, site_days).unionByName(new)
-        report = half_hours(orders).selectExpr("*", "date(half_hour_date) AS business_date")
-        draft.change(COUNTED_ORDERS, Change(new))
-        draft.change(HALF_HOUR_REPORT, replace(report, site_days))
-        draft.publish()
+    new = checkpoint(batch.distinct())
+    # A copy has the day of its original, so other days cannot hold it.
+    stored = draft.published_days(COUNTED_ORDERS, new)
+    if stored is not None:
+        new = checkpoint(insert_missing(stored, new, ["order_id"]).added)
+    site_days = new.select("site_id", "business_date").distinct()
+    orders = new if stored is None else matching(stored, site_days).unionByName(new)
+    report = half_hours(orders).selectExpr("*", "date(half_hour_date) AS business_date")
+    draft.change(COUNTED_ORDERS, Change(new))
+    draft.change(HALF_HOUR_REPORT, replace(report, site_days))
+    draft.publish()
