@@ -54,7 +54,9 @@ LISTS = {
     "employee_availability": lambda rs: list(filter(recent, rs)),
     "employee_roles": lambda rs: first(live(rs), "id"),
     "employee_salaries": list,
-    "employee_shifts": lambda rs: [r.plus(business_date=day_of(r.date_from)) for r in first(rs, "id")],
+    "employee_shifts": lambda rs: [
+        r.plus(business_date=day_of(r.date_from)) for r in first(rs, "id")
+    ],
     "employees": lambda rs: list(map(employee, first(live(rs), "id"))),
     "order_cycle": lambda rs: [r.plus(metric_type=r.metric_type or "") for r in rs],
     "payment_types": lambda rs: [r for r in live(rs) if r.root_type == "PaymentType"],

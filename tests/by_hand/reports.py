@@ -199,7 +199,8 @@ def planned_and_worked_shifts(data_dir):
 
     worked = groups(filter(usable, upsert_attendances(data_dir)), "site_id", "employee_id")
     for shift in filter(usable, loads.current(data_dir, "employee_shifts")):
-        spans = [(a.date_from, a.date_to) for a in worked.get((shift.site_id, shift.employee_id), [])]
+        own = worked.get((shift.site_id, shift.employee_id), [])
+        spans = [(a.date_from, a.date_to) for a in own]
         count, covered, wait = measure_overlap(shift.date_from, shift.date_to, spans)
         yield shift.plus(
             shift_id=shift.id,
@@ -213,7 +214,8 @@ def planned_and_worked_shifts(data_dir):
 
 def attendance_pay_with_salary(data_dir):
     salaries = groups(listed(data_dir, "employee_salaries"), "site_id", "employee_id")
-    rates = {(r.site_id, r.id): r.payment_per_hour for r in loads.current(data_dir, "employee_roles")}
+    roles = loads.current(data_dir, "employee_roles")
+    rates = {(role.site_id, role.id): role.payment_per_hour for role in roles}
     payments = ["regular_payment_sum", "overtime_payed_sum", "other_payments_sum"]
     for a in upsert_attendances(data_dir):
         started = [
@@ -237,7 +239,7 @@ def supplier_purchase_prices(data_dir):
     lines = [
         r
         for r in loads.invoice_items(data_dir)
-        if r.supplier and r.date_incoming and r.product and r.sum is not None and (r.amount or 0) > 0
+        if None not in (r.supplier, r.date_incoming, r.product, r.sum, r.amount) and r.amount > 0
     ]
     lines.sort(key=lambda r: (r.date_incoming, r.response.fetched_at, r.response.payload_id))
     for (site, supplier, bought), rows in groups(lines, "site_id", "supplier", "product").items():
@@ -255,7 +257,8 @@ def supplier_purchase_prices(data_dir):
 
 
 def scan_invoice_files(data_dir):
-    for documents in groups(valid(good(data_dir, "invoices")), "supplier", "date_incoming").values():
+    invoices = valid(good(data_dir, "invoices"))
+    for documents in groups(invoices, "supplier", "date_incoming").values():
         items = [item for document in documents for item in document.children if item.valid]
         yield documents[0].plus(
             documents=len(documents), item_count=len(items), total_sum=total(items, "sum")
@@ -268,7 +271,9 @@ def stock_value_from_feeds(data_dir):
     stock = [
         r.plus(store_name=stores[r.site_id, r.store])
         for r in valid(newest(good(data_dir, "store_balances")))
-        if (r.sum or 0) > 0 and (r.site_id, r.store) in stores and (r.site_id, r.product) in products
+        if (r.sum or 0) > 0
+        and (r.site_id, r.store) in stores
+        and (r.site_id, r.product) in products
     ]
     for rows in groups(stock, "store_name").values():
         counted = any(r.amount is not None for r in rows)

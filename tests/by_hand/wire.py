@@ -156,9 +156,8 @@ FEEDS = {
         publicExternalData""",
 }
 
-SHORT_TEXTS = (
-    "id cash_reg_serial manager_id responsible_user_id session_status conception_id point_of_sale_id"
-).split()
+SHORT_TEXTS = """id cash_reg_serial manager_id responsible_user_id session_status conception_id
+    point_of_sale_id""".split()
 
 
 class Record(dict):
@@ -174,7 +173,8 @@ def find(node, path):
     if isinstance(node, ElementTree.Element):
         tag = path.lstrip("/")
         if path.startswith("//"):
-            return [e for child in node for e in ([child] if child.tag == tag else find(child, path))]
+            nested = ([child] if child.tag == tag else find(child, path) for child in node)
+            return [element for elements in nested for element in elements]
         return node.findall(tag)
     found = node if path == "." else lookup(node, path)
     return found if isinstance(found, list) else []
@@ -247,7 +247,8 @@ def read_response(row):
         if kind == "xml":
             root = ElementTree.fromstring(response.body)
         else:
-            root = json.loads(response.body, parse_float=str, parse_int=str, parse_constant=not_json)
+            as_written = {"parse_float": str, "parse_int": str, "parse_constant": not_json}
+            root = json.loads(response.body, **as_written)
             if not isinstance(root, list if layout.startswith(".") else dict):
                 raise ValueError("wrong kind")
     except (ValueError, ElementTree.ParseError):

@@ -37,7 +37,10 @@ TEXTS = {
     "bool": ([False] * 4 + [True], ["true", 1]),
     "whole": (["4", "4.0", "-1", "2e2", "007"], ["4.5", "2147483648", "n/a"]),
     "dmy": (["07.03.2025", "8.3.2025", "09.03.2025"], ["31.02.2025", "2025-03-08", "8.3.25"]),
-    "dmyhm": (["07.03.2025 09:30", "8.3.2025 9:00", "9.3.2025 2:30"], ["8.3.2025 24:00", "8.3.2025"]),
+    "dmyhm": (
+        ["07.03.2025 09:30", "8.3.2025 9:00", "9.3.2025 2:30"],
+        ["8.3.2025 24:00", "8.3.2025"],
+    ),
     "ymd": (["2025-03-01", "2025-03-08T23:00:00-05:00", "2025-03-09"], ["2025-02-30", "2025-3-1"]),
     "clock": (["8:00", "08:05", "20:00:30"], ["25:00", "8"]),
     **dict.fromkeys(
@@ -123,7 +126,8 @@ def _body(chance, feed):
         text = _xml(chance, "document", records[0] if records else {})
     else:
         revision = chance.choice(["3", "5", "8", "", "n/a"])
-        text = '<?xml version="1.0"?>\n' + _xml(chance, "all", {path: records, "revision": revision})
+        root = _xml(chance, "all", {path: records, "revision": revision})
+        text = f'<?xml version="1.0"?>\n{root}'
     spoiled = [text[: len(text) // 2], text + text, text + " oops", "", None, "{}", "[]", "<none/>"]
     return chance.choice(spoiled) if chance.random() < 0.15 else text
 
@@ -142,7 +146,9 @@ def _payloads(chance):
                     "run_kind": run_kind,
                     "request_date": march(day),
                     "last_date": march(day + chance.choice([0, 0, 0, 1, 2, -1])),
-                    "params": chance.choice([f"a=1&metricType={metric}", f"metricType={metric}&a=1", "", None]),
+                    "params": chance.choice(
+                        [f"a=1&metricType={metric}", f"metricType={metric}&a=1", "", None]
+                    ),
                     "fetched_at": datetime(2025, 3, chance.randint(5, 9), tzinfo=UTC),
                     "status": chance.choices([200, 500, None], [20, 1, 1])[0],
                     "body": _body(chance, feed),
@@ -162,7 +168,8 @@ def _flat_tables(chance):
         return pick(0.0, -1.5, 2.675, 1.0005, 10.0, 7.25, 100.0, float("nan"))
 
     def day():
-        return chance.choice([date(2025, 1, 5), *(date(2025, 2, n) for n in (19, 20, 21)), march(10)])
+        in_a_row = [date(2025, 2, number) for number in (19, 20, 21)]
+        return chance.choice([date(2025, 1, 5), *in_a_row, march(10)])
 
     def moment():
         return pick(datetime(2025, 3, 8, 23) + timedelta(seconds=chance.randrange(20) * 899.5))
@@ -172,7 +179,8 @@ def _flat_tables(chance):
 
     def facts(id_column, make):
         rows = [
-            {id_column: n, "site_id": chance.choice(SITES), "received_at": datetime(2025, 3, 9)} | make()
+            {id_column: n, "site_id": chance.choice(SITES), "received_at": datetime(2025, 3, 9)}
+            | make()
             for n in range(200)
         ]
         return chance.sample(rows + rows[:20] + rows[:1] * 100, 320)
@@ -186,7 +194,7 @@ def _flat_tables(chance):
             "document_id": chance.choice(IDS),
             "transaction_type": pick(*TYPES),
             "business_date": pick(day()),
-            **{name: pick(*NAMES) for name in ("document_num", "document_type", "document_comment")},
+            **{f"document_{name}": pick(*NAMES) for name in ("num", "type", "comment")},
             **{name: some_id() for name in ("store_id", "product_id", "account_id")},
             **{name: pick(True, False) for name in ("incoming", "is_cost_correction")},
             **{name: money() for name in ("amount", "line_sum", "line_cost")},
@@ -204,8 +212,13 @@ def _flat_tables(chance):
         }
 
     def entry():
-        parties = {"account": some_id(), "counteragent": pick("", "a", "A"), "department": pick("d")}
-        return parties | {"business_date": pick(day()), "entry_sum": money()}
+        return {
+            "account": some_id(),
+            "counteragent": pick("", "a", "A"),
+            "department": pick("d"),
+            "business_date": pick(day()),
+            "entry_sum": money(),
+        }
 
     many = [uid(number) for number in range(1, 30)]
     return {

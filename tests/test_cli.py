@@ -55,4 +55,5 @@ def test_a_loaded_warehouse_can_be_shown_exported_and_tidied(spark, run, landing
 def test_report_options_reach_the_job(spark, run, tiny_dir, tmp_path):
     period = ["--period", "2025-03-01..2025-03-02"]
     run("run", "report_stock_balances", tiny_dir, *period, "--output", tmp_path / "out")
-    assert set(values(spark.read.parquet(str(tmp_path / "out")), "business_date")) == {march(1), march(2)}
+    balances = spark.read.parquet(str(tmp_path / "out"))
+    assert set(values(balances, "business_date")) == {march(1), march(2)}

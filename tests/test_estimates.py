@@ -42,7 +42,9 @@ def test_guest_counts_are_within_five_percent(spark, data_dir):
         "chain": ("all", "all"),
     }
     exact = {
-        (grain, *key): rows for grain, by in grains.items() for key, rows in groups(guests, *by).items()
+        (grain, *key): rows
+        for grain, by in grains.items()
+        for key, rows in groups(guests, *by).items()
     }
     for row in rows_of(approx_guest_counts(spark, data_dir)):
         placed = exact.pop((row["grain"], row["site_id"], row["week_start"]))
@@ -65,7 +67,7 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_the_order_forecast_beats_the_daily_mean(spark, sample_dir, warehouse):
-    dated = [order.plus(day=order.opened_at.date()) for order in orders(sample_dir) if order.opened_at]
+    dated = [o.plus(day=o.opened_at.date()) for o in orders(sample_dir) if o.opened_at]
     history = groups([order for order in dated if order.opened_at < CUTOFF], "site_id")
     days = groups(dated, "site_id", "day")
     forecast = forecast_daily_orders(spark, sample_dir, warehouse.root.path)
@@ -86,12 +88,13 @@ def test_the_order_forecast_beats_the_daily_mean(spark, sample_dir, warehouse):
 
 def test_travel_predictions_beat_the_mean(spark, sample_dir, warehouse):
     delivered = courier_orders(sample_dir, "sent_at")
-    held_out = [order.plus(actual_minutes=order.minutes) for order in delivered if order.sent_at >= CUTOFF]
+    held_out = [o.plus(actual_minutes=o.minutes) for o in delivered if o.sent_at >= CUTOFF]
     mean = fmean(order.minutes for order in delivered if order.sent_at < CUTOFF)
     predictions = predict_travel_minutes(spark, sample_dir, warehouse.root.path)
     assert_rows(predictions, held_out, ignore=["predicted_minutes"])
 
-    model = fmean(abs(row["predicted_minutes"] - row["actual_minutes"]) for row in rows_of(predictions))
+    rows = rows_of(predictions)
+    model = fmean(abs(row["predicted_minutes"] - row["actual_minutes"]) for row in rows)
     baseline = fmean(abs(mean - order.minutes) for order in held_out)
     assert model <= 0.6 * baseline
     reported = {"predictions": len(held_out), "model_error": model, "baseline_error": baseline}
@@ -112,14 +115,15 @@ def test_arrivals_do_not_leak_into_travel_predictions(spark, tiny_dir, tmp_path)
 
     write_table(tmp_path, "delivery_orders", map(altered, orders(tiny_dir)))
     before, after = (
-        dict(predict_travel_minutes(spark, folder).select("order_id", "predicted_minutes").collect())
+        dict(values(predict_travel_minutes(spark, folder), "order_id", "predicted_minutes"))
         for folder in (tiny_dir, str(tmp_path))
     )
     shared = sorted(before.keys() & after.keys())
-    assert shared and [before[key] for key in shared] == pytest.approx([after[key] for key in shared])
+    assert shared
+    assert [before[key] for key in shared] == pytest.approx([after[key] for key in shared])
 
 
 def test_models_cope_with_no_history(spark, odd_dir):
     assert forecast_daily_orders(spark, odd_dir).collect() == []
-    predicted = [row["predicted_minutes"] for row in rows_of(predict_travel_minutes(spark, odd_dir))]
+    predicted = values(predict_travel_minutes(spark, odd_dir), "predicted_minutes")
     assert predicted and all(0 <= value < math.inf for value in predicted)

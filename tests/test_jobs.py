@@ -66,7 +66,8 @@ def test_streamed_half_hours_match_the_report(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", [name for name, feed in FEEDS.items() if f"load_{name}" in JOBS and not feed.child_table]
+    "name",
+    [name for name, feed in FEEDS.items() if f"load_{name}" in JOBS and not feed.child_table],
 )
 def test_load(spark, data_dir, name):
     assert_table(JOBS[f"load_{name}"](spark, data_dir), name, loads.after_load(data_dir, name))

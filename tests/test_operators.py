@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
 from tests.by_hand.reports import chain, measure_overlap
 from tests.support import assert_rows, values
 from tillhouse.operators.expansion import expand
@@ -32,6 +34,13 @@ def test_family_totals_with_long_chains_long_loops_and_a_crowded_parent(spark):
     )
 
 
+def test_a_repeated_node_stops_the_job_instead_of_multiplying(spark):
+    rows = [(1, 2, 0), (1, 2, 0), (2, 1, 0)]
+    nodes = spark.createDataFrame(rows, "node int, parent int, weight int")
+    with pytest.raises(ValueError, match="unique"):
+        family_totals(nodes, ["weight"])
+
+
 def test_expansion_adds_up_exponentially_many_paths_and_sets_loops_aside(spark):
     ladder = [(f"{a}{n}", f"{b}{n + 1}", 1.0) for n in range(40) for a in "lr" for b in "lr"]
     others = [("self", "self", 2.0), ("outer", "self", 1.0), ("outer", "salt", 1.0)]

@@ -30,7 +30,8 @@ def feed_in_pieces(spark, job, name, rows, tmp_path, monkeypatch):
     for piece in range(3):
         write_table(tmp_path, name, rows[piece::3])
         if piece == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            stopped = pytest.raises(StreamingQueryException, match="stopped")
+            with monkeypatch.context() as patch, stopped:
                 patch.setattr(Draft, "publish", publish_and_stop)
                 run()
         else:
@@ -40,7 +41,12 @@ def feed_in_pieces(spark, job, name, rows, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     "job",
-    ["stream_events", "stream_attendances", "stream_delivery_consolidated", "stream_delivery_loyalty"],
+    [
+        "stream_events",
+        "stream_attendances",
+        "stream_delivery_consolidated",
+        "stream_delivery_loyalty",
+    ],
 )
 def test_feed_stream(spark, odd_dir, tmp_path, monkeypatch, job):
     payloads = wire.table(odd_dir, "payloads")
@@ -49,9 +55,11 @@ def test_feed_stream(spark, odd_dir, tmp_path, monkeypatch, job):
     assert_rows(result, getattr(reports, job)(odd_dir), generated)
 
 
-def test_half_hour_stream_counts_late_and_repeated_orders_once(spark, odd_dir, tmp_path, monkeypatch):
+def test_half_hours_count_late_and_repeated_orders_once(spark, odd_dir, tmp_path, monkeypatch):
     orders = wire.table(odd_dir, "delivery_orders")
-    result = feed_in_pieces(spark, "stream_half_hour", "delivery_orders", orders, tmp_path, monkeypatch)
+    result = feed_in_pieces(
+        spark, "stream_half_hour", "delivery_orders", orders, tmp_path, monkeypatch
+    )
     assert_rows(result, run_sql("report_half_hour", odd_dir))
 
 

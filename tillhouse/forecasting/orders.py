@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.forecasting.scoring import score
 from tillhouse.functions.times import Period, day_literal
 from tillhouse.operators.keys import aggregate
-from tillhouse.session import save_and_measure
+from tillhouse.session import checkpoint, measured
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_facts
 
@@ -39,11 +39,12 @@ def forecast_daily_orders(
     orders = read_facts(
         spark, data_dir, "delivery_orders", "site_id", "date(opened_at) AS business_date"
     ).where(F.col("business_date") <= week.last)
-    days, weekdays = save_and_measure(
+    days, weekdays = measured(
+        checkpoint,
         aggregate(orders, ["site_id", "business_date"], orders="count(*)"),
         **{
-            f"weekday_{number}": f"sum(if({in_history} AND weekday(business_date) = {number}, orders, 0))"
-            for number in range(7)
+            f"weekday_{n}": f"sum(if({in_history} AND weekday(business_date) = {n}, orders, 0))"
+            for n in range(7)
         },
     )
     counts = [(weekdays[f"weekday_{number}"] or 0) + WEEKDAY_PRIOR for number in range(7)]

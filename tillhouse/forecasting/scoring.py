@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import save_and_measure
+from tillhouse.session import checkpoint, measured
 from tillhouse.sinks.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,8 +27,8 @@ def score(
         "model_error": f"avg(abs({predicted} - {actual}))",
         "baseline_error": f"avg(abs(baseline - {actual}))",
     }
-    predictions, measured = save_and_measure(predictions, **errors)
-    logger.info("Mean absolute errors of %s: %s", model, measured)
-    row = warehouse.spark.sql(f"SELECT {', '.join(f':{name} AS {name}' for name in errors)}", measured)
-    warehouse.overwrite({error_table(model): row})
+    predictions, found = measured(checkpoint, predictions, **errors)
+    logger.info("Mean absolute errors of %s: %s", model, found)
+    columns = ", ".join(f":{name} AS {name}" for name in errors)
+    warehouse.overwrite({error_table(model): warehouse.spark.sql(f"SELECT {columns}", found)})
     return predictions.drop("baseline")

@@ -17,7 +17,7 @@ from tillhouse.forecasting.scoring import score
 from tillhouse.functions.parsing import strip
 from tillhouse.functions.times import day_literal, elapsed_minutes
 from tillhouse.operators.keys import aggregate, look_up
-from tillhouse.session import save_and_measure
+from tillhouse.session import checkpoint, measured
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_facts
 
@@ -42,21 +42,34 @@ def predict_travel_minutes(
     Only deliveries sent before that day are learned from. The errors of the model and of their
     plain mean are stored in `travel_minutes_errors`.
     """
-    deliveries, means = save_and_measure(
+    deliveries, means = measured(
+        checkpoint,
         _deliveries(spark, data_dir, first_day),
         minutes="avg(if(training, minutes, NULL))",
         log_minutes="avg(if(training, log1p(minutes), NULL))",
     )
     mean, log_mean = (f"{means[name] or 0}D" for name in ("minutes", "log_minutes"))
 
-    training = deliveries.where("training").selectExpr("*", f"log1p(minutes) - {log_mean} AS excess")
-    traffic = aggregate(training, _TRAFFIC, traffic_effect=f"sum(excess) / (count(*) + {TRAFFIC_PRIOR})")
+    excess = f"log1p(minutes) - {log_mean}"
+    training = deliveries.where("training")
+    traffic = aggregate(
+        training, _TRAFFIC, traffic_effect=f"sum({excess}) / (count(*) + {TRAFFIC_PRIOR})"
+    )
+    # At most 24 hours times LARGE_TRIP sizes.
+    traffic = traffic.hint("broadcast")
     leftovers = aggregate(
-        training.join(traffic, _TRAFFIC), _REGION, excess="sum(excess - traffic_effect)", seen="count(*)"
+        training.join(traffic, _TRAFFIC),
+        _REGION,
+        excess=f"sum({excess} - traffic_effect)",
+        seen="count(*)",
+    )
+    sites = aggregate(
+        leftovers, ["site_id"], site_effect=f"sum(excess) / (sum(seen) + {SITE_PRIOR})"
     )
-    sites = aggregate(leftovers, ["site_id"], site_effect=f"sum(excess) / (sum(seen) + {SITE_PRIOR})")
     region_effect = f"(excess - seen * site_effect) / (seen + {REGION_PRIOR})"
-    effects = " + ".join(f"coalesce({e}, 0)" for e in ("traffic_effect", "site_effect", region_effect))
+    effects = " + ".join(
+        f"coalesce({effect}, 0)" for effect in ("traffic_effect", "site_effect", region_effect)
+    )
 
     upcoming = deliveries.where("NOT training").join(traffic, _TRAFFIC, "left")
     predictions = look_up(look_up(upcoming, leftovers, _REGION), sites, ["site_id"]).selectExpr(
@@ -88,4 +101,5 @@ def _deliveries(spark: SparkSession, data_dir: str, first_day: date) -> DataFram
     trip = ["site_id", "trip_id"]
     on_trips = read_facts(spark, data_dir, "delivery_orders", *trip, where="trip_id IS NOT NULL")
     sizes = aggregate(on_trips, trip, trip_size=f"least(count(*), {LARGE_TRIP})")
-    return look_up(orders, sizes.where("trip_size > 1"), trip).fillna({"trip_size": 1}).drop("trip_id")
+    sized = look_up(orders, sizes.where("trip_size > 1"), trip)
+    return sized.fillna({"trip_size": 1}).drop("trip_id")

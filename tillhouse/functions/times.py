@@ -42,7 +42,8 @@ def end_of_day(day: str) -> str:
 
 def half_hour_start(time: str) -> str:
     midnight = f"cast(date({time}) AS timestamp_ntz)"
-    return f"{midnight} + make_dt_interval(0, 0, int(({time} - {midnight}) div INTERVAL 30 MINUTES) * 30)"
+    slot = f"int(({time} - {midnight}) div INTERVAL 30 MINUTES)"
+    return f"{midnight} + make_dt_interval(0, 0, {slot} * 30)"
 
 
 def microseconds_between(start: str, end: str) -> str:

@@ -43,7 +43,8 @@ def insert_missing(stored: DataFrame | None, batch: DataFrame, keys: Sequence[st
     """Add the batch rows whose key is not stored. Stored rows never change."""
     if stored is None:
         return Change(batch)
-    return Change(not_matching(batch, matching(stored.select(*keys), batch.select(*keys))))
+    taken = matching(stored.select(*keys), batch.select(*keys).distinct())
+    return Change(not_matching(batch, taken))
 
 
 def merge(

@@ -29,9 +29,8 @@ def expand(recipes: DataFrame) -> Expansion:
     """
     paths, open_before = recipes.selectExpr("*", "1 AS depth"), None
     while True:
-        paths = save(
-            aggregate(paths, ["assembly", "part", "nested"], amount="sum(amount)", depth="max(depth)")
-        )
+        ends = ["assembly", "part", "nested"]
+        paths = save(aggregate(paths, ends, amount="sum(amount)", depth="max(depth)"))
         still_open = paths.where("nested").select("assembly").distinct()
         open_now = still_open.count()
         if open_now in (0, open_before):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import aggregate, look_up
-from tillhouse.session import save, save_and_measure
+from tillhouse.session import measured, save
 
 
 def family_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -64,17 +64,23 @@ def _climb(links: DataFrame, totals: list[str]) -> tuple[DataFrame, bool]:
     The set of nodes that are jumped to shrinks with each pass until only loops remain in it. A
     loop is named after its lowest node, which is known once all its members agree on it.
     """
-    state, targets = links.selectExpr("*", "1L AS chain_length", "node AS lowest"), None
+    state, before = links.selectExpr("*", "1L AS chain_length", "node AS lowest"), None
     while True:
-        state, seen = save_and_measure(
+        state, now = measured(
+            save,
             _double(state, totals),
+            nodes="count(*)",
             climbing="count(jump)",
             targets="count_if(is_target)",
             undecided="count_if(is_target AND NOT agrees)",
         )
-        if not seen["climbing"] or (seen["targets"] == targets and not seen["undecided"]):
-            return state, seen["climbing"] > 0
-        targets = seen["targets"]
+        # A repeated node would be squared by every further pass.
+        if before and now["nodes"] > before["nodes"]:
+            raise ValueError("The nodes of a hierarchy must be unique")
+        only_loops = before and now["targets"] == before["targets"] and not now["undecided"]
+        if only_loops or not now["climbing"]:
+            return state, now["climbing"] > 0
+        before = now
 
 
 def _double(state: DataFrame, totals: list[str]) -> DataFrame:

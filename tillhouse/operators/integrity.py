@@ -49,8 +49,9 @@ def broken_links(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -
         tables[target].selectExpr(f"'{target}' AS target", "id AS key_value")
         for target in sorted({link.target for link in links})
     )
+    value = ["table_name", "column_name", "target", "key_value"]
     return (
-        aggregate(values, ["table_name", "column_name", "target", "key_value"], row_count="count(*)")
+        aggregate(values, value, row_count="count(*)")
         .join(ids, ["target", "key_value"], "left_anti")
         .selectExpr(
             "table_name",

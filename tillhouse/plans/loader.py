@@ -13,7 +13,7 @@ from tillhouse.functions.times import Period
 from tillhouse.operators.changes import Change, insert_missing
 from tillhouse.operators.keys import not_matching, one_per_key, union_all
 from tillhouse.plans.rules import Batch, Rule
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, measured
 from tillhouse.sinks.warehouse import Draft, Warehouse
 from tillhouse.sources.coverage import uncovered_days
 from tillhouse.sources.records import keep_where, read_children, read_records, valid_children
@@ -26,9 +26,10 @@ _REJECT_KEY = ("payload_id", "record_position", "child_position")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows that one load put into each table, its new rejects, and the days still missing."""
+    """What one load met and did. `rejected` leaves out what an earlier load has set aside."""
 
     feed: str
+    bad_responses: int
     inserted: dict[str, int]
     rejected: int
     failed_days: int
@@ -50,7 +51,9 @@ def load_feed(
     if opening_rows is not None and not draft.exists(feed.table):
         draft.change(feed.table, Change(opening_rows.selectExpr("*", "NULL AS landed")))
 
-    parsed = checkpoint(_parse(payloads, feed, rules, period))
+    parsed, seen = measured(
+        checkpoint, _parse(payloads, feed, rules, period), bad="count(response.failure)"
+    )
     log = parsed.where("response IS NOT NULL").select("response.*", "step")
     accepted = parsed.where("response IS NULL AND reject IS NULL").drop("response", "reject")
 
@@ -72,6 +75,7 @@ def load_feed(
 
     report = LoadReport(
         feed=feed.name,
+        bad_responses=seen["bad"],
         inserted={table.name: added[table] for table in feed.tables},
         rejected=added[feed.rejects],
         failed_days=added.get(feed.failed_days, 0),
@@ -118,7 +122,8 @@ def _parse(payloads: DataFrame, feed: Feed, rules: Sequence[Rule], period: Perio
         f"CASE WHEN record_position > 0 AND {reasons} IS NOT NULL THEN {reject} END AS reject",
         f"{wanted} AS wanted",
     )
-    return keep_where(records, "wanted OR response IS NOT NULL OR reject IS NOT NULL").drop("wanted")
+    kept = "wanted OR response IS NOT NULL OR reject IS NOT NULL"
+    return keep_where(records, kept).drop("wanted")
 
 
 def _rejects(parsed: DataFrame, accepted: DataFrame, feed: Feed) -> DataFrame:

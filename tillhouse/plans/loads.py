@@ -96,7 +96,7 @@ def load_store_balances(
 def load_store_operations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stock documents by day; each fetched day is replaced, and other days' records are rejected."""
+    """Stock documents by day; each fetched day is replaced, other days' records are rejected."""
     return _load(spark, data_dir, warehouse_dir, stock.STORE_OPERATIONS)
 
 

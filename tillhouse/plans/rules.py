@@ -124,8 +124,8 @@ class ReplaceRange(Rule):
         stored = None if feed.day in feed.key else draft.rows(feed.table)
         if stored is None:
             return replace(rows, days)
-        displaced = matching(stored.select(*feed.key, feed.day), batch.rows.select(*feed.key))
-        return Change(rows, (days, displaced))
+        new_keys = batch.rows.select(*feed.key).distinct()
+        return Change(rows, (days, matching(stored.select(*feed.key, feed.day), new_keys)))
 
 
 class InsertMissing(Rule):
@@ -173,7 +173,7 @@ class ReplaceReportedDays(Rule):
         complete = requests.where(f"metrics = {len(feed.metric_types)}").drop("metrics")
         candidates = matching(draft.rows(by_request), complete)
         if before is None:
-            days = candidates.select(*_SITE_DAY)
+            days = candidates.select(*_SITE_DAY).distinct()
         else:
             changed = matching(batch.responses.select(*_REQUEST), complete)
             mentions = before.unionByName(batch.rows)
@@ -192,11 +192,12 @@ class ReplaceReportedRange(Rule):
     requested_days_only = True
 
     def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
-        partners = "OVER (PARTITION BY site_id, request_date, if(failure IS NULL, NULL, payload_id))"
-        paired = super().choose(feed, checked).selectExpr(
+        answers = super().choose(feed, checked)
+        request = "OVER (PARTITION BY site_id, request_date, if(failure IS NULL, NULL, payload_id))"
+        paired = answers.selectExpr(
             "* EXCEPT (last_date)",
-            f"min(last_date) {partners} AS last_date",
-            f"count(*) {partners} = {len(feed.metric_types)} AS complete",
+            f"min(last_date) {request} AS last_date",
+            f"count(*) {request} = {len(feed.metric_types)} AS complete",
         )
         return paired.where("complete OR failure IS NOT NULL").drop("complete")
 

@@ -129,9 +129,10 @@ def backfill_run(
     A day whose request failed keeps its rows and is listed in `<feed>_failed_days`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run_together(spark, lambda feed: run_backfill(warehouse, data_dir, feed, period), BACKFILL_RULES)
+    feeds = list(BACKFILL_RULES)
+    run_together(spark, lambda feed: run_backfill(warehouse, data_dir, feed, period), feeds)
     counted = f"run_kind = 'backfill' AND {_asked_about(period)}"
-    return _summary(warehouse, data_dir, BACKFILL_RULES, counted).drop("table_name")
+    return _summary(warehouse, data_dir, feeds, counted).drop("table_name")
 
 
 def _asked_about(period: Period) -> str:
@@ -153,7 +154,9 @@ def _load(
     return load_feed(warehouse, payloads, feed, rules, period, opening_rows)
 
 
-def _summary(warehouse: Warehouse, data_dir: str, feeds: Collection[Feed], counted: str) -> DataFrame:
+def _summary(
+    warehouse: Warehouse, data_dir: str, feeds: Collection[Feed], counted: str
+) -> DataFrame:
     """Per table of the feeds: its rows, and the feed's responses that meet the SQL condition."""
     site = ["feed", "site_id"]
     landed = read_table(warehouse.spark, data_dir, "payloads").where(counted)

@@ -40,7 +40,8 @@ def products_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of products per category name, highest first."""
-    per_id = aggregate(read_table(spark, data_dir, "products"), ["category_id"], products="count(*)")
+    products = read_table(spark, data_dir, "products")
+    per_id = aggregate(products, ["category_id"], products="count(*)")
     named = per_id.join(_category_names(spark, data_dir), "category_id")
     counts = aggregate(named, ["category_name"], product_count="sum(products)")
     return counts.orderBy(F.desc("product_count"), "category_name")
@@ -79,8 +80,9 @@ def recipe_base_ingredients(
     items = valid_children(recipes, RECIPES).select(
         *recipes.drop("children").columns, "item_id", "child_position", "product_id", "amount_in"
     )
+    item = ["site_id", "assembled_product_id", "item_id"]
     ingredients = (
-        one_per_key(items, ["site_id", "assembled_product_id", "item_id"], "first", "child_position")
+        one_per_key(items, item, "first", "child_position")
         .where("product_id IS NOT NULL AND amount_in > 0")
         .selectExpr(
             "struct(site_id, assembled_product_id AS product_id) AS assembly",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.feeds.delivery import UNKNOWN_REGION
 from tillhouse.functions.amounts import MONEY, QUANTITY, total
 from tillhouse.functions.times import elapsed_minutes, half_hour_start
-from tillhouse.operators.keys import aggregate
+from tillhouse.operators.keys import aggregate, look_up
 from tillhouse.sources.tables import read_facts, read_table
 
 # Each stage of an order, with the times at which it starts and ends.
@@ -54,7 +54,8 @@ def report_delivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, dishes and average receipt per site, half hour and delivery type."""
-    return half_hours(_orders(spark, data_dir, "opened_at", "delivery_type", "revenue", "dish_amount"))
+    orders = _orders(spark, data_dir, "opened_at", "delivery_type", "revenue", "dish_amount")
+    return half_hours(orders)
 
 
 def half_hours(orders: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def report_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
         read_facts(spark, data_dir, "delivery_orders", *columns),
         [*courier_day, "trip_id"],
         orders="count(*)",
-        **{f"{part}_{time}": f"{part}({time})" for time in times for part in ("sum", "count", "max")},
+        **{f"{how}_{time}": f"{how}({time})" for time in times for how in ("sum", "count", "max")},
     )
     # The window sees one row per courier and day, however many orders share the trip id.
     trip_size = "sum(orders) OVER (PARTITION BY site_id, trip_id)"
@@ -126,7 +127,7 @@ def report_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
         total_order_count="sum(orders)",
     )
     return (
-        regions.join(days, _SITE_DAY)
+        look_up(regions, days, _SITE_DAY)
         .selectExpr("*", _row_per_metric(["order_count_per_guest"]))
         .select(
             *_SITE_DAY,

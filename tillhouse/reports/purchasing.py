@@ -64,7 +64,8 @@ def scan_invoice_files(
 ) -> DataFrame:
     """Archive the landed invoices as XML files, and total the purchases that those files hold."""
     archive_dir = archive_dir or new_folder(spark, "invoices")
-    write_invoice_files(good_responses(read_table(spark, data_dir, "payloads"), INVOICES), archive_dir)
+    payloads = read_table(spark, data_dir, "payloads")
+    write_invoice_files(good_responses(payloads, INVOICES), archive_dir)
     return purchases_in_files(spark, archive_dir)
 
 

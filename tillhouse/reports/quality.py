@@ -45,7 +45,9 @@ FOREIGN_KEYS = (
     ForeignKey("product_groups", "parent", "product_groups"),
 )
 
-ACCEPTED_SESSIONS = Table("accepted_cash_shifts", CASH_SHIFTS.table.columns, "cash_shift_quarantine")
+ACCEPTED_SESSIONS = Table(
+    "accepted_cash_shifts", CASH_SHIFTS.table.columns, "cash_shift_quarantine"
+)
 QUARANTINED_SESSIONS = Table(
     "quarantined_cash_shifts",
     {
@@ -106,6 +108,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payloads = read_table(spark, data_dir, "payloads")
     request = ["feed", "run_kind", "request_date"]
+    good_then_late = f"struct(body IS NOT NULL, {LANDING_ORDER})"
 
     def verdicts(feed: Feed) -> DataFrame:
         sites = aggregate(
@@ -113,7 +116,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             [*request, "site_id"],
             landed_count="count(*)",
             bad_count="count(failure)",
-            newest=f"max_by(struct(fetched_at, payload_id, body), struct(body IS NOT NULL, {LANDING_ORDER}))",
+            newest=f"max_by(struct(fetched_at, payload_id, body), {good_then_late})",
         ).selectExpr("* EXCEPT (newest)", "newest.*")
         records = read_records(sites, feed, response_rows=True)
         return records.selectExpr(
@@ -141,7 +144,8 @@ def cash_shift_quarantine(
     """
     responses = good_responses(read_table(spark, data_dir, "payloads"), CASH_SHIFTS)
     # This window never reaches beyond one response.
-    first_valid = "min(if(reasons IS NULL, record_position, NULL)) OVER (PARTITION BY payload_id, id)"
+    same_id = "OVER (PARTITION BY payload_id, id)"
+    first_valid = f"min(if(reasons IS NULL, record_position, NULL)) {same_id}"
     rules = {
         "missing_id": "contains(reasons, 'missing:id')",
         "bad_integer": "contains(reasons, 'bad_integer:')",

@@ -43,7 +43,8 @@ def attendance_pay_with_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "payloads")
     payments = ["regular_payment_sum", "overtime_payed_sum", "other_payments_sum"]
     paid = " + ".join(cents_or_zero(f"wire_{name}") for name in payments)
-    columns = ["employee_id", "role_id", "business_date", f"try_cast({paid} AS {MONEY}) AS paid_sum"]
+    paid_sum = f"try_cast({paid} AS {MONEY}) AS paid_sum"
+    columns = ["employee_id", "role_id", "business_date", paid_sum]
     attendances = checkpoint(distinct_records(payloads, ATTENDANCES, "last", *columns))
     salaries = current_list(payloads, EMPLOYEE_SALARIES, "employee_id", "date_from", "payment")
     rates = current_list(payloads, EMPLOYEE_ROLES, "payment_per_hour").selectExpr(

@@ -128,8 +128,8 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     moved = read_facts(spark, data_dir, "stock_movements", *columns, where=_KNOWN_ITEM)
 
     days = balances.select("site_id", "business_date").distinct()
-    following_days = days.selectExpr("site_id", "business_date + 1 AS business_date")
-    comparable = days.join(following_days, days.columns, "left_semi")
+    previous = "lag(business_date) OVER (PARTITION BY site_id ORDER BY business_date) AS previous"
+    comparable = days.selectExpr("*", previous).where("previous + 1 = business_date")
     amounts = aggregate(
         counted.unionByName(moved.drop("line_id")),
         [*_ITEM, "business_date"],

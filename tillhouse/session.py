@@ -43,7 +43,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without a master, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("tillhouse")
     if master:
@@ -99,11 +101,13 @@ def save(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def save_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Save the rows and compute named SQL aggregates over them in the same pass."""
+def measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: str
+) -> tuple[DataFrame, dict]:
+    """Apply `checkpoint` or `save`, and compute named SQL aggregates in the same pass."""
     observation = Observation()
     columns = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
-    return save(rows.observe(observation, *columns)), observation.get
+    return store(rows.observe(observation, *columns)), observation.get
 
 
 def run_together(

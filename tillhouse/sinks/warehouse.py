@@ -97,7 +97,8 @@ class Warehouse:
             home, used = self.root / table.name, set(self.draft(table.group).folders[table])
             for write in home.names():
                 parts = set(_day_folders(home, write)) or {write}
-                unused += [(home / name).path for name in (parts - used if parts & used else [write])]
+                idle = parts - used if parts & used else [write]
+                unused += [(home / name).path for name in idle]
         return sorted(unused)
 
 
@@ -170,7 +171,8 @@ class Draft:
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         by_day = [table.day] if table.day else []
         counts = Observation()
-        rows = rows.hint("rebalance", *by_day).observe(counts, F.expr("count_if(is_added) AS added"))
+        rows = rows.hint("rebalance", *by_day)
+        rows = rows.observe(counts, F.expr("count_if(is_added) AS added"))
         home, write = self._root / table.name, f"write=w{uuid.uuid4().hex}"
         rows.drop("is_added").write.partitionBy(*by_day).parquet((home / write).path)
 

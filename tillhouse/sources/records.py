@@ -33,7 +33,8 @@ def read_records(responses: DataFrame, feed: Feed, response_rows: bool = False)
     spec, wire = feed.records, body_format(feed)
     array, position = wire.records("body", spec), "index + 1 AS record_position"
     if response_rows:
-        array, position = f"concat(array(NULL), coalesce({array}, array()))", "index AS record_position"
+        array = f"concat(array(NULL), coalesce({array}, array()))"
+        position = "index AS record_position"
     carried = [column for column in responses.columns if column != "body"]
     found = responses.selectExpr(*carried, f"posexplode({array}) AS (index, record)")
     carried += [position, f"struct(fetched_at, payload_id, {position}) AS landed"]

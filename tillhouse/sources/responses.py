@@ -27,8 +27,8 @@ _FAILURE = """
          WHEN body IS NULL OR body = '' THEN 'empty'
          WHEN NOT well_formed THEN 'malformed' END AS failure"""
 
-# Spark's default for the bytes of Parquet that one task reads.
-_SPLIT_BYTES = 128 * 1024 * 1024
+# Spark's default bounds on the bytes of Parquet that one task reads.
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 2**20, 128 * 2**20
 
 
 def body_format(feed: Feed) -> ModuleType:
@@ -47,7 +47,7 @@ def checked_responses(payloads: DataFrame, feed: Feed) -> DataFrame:
     for field in feed.envelope:
         columns.append(f"{field.form.parse(f'wire_{field.name}')} AS {field.name}")
     inspection = wire.inspect("body", feed.records, feed.envelope)
-    checked = _inspect(payloads.where(is_one_of([feed])), inspection).selectExpr(*columns)
+    checked = _inspect(payloads, [feed], inspection).selectExpr(*columns)
     if feed.ignore_empty:
         checked = checked.where(f"body IS NULL OR size({wire.records('body', feed.records)}) > 0")
     if feed.metric_types:
@@ -61,8 +61,8 @@ def response_log(payloads: DataFrame, feeds: Collection[Feed]) -> DataFrame:
     alike = defaultdict(list)
     for feed in feeds:
         alike[body_format(feed).inspect("body", feed.records)].append(feed)
-    branches = " ".join(f"WHEN {is_one_of(group)} THEN {sql}" for sql, group in alike.items())
-    inspected = _inspect(payloads.where(is_one_of(feeds)), f"CASE {branches} END")
+    branches = " ".join(f"WHEN {_is_one_of(group)} THEN {sql}" for sql, group in alike.items())
+    inspected = _inspect(payloads, feeds, f"CASE {branches} END")
     return inspected.selectExpr(*payloads.columns, _FAILURE).drop("body")
 
 
@@ -92,23 +92,25 @@ def asked_metrics(feed: Feed) -> str:
     return f"filter(array({types}), m -> array_contains({PARAM_PAIRS}, concat('metricType=', m)))"
 
 
-def _inspect(responses: DataFrame, inspection: str) -> DataFrame:
+def _inspect(payloads: DataFrame, feeds: Collection[Feed], inspection: str) -> DataFrame:
+    responses = payloads.where(_is_one_of(feeds))
+    if _leaves_cores_idle(responses, share=len(feeds) / len(FEEDS)):
+        responses = responses.hint("rebalance", "payload_id")
     # As a generator the parse runs once per response: Catalyst cannot copy it into a filter.
-    return _spread(responses).selectExpr("*", f"inline({inspection})")
+    return responses.selectExpr("*", f"inline({inspection})")
 
 
-def _spread(responses: DataFrame) -> DataFrame:
-    """Give every core bodies to parse when the landing table is too small to do so by itself.
+def _leaves_cores_idle(scan: DataFrame, share: float) -> bool:
+    """Whether a scan has too few tasks with bodies to parse, so that a shuffle first pays off.
 
-    It is stored feed by feed, so one feed fills only a fraction of the scan's tasks.
+    The landing table is stored feed by feed, so a feed fills only its share of the scan's tasks.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    size = int(responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size >= cores * len(FEEDS) * _SPLIT_BYTES:
-        return responses
-    return responses.hint("rebalance", "payload_id")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    task_bytes = min(max(size / cores, _SMALLEST_SPLIT), _LARGEST_SPLIT)
+    return share * size < cores * task_bytes
 
 
-def is_one_of(feeds: Collection[Feed]) -> str:
+def _is_one_of(feeds: Collection[Feed]) -> str:
     names = ", ".join(f"'{feed.name}'" for feed in feeds)
     return f"feed IN ({names})"

@@ -26,7 +26,7 @@ from tillhouse.streaming.runner import run_stream
 def stream_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Ingest event polls into `events` and `event_attributes`; list events with attribute counts."""
+    """Ingest polls into `events` and `event_attributes`; list the events with attribute counts."""
     warehouse = Warehouse(spark, warehouse_dir)
     stream_feed(warehouse, data_dir, EVENTS, MergeByKey(keep="first"), every)
     events, attributes = read_feed(warehouse, EVENTS)
