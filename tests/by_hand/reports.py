@@ -5,7 +5,19 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import product
 
 from tests.by_hand import loads
-from tests.by_hand.wire import cents, first, good, groups, landed, last, listed, live, table, valid
+from tests.by_hand.wire import (
+    FEEDS,
+    cents,
+    first,
+    good,
+    groups,
+    landed,
+    last,
+    listed,
+    live,
+    table,
+    valid,
+)
 
 
 def total(rows, name):
@@ -68,6 +80,23 @@ def backfill_gaps(data_dir):
                 yield gap | {"attempts": len(tries)}
 
 
+def feed_freshness(data_dir):
+    daily = [row for row in table(data_dir, "payloads") if row.run_kind == "daily"]
+    newest_run = max(row.request_date for row in daily)
+    feeds = FEEDS.keys() - {"order_cycle", "delivery_regions", "recipes", "invoices"}
+    asked = groups(landed(data_dir), "site_id", "feed", "run_kind")
+    for site, feed in product({row.site_id for row in daily}, feeds):
+        tries = asked.get((site, feed, "daily"), [])
+        last_good = max((r.request_date for r in tries if not r.reason), default=None)
+        yield {
+            "site_id": site,
+            "feed": feed,
+            "bad_responses": sum(bool(r.reason) for r in tries),
+            "last_good_date": last_good,
+            "days_behind": last_good and (newest_run - last_good).days,
+        }
+
+
 def load_counts(data_dir):
     feeds = "attendances cash_shifts counteragent_balances store_balances store_operations".split()
     for responses in groups(landed(data_dir), "feed", "run_kind", "request_date").values():
@@ -344,3 +373,29 @@ def recipe_base_ingredients(data_dir):
                     "amount_per_unit": total(ends, "amount"),
                     "depth": max(end["steps"] for end in ends),
                 }
+
+
+def dish_costs(data_dir):
+    receipts = [
+        line
+        for line in first(table(data_dir, "stock_movements"), "line_id")
+        if line.incoming
+        and (line.amount or 0) > 0
+        and line.line_cost is not None
+        and (line.business_date or date.max) <= date(2025, 3, 9)
+    ]
+    prices = {
+        key: float(total(lines, "line_cost") / total(lines, "amount"))
+        for key, lines in groups(receipts, "site_id", "product_id").items()
+    }
+    for parts in groups(recipe_base_ingredients(data_dir), "site_id", "product_id").values():
+        costs = [
+            part["amount_per_unit"] * prices[key]
+            for part in parts
+            if (key := (part["site_id"], part["ingredient_id"])) in prices
+        ]
+        yield parts[0] | {
+            "ingredient_count": len(parts),
+            "unpriced_ingredients": len(parts) - len(costs),
+            "cost_per_unit": sum(costs),
+        }

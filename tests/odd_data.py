@@ -19,7 +19,7 @@ SITES = [1, 1, 1, 2, 3, 4, 5, 6, 7]
 IDS = [uid(number) for number in range(6)]
 DAYS = [7, 8, 9]
 NAMES = ["Main storeroom", "main storeroom", " Bar\t", "Склад", "a <b> & c", " ", "x" * 300]
-TYPES = ["SALE", "WASTE", "sale"]
+TYPES = ["SALE", "WASTE", "sale", ""]
 TIMES = [
     f"2025-03-0{day}T{clock}{zone}"
     for day in DAYS

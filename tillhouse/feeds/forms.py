@@ -70,7 +70,8 @@ REGISTER_TIME = Form("timestamp_ntz", parsing.parse_register_time)
 INSTANT = Form("timestamp", parsing.parse_instant, "bad_time")
 OFFSET_MINUTES = Form("int", parsing.parse_offset_minutes)
 
-TEXT_LIST = Form("array<string>", parsing.non_blank_items, repeated=True)
+TEXT_LIST = Form("array<string>", parsing.all_items, repeated=True)
+CODE_LIST = Form("array<string>", parsing.non_blank_items, repeated=True)
 ID_LIST = Form(
     "array<string>",
     lambda texts: f"transform({parsing.non_blank_items(texts)}, item -> lower(item))",

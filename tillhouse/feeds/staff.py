@@ -1,6 +1,7 @@
 """Feeds about employees, their planned and worked time, and their pay."""
 
 from tillhouse.feeds.forms import (
+    CODE_LIST,
     FLAG,
     ID,
     ID_LIST,
@@ -8,7 +9,6 @@ from tillhouse.feeds.forms import (
     LEADING_DATE,
     NUMBER,
     NUMBER_OR_ZERO,
-    TEXT_LIST,
     TIME_OF_DAY,
     UUID,
     WALL_CLOCK,
@@ -46,8 +46,8 @@ EMPLOYEES = Feed(
             Field("representsStore", FLAG),
             Field("publicExternalData", text_or("")),
             Field("rolesIds", ID_LIST, rename="all_role_ids"),
-            Field("roleCodes", TEXT_LIST, rename="all_role_codes"),
-            Field("departmentCodes", TEXT_LIST, rename="all_department_codes"),
+            Field("roleCodes", CODE_LIST, rename="all_role_codes"),
+            Field("departmentCodes", CODE_LIST, rename="all_department_codes"),
         ),
         key=("id",),
         keep="NOT deleted",

@@ -133,10 +133,14 @@ def parse_instant(text: str) -> str:
     return f"({as_utc} - make_dt_interval(0, 0, {_written_offset(text)}))"
 
 
+def all_items(texts: str) -> str:
+    """The items of a list in order; no list gives an empty one."""
+    return f"coalesce({texts}, array())"
+
+
 def non_blank_items(texts: str) -> str:
-    """The non-blank items of a list in order; no list gives an empty one."""
-    return f"coalesce(array_remove({texts}, ''), array())"
+    return f"array_remove({all_items(texts)}, '')"
 
 
 def join_items(texts: str) -> str:
-    return f"coalesce(array_join({texts}, ', '), '')"
+    return f"array_join({all_items(texts)}, ', ')"

@@ -17,6 +17,7 @@ from tillhouse.reports import (
     journal,
     purchasing,
     quality,
+    recipes,
     staff,
     stock_movements,
     stock_value,
@@ -33,6 +34,7 @@ _MODULES = (
     stock_value,
     stock_movements,
     catalog,
+    recipes,
     purchasing,
     delivery,
     estimates,

@@ -1,28 +1,13 @@
-"""Reports on products, their groups and categories, and their recipes."""
+"""Reports on products, their groups and their categories."""
 
 from __future__ import annotations
 
-import logging
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds.catalog import RECIPES
-from tillhouse.functions.times import day_literal
-from tillhouse.operators.expansion import expand
-from tillhouse.operators.keys import aggregate, look_up, one_per_key
-from tillhouse.session import checkpoint
-from tillhouse.sinks.warehouse import Table, Warehouse
-from tillhouse.sources.records import current_list, valid_children
+from tillhouse.operators.keys import aggregate
 from tillhouse.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
-LOOPING_RECIPES = Table(
-    "looping_recipes", {"site_id": "bigint", "product_id": "string"}, "looping_recipes"
-)
-
 
 def distinct_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product name once, compared exactly."""
@@ -65,57 +50,6 @@ def product_count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("relation", F.desc("product_count"), "group_name")
 
 
-def recipe_base_ingredients(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    day: date = date(2025, 3, 9),
-) -> DataFrame:
-    """The raw ingredients for one unit of each product, by the recipes in force on a day.
-
-    Products whose recipes lead into a loop cannot be expanded. They are stored in the table
-    `looping_recipes` instead, for the kitchen to correct.
-    """
-    recipes = checkpoint(recipes_in_force(read_table(spark, data_dir, "payloads"), day))
-    items = valid_children(recipes, RECIPES).select(
-        *recipes.drop("children").columns, "item_id", "child_position", "product_id", "amount_in"
-    )
-    item = ["site_id", "assembled_product_id", "item_id"]
-    ingredients = (
-        one_per_key(items, item, "first", "child_position")
-        .where("product_id IS NOT NULL AND amount_in > 0")
-        .selectExpr(
-            "struct(site_id, assembled_product_id AS product_id) AS assembly",
-            "struct(site_id, product_id) AS part",
-            "amount_in / assembled_amount AS amount",
-        )
-    )
-    made = recipes.selectExpr(
-        "struct(site_id, assembled_product_id AS product_id) AS part", "true AS nested"
-    )
-    expansion = expand(look_up(ingredients, made, ["part"]).fillna({"nested": False}))
-
-    warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.overwrite({LOOPING_RECIPES: expansion.looping.select("assembly.*")})
-    logger.info("%d products have recipes that reach a loop", stored[LOOPING_RECIPES])
-    return expansion.base_parts.selectExpr(
-        "assembly.*", "part.product_id AS ingredient_id", "amount AS amount_per_unit", "depth"
-    )
-
-
-def recipes_in_force(payloads: DataFrame, day: date) -> DataFrame:
-    """Per site and product, the recipe valid on the day that started last, with its items."""
-    columns = ["assembled_product_id", "assembled_amount", "children"]
-    valid = current_list(payloads, RECIPES, "date_from", "date_to", *columns).where(
-        f"""assembled_product_id IS NOT NULL AND assembled_amount > 0
-            AND date_from <= {day_literal(day)}
-            AND (date_to IS NULL OR date_to > {day_literal(day)})"""
-    )
-    newest_then_first = "struct(date_from, -landed.record_position)"
-    newest = one_per_key(valid, ["site_id", "assembled_product_id"], "last", newest_then_first)
-    return newest.select("site_id", *columns)
-
-
 def _category_names(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = read_table(spark, data_dir, "product_categories")
     return categories.selectExpr("id AS category_id", "name AS category_name")

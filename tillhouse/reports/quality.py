@@ -6,6 +6,7 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS
 from tillhouse.feeds.delivery import DELIVERY_HALF_HOUR
@@ -16,8 +17,8 @@ from tillhouse.feeds.stock import STORE_BALANCES, STORE_OPERATIONS
 from tillhouse.functions.times import Period
 from tillhouse.operators.integrity import ForeignKey, broken_links, repeated_keys
 from tillhouse.operators.keys import aggregate, look_up, union_all
-from tillhouse.plans.runs import BACKFILL_RULES
-from tillhouse.session import checkpoint
+from tillhouse.plans.runs import BACKFILL_RULES, DAILY_RULES
+from tillhouse.session import checkpoint, measured
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.coverage import request_grid, uncovered_days
 from tillhouse.sources.records import read_records
@@ -101,6 +102,31 @@ def backfill_gaps(
     return uncovered_days(response_log(payloads, periods), periods, period, expected)
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's daily feeds lag behind the newest daily run.
+
+    A bad or missing response leaves the stored rows as they were, so a feed that keeps failing
+    shows nowhere else. `last_good_date` and `days_behind` are null if it never answered well.
+    """
+    daily = read_table(spark, data_dir, "payloads").where("run_kind = 'daily'")
+    sites, newest = measured(
+        checkpoint, aggregate(daily, ["site_id"], day="max(request_date)"), day="string(max(day))"
+    )
+    names = ", ".join(f"'{feed.name}'" for feed in DAILY_RULES)
+    answered = aggregate(
+        response_log(daily, DAILY_RULES),
+        ["site_id", "feed"],
+        bad_responses="count(failure)",
+        last_good_date="max(request_date) FILTER (WHERE failure IS NULL)",
+    )
+    return (
+        sites.selectExpr("site_id", f"explode(array({names})) AS feed")
+        .join(answered, ["site_id", "feed"], "left")
+        .fillna({"bad_responses": 0})
+        .withColumn("days_behind", F.datediff(F.lit(newest["day"]), "last_good_date"))
+    )
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, and valid and invalid records, per large feed, run kind and requested day.
 

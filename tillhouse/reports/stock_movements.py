@@ -144,3 +144,31 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(comparable, days.columns)
         .selectExpr(*amounts.columns, f"{unexplained} AS unexplained_amount")
     )
+
+
+def stock_days_of_cover(spark: SparkSession, data_dir: str, history_weeks: int = 2) -> DataFrame:
+    """How many days each store's stock of a product will last, to show what to reorder.
+
+    Compares each site's latest snapshot with the mean daily outflow of the weeks that end on that
+    day. A product in use that the snapshot lacks has no cover; one not in use has null.
+    """
+    balances = read_table(spark, data_dir, "store_balances")
+    days = 7 * history_weeks
+    held = balances.where(_KNOWN_ITEM).selectExpr(
+        *_ITEM, "business_date", f"try_cast(amount AS {QUANTITY}) AS amount", "true AS is_stock"
+    )
+    columns = [*_ITEM, "business_date", "amount", "false AS is_stock"]
+    outgoing = f"{_KNOWN_ITEM} AND incoming IS NOT TRUE"
+    used = read_facts(spark, data_dir, "stock_movements", *columns, where=outgoing)
+    latest_days = aggregate(balances, ["site_id"], as_of="max(business_date)")
+    recent = look_up(held.unionByName(used.drop("line_id")), latest_days, ["site_id"]).where(
+        f"datediff(as_of, business_date) BETWEEN 0 AND if(is_stock, 0, {days - 1})"
+    )
+    items = aggregate(
+        recent,
+        [*_ITEM, "as_of"],
+        on_hand=total("CASE WHEN is_stock THEN amount END", QUANTITY),
+        daily_use=f"{total('CASE WHEN NOT is_stock THEN amount END', 'double')} / {days}",
+    )
+    cover = "CASE WHEN daily_use > 0 THEN greatest(on_hand, 0) / daily_use END"
+    return items.selectExpr("*", f"{cover} AS days_of_cover")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,13 +70,13 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under spark.checkpoint.dir, which every executor can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not is_local(spark):
-                raise ValueError("Set spark.checkpoint.dir to a folder that the cluster shares")
-            folder = tempfile.mkdtemp(prefix="tillhouse-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and f"{urlparse(named).path.rstrip('/')}/" not in (current or ""):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not is_local(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the cluster shares")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
 
 
