@@ -112,19 +112,24 @@ def dated_rows(responses):
 
 
 def replace_days(rows, responses, start, end):
-    site = responses[0].site_id
+    """Of one site's rows those outside the days, and of the responses' rows those inside."""
 
     def inside(row):
-        return row.site_id == site and row.business_date and start <= row.business_date <= end
+        return row.business_date and start <= row.business_date <= end
 
     return [row for row in rows if not inside(row)], list(filter(inside, dated_rows(responses)))
 
 
 def day_by_day(rows, responses):
+    days = groups(rows, "site_id", "business_date")
     for response in sorted(last(responses, "request_date"), key=lambda r: r.request_date):
-        kept, added = replace_days(rows, [response], response.request_date, response.request_date)
-        rows = kept + added
-    return rows
+        day = response.request_date
+        days[response.site_id, day] = replace_days([], [response], day, day)[1]
+    return flatten(days)
+
+
+def flatten(grouped):
+    return [row for rows in grouped.values() for row in rows]
 
 
 def loyalty_pairs(data_dir, run_kind):
@@ -224,7 +229,7 @@ def after_load(data_dir, name):
             days = {}
             for pair in loyalty_pairs(data_dir, "daily"):
                 days |= groups(dated_rows(pair), "site_id", "business_date")
-            return [row for rows in days.values() for row in rows]
+            return flatten(days)
     return day_by_day([], daily)
 
 
@@ -242,12 +247,13 @@ def after_backfill(data_dir, feed):
             batches = [[response] for response in last(history)]
         case _:
             return day_by_day(rows, history)
+    sites = groups(rows, "site_id")
     for batch in batches:
-        end = min(response.last_date for response in batch)
-        kept, added = replace_days(rows, batch, batch[0].request_date, end)
-        rows = kept + added
+        site, end = (batch[0].site_id,), min(response.last_date for response in batch)
+        kept, added = replace_days(sites.get(site, []), batch, batch[0].request_date, end)
+        sites[site] = kept + added
         if feed == "attendances":
-            rows = first(added + kept, "id")
+            sites[site] = first(added + kept, "id")
         if feed == "delivery_consolidated":
-            rows = last(rows, "business_date")
-    return rows
+            sites[site] = last(kept + added, "business_date")
+    return flatten(sites)

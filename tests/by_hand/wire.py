@@ -13,8 +13,10 @@ import pyarrow.parquet as pq
 
 
 def checked(pattern, convert):
+    form = re.compile(pattern, re.ASCII | re.DOTALL)
+
     def read(text):
-        if not re.fullmatch(pattern, text, re.ASCII | re.DOTALL):
+        if not form.fullmatch(text):
             raise ValueError(text)
         return convert(text)
 
@@ -189,11 +191,16 @@ def lookup(node, path):
     return node.text or "" if isinstance(node, ElementTree.Element) else node
 
 
+@cache
+def split_field(field):
+    path, reader, marks = re.fullmatch(r"([\w/]+):?([a-z]*)(.*)", field).groups()
+    return re.sub("([A-Z])", r"_\1", path.split("/")[-1]).lower(), path, reader, marks
+
+
 def read_record(node, fields, feed):
     record = Record(node=node, texts={}, missing=[], junk=[])
     for field in fields:
-        path, reader, marks = re.fullmatch(r"([\w/]+):?([a-z]*)(.*)", field).groups()
-        name = re.sub("([A-Z])", r"_\1", path.split("/")[-1]).lower()
+        name, path, reader, marks = split_field(field)
         text = lookup(node, path)
         if feed == "suppliers":
             text = text.strip() if text else None

@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from xml.sax.saxutils import escape
 
-from tests.by_hand.wire import FEEDS
+from tests.by_hand.wire import FEEDS, split_field
 from tests.support import march, tag, uid, write_table
 
 SITES = [1, 1, 1, 2, 3, 4, 5, 6, 7]
@@ -77,7 +77,7 @@ def write_odd_tables(folder, seed=0):
 
 
 def _value(chance, feed, field):
-    path, reader = re.match(r"([\w/]+):?([a-z]*)", field).groups()
+    _, path, reader, _ = split_field(field)
     readable, junk = TEXTS[reader]
     pool = chance.choices([MEANINGFUL.get((feed, path), readable), junk, ["", None]], [30, 1, 2])[0]
     return path.split("/"), chance.choice(pool)
