@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.support import march, uid, values
+from tests.support import march, tag, uid, values
 from tillhouse import cli
 from tillhouse.jobs import JOBS
-from tillhouse.sinks.database import Database
+from tillhouse.sinks.database import STAGING_TABLES, Database
+from tillhouse.sources.tables import read_table
 
 
 @pytest.fixture
@@ -44,6 +45,7 @@ def test_a_loaded_warehouse_can_be_shown_exported_and_tidied(spark, run, landing
     for _ in range(2):
         run("run", "load_products", landing.path, "--warehouse-dir", tmp_path / "w")
     assert "Borscht" in run("show", tmp_path / "w", "products")
+    assert "BORSCHT" in run("sql", tmp_path / "w", "SELECT upper(name) FROM products")
     assert "/products/write=" in run("unused", tmp_path / "w")
 
     database = Database.embedded(spark)
@@ -52,6 +54,25 @@ def test_a_loaded_warehouse_can_be_shown_exported_and_tidied(spark, run, landing
     assert values(database.read_table("products"), "name") == ["Borscht"]
 
 
+def test_reports_run_on_tables_consolidated_from_the_loaded_ones(spark, run, landing, tmp_path):
+    for site, name in [(1, "Beet"), (2, "Beetroot")]:
+        store = tag("corporateItemDto", id=uid(site), name="Cellar", type="STORE")
+        balance = {"store": uid(site), "product": uid(9), "amount": site, "sum": 5}
+        landing.add("stores", tag("all", store), site_id=site)
+        landing.add("products", [{"id": uid(9), "name": name}], site_id=site)
+        landing.add("store_balances", [balance], site_id=site)
+    for feed in ("stores", "products", "store_balances"):
+        run("run", f"load_{feed}", landing.path, "--warehouse-dir", tmp_path / "w")
+    staging = str(tmp_path / "staging")
+    run("consolidate", tmp_path / "w", staging)
+
+    for name in STAGING_TABLES:
+        written = spark.read.parquet(f"{staging}/{name}.parquet")
+        assert written.dtypes == read_table(spark, staging, name).dtypes
+    enriched = JOBS["enriched_balances"](spark, staging)
+    assert values(enriched, "store_name", "product_name") == [("Cellar", "Beetroot")] * 2
+
+
 def test_report_options_reach_the_job(spark, run, tiny_dir, tmp_path):
     period = ["--period", "2025-03-01..2025-03-02"]
     run("run", "report_stock_balances", tiny_dir, *period, "--output", tmp_path / "out")

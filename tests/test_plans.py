@@ -4,7 +4,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import march, uid, write_table
+from tests.by_hand import loads, reports
+from tests.support import assert_rows, march, uid, write_table
 from tillhouse.feeds import FEEDS
 from tillhouse.jobs import JOBS
 from tillhouse.operators.keys import aggregate, look_up
@@ -51,6 +52,16 @@ def test_a_feed_is_scanned_once_and_each_body_is_checked_once(spark, tiny_dir, p
     assert "EqualTo(feed,stores)" in plan(stores, "formatted")
 
 
+def test_a_partitioned_landing_table_is_pruned_and_streamed(spark, tiny_dir, tmp_path, plan):
+    flat = read_table(spark, tiny_dir, "payloads").where("feed IN ('attendances', 'stores')")
+    flat.write.partitionBy("feed", "request_date").parquet(str(tmp_path / "payloads.parquet"))
+    stores = current_list(read_table(spark, str(tmp_path), "payloads"), FEEDS["stores"])
+    assert "PartitionFilters: [isnotnull(feed" in plan(stores, "formatted")
+    assert_rows(JOBS["load_stores"](spark, str(tmp_path)), loads.after_load(tiny_dir, "stores"))
+    streamed = JOBS["stream_attendances"](spark, str(tmp_path))
+    assert_rows(streamed, reports.stream_attendances(tiny_dir))
+
+
 def test_reports_read_only_the_columns_and_rows_they_need(spark, tiny_dir, plan):
     text = plan(JOBS["report_stock_balances"](spark, tiny_dir), "formatted")
     assert "document_comment" not in text

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import Period
 from tillhouse.jobs import JOBS
+from tillhouse.plans.head_office import head_office_tables
 from tillhouse.plans.runs import backfill_run, daily_run
 from tillhouse.session import build_session
 from tillhouse.sinks.database import Database, export_tables
@@ -26,6 +27,18 @@ def show(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     return warehouse.read(warehouse.table(table))
 
 
+def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query in which every published table is a view."""
+    Warehouse(spark, warehouse_dir).create_views()
+    return spark.sql(statement)
+
+
+def consolidate(spark: SparkSession, warehouse_dir: str, staging_dir: str) -> None:
+    """Write head office's staging tables from the loaded ones, for the reports to run on."""
+    for name, rows in head_office_tables(Warehouse(spark, warehouse_dir)).items():
+        rows.write.parquet(f"{staging_dir}/{name}.parquet")
+
+
 def export(spark: SparkSession, warehouse_dir: str, connection: dict[str, str]) -> DataFrame:
     """Copy every published table to a relational database."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -71,6 +84,8 @@ _PARAMETERS = {
     "data_dir": (str, "landing folder, with payloads.parquet and the other input tables"),
     "warehouse_dir": (str, "warehouse folder"),
     "archive_dir": (str, "new folder for the XML files"),
+    "staging_dir": (str, "folder that does not hold these tables yet"),
+    "statement": (str, "the query"),
     "table": (str, "name of a published table"),
     "run_date": (date.fromisoformat, "load the responses requested on this day, not all of them"),
     "look_back_days": (int, "also load this many days before the run date"),
@@ -90,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_command(commands, "daily", daily_run, required=["warehouse_dir"])
     _add_command(commands, "backfill", backfill_run, required=["warehouse_dir"])
-    for function in (show, export, unused):
+    for function in (show, sql, consolidate, export, unused):
         _add_command(commands, function.__name__, function)
     run = commands.add_parser("run", help="Run one load, stream, report or forecast by name.")
     jobs = run.add_subparsers(required=True, metavar="JOB")

@@ -79,6 +79,10 @@ class Field:
     def sql_type(self) -> str:
         return self.form.sql_type
 
+    @property
+    def can_reject(self) -> bool:
+        return bool(self.required or self.form.junk_reason or self.max_length)
+
 
 @dataclass(frozen=True)
 class Derived:

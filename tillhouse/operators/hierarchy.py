@@ -61,26 +61,26 @@ def _around_loops(links: DataFrame, climbed: DataFrame, totals: list[str]) -> Da
 def _climb(links: DataFrame, totals: list[str]) -> tuple[DataFrame, bool]:
     """Double until every chain has ended or has entered a loop, and say whether there are loops.
 
-    The set of nodes that are jumped to shrinks with each pass until only loops remain in it. A
-    loop is named after its lowest node, which is known once all its members agree on it.
+    The targets, which are the nodes jumped to, become fewer with each pass. Once each of them is
+    jumped to by a target of the pass before, they are exactly the members of loops. A loop is named
+    after its lowest node, which is known once all its members agree on it.
     """
-    state, before = links.selectExpr("*", "1L AS chain_length", "node AS lowest"), None
+    state = links.selectExpr("*", "1L AS chain_length", "node AS lowest", "false AS is_target")
+    nodes = None
     while True:
-        state, now = measured(
+        state, found = measured(
             save,
             _double(state, totals),
             nodes="count(*)",
             climbing="count(jump)",
-            targets="count_if(is_target)",
-            undecided="count_if(is_target AND NOT agrees)",
+            unsettled="count_if(is_target AND NOT settled)",
         )
         # A repeated node would be squared by every further pass.
-        if before and now["nodes"] > before["nodes"]:
+        if nodes and found["nodes"] > nodes:
             raise ValueError("The nodes of a hierarchy must be unique")
-        only_loops = before and now["targets"] == before["targets"] and not now["undecided"]
-        if only_loops or not now["climbing"]:
-            return state, now["climbing"] > 0
-        before = now
+        if not found["climbing"] or not found["unsettled"]:
+            return state, found["climbing"] > 0
+        nodes = found["nodes"]
 
 
 def _double(state: DataFrame, totals: list[str]) -> DataFrame:
@@ -88,8 +88,9 @@ def _double(state: DataFrame, totals: list[str]) -> DataFrame:
         *(f"{name} AS ahead_{name}" for name in ("node", "jump", "chain_length", "lowest"))
     )
     below = aggregate(
-        state.where("jump IS NOT NULL").selectExpr("jump AS target", *totals),
+        state.where("jump IS NOT NULL").selectExpr("jump AS target", "is_target", *totals),
         ["target"],
+        from_target="bool_or(is_target)",
         **{f"below_{name}": f"sum({name})" for name in totals},
     )
     # A finished node looks itself up, which spares the join a crowd of null keys.
@@ -103,7 +104,7 @@ def _double(state: DataFrame, totals: list[str]) -> DataFrame:
             "chain_length + if(jump = ahead_node, ahead_chain_length, 0) AS chain_length",
             "least(lowest, ahead_lowest) AS lowest",
             "ahead_lowest AS loop",
-            "lowest = ahead_lowest AS agrees",
+            "from_target AND lowest = ahead_lowest AS settled",
             "target IS NOT NULL AS is_target",
         )
     )

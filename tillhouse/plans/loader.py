@@ -91,45 +91,54 @@ def read_feed(warehouse: Warehouse, feed: Feed) -> list[DataFrame]:
 
 
 def _parse(payloads: DataFrame, feed: Feed, rules: Sequence[Rule], period: Period) -> DataFrame:
-    """All that a load needs from the bodies, so that they are read once and never copied.
+    """All that a load needs from the bodies, so that they are read only once.
 
     A row is a bad or chosen response if it has `response`, a record to set aside if it has
     `reject`, and otherwise a record to store. `step` is the index of the rule that it falls under.
     """
-    chosen = union_all(
-        rule.choose(feed, checked_responses(payloads.where(rule.applies_to), feed)).selectExpr(
-            "*", f"{step} AS step", f"{rule.requested_days_only} AS requested_days_only"
-        )
-        for step, rule in enumerate(rules)
-    )
-    reasons, wanted = "reasons", f"({feed.records.keep})"
-    if feed.day:
-        reasons = f"""CASE WHEN reasons IS NOT NULL OR NOT requested_days_only THEN reasons
-            WHEN {feed.day} IS NULL THEN 'undated'
-            WHEN {feed.day} < request_date OR {feed.day} > last_date THEN 'day_not_requested' END"""
-        if period != Period():
-            wanted += f" AND {period.holds(feed.day)}"
-
-    logged = f"struct({', '.join(feed.response_log.columns)}) AS response"
-    reject = f"struct(child_position, {reasons} AS reasons, raw)"
+    chosen = union_all(_chosen(payloads, feed, rule, step) for step, rule in enumerate(rules))
     columns = [*feed.table.columns, *(column for rule in rules for column in rule.latest_per)]
-    responses = chosen.selectExpr("* EXCEPT (status, failure)", logged)
-    records = read_records(responses, feed, response_rows=True).selectExpr(
+    if feed.child_table:
+        columns.append("children")
+    wanted = f"({feed.records.keep})"
+    if feed.day and period != Period():
+        wanted += f" AND {period.holds(feed.day)}"
+
+    reasons = _reasons(feed)
+    reject = f"struct(child_position, {reasons} AS reasons, raw)"
+    rows = read_records(chosen, feed, response_rows=True).selectExpr(
         *dict.fromkeys(columns),
-        *(["children"] if feed.child_table else []),
         "step",
         "CASE WHEN record_position = 0 THEN response END AS response",
         f"CASE WHEN record_position > 0 AND {reasons} IS NOT NULL THEN {reject} END AS reject",
         f"{wanted} AS wanted",
     )
-    kept = "wanted OR response IS NOT NULL OR reject IS NOT NULL"
-    return keep_where(records, kept).drop("wanted")
+    return keep_where(rows, "wanted OR response IS NOT NULL OR reject IS NOT NULL").drop("wanted")
+
+
+def _chosen(payloads: DataFrame, feed: Feed, rule: Rule, step: int) -> DataFrame:
+    checked = checked_responses(payloads.where(rule.applies_to), feed)
+    return rule.choose(feed, checked).selectExpr(
+        "* EXCEPT (status, failure)",
+        f"struct({', '.join(feed.response_log.columns)}) AS response",
+        f"{step} AS step",
+        f"{rule.requested_days_only} AS requested_days_only",
+    )
+
+
+def _reasons(feed: Feed) -> str:
+    """SQL for why a record is set aside: for its fields, or else for its day."""
+    if not feed.day:
+        return "reasons"
+    return f"""CASE WHEN reasons IS NOT NULL OR NOT requested_days_only THEN reasons
+        WHEN {feed.day} IS NULL THEN 'undated'
+        WHEN {feed.day} < request_date OR {feed.day} > last_date THEN 'day_not_requested' END"""
 
 
 def _rejects(parsed: DataFrame, accepted: DataFrame, feed: Feed) -> DataFrame:
     place = ["landed.payload_id", "landed.record_position", "site_id"]
     rejects = parsed.where("reject IS NOT NULL").select(*place, "reject.*")
-    if feed.child_table:
+    if feed.child_table and any(field.can_reject for field in feed.records.children.fields):
         children = keep_where(read_children(accepted, feed), "reasons IS NOT NULL")
         rejects = rejects.union(children.select(*place, "child_position", "reasons", "raw"))
     return rejects

@@ -20,6 +20,8 @@ Result = TypeVar("Result")
 JOB_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A body can be a megabyte, so the default of 4,096 rows per read could exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A JSON object that repeats a key is still JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Lower-casing ids needs no ICU tables, which take each JVM seconds to build.

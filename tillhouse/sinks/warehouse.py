@@ -90,6 +90,13 @@ class Warehouse:
             raise ValueError(f"No table {name} in {self.root.path}; it has {sorted(tables)}")
         return tables[name]
 
+    def create_views(self) -> None:
+        """Make every published table a temporary view under its name."""
+        for group in (self.root / _PUBLISHED).names():
+            published = self.draft(group)
+            for table in published.folders:
+                published.read(table).createOrReplaceTempView(table.name)
+
     def unused_folders(self) -> list[str]:
         """Folders left by superseded or stopped writes, to delete while no job is running."""
         unused = []
