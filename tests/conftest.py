@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tests run many tiny jobs, which the JVM's optimising compiler would only slow down.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,6 +1,7 @@
 """The command line, run against the tests' session."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -73,6 +74,19 @@ def test_reports_run_on_tables_consolidated_from_the_loaded_ones(spark, run, lan
     assert values(enriched, "store_name", "product_name") == [("Cellar", "Beetroot")] * 2
 
 
+def test_invoices_are_totalled_however_they_are_spread_over_files(spark, run, tmp_path):
+    items = tag("items", tag("item", sum="1.005"), tag("item", sum="junk"), tag("item"))
+    invoice = tag("document", items, documentNumber="7", supplier=uid(1).upper())
+    folder = tmp_path / "invoices"
+    folder.mkdir()
+    (folder / "one.xml").write_text(f'<?xml version="1.0"?>\n{invoice}')
+    (folder / "many.xml").write_text(tag("batch", invoice, tag("document", items), invoice))
+    run("invoices", folder, "--output", tmp_path / "out")
+
+    totals = spark.read.parquet(str(tmp_path / "out"))
+    assert values(totals, *totals.columns) == [(uid(1), None, 3, 6, Decimal("3.03"))]
+
+
 def test_report_options_reach_the_job(spark, run, tiny_dir, tmp_path):
     period = ["--period", "2025-03-01..2025-03-02"]
     run("run", "report_stock_balances", tiny_dir, *period, "--output", tmp_path / "out")

@@ -8,7 +8,7 @@ import pytest
 
 from tests.by_hand.reports import minutes
 from tests.by_hand.wire import first, groups, table
-from tests.support import assert_rows, march, rows_of, write_table
+from tests.support import assert_rows, march, rows_of, values, write_table
 from tillhouse.forecasting.orders import forecast_daily_orders
 from tillhouse.forecasting.travel import predict_travel_minutes
 from tillhouse.reports.estimates import approx_delivery_time_percentiles, approx_guest_counts

@@ -1,6 +1,7 @@
 """Every job on the sample tables and on odd ones, against its SQL or its row-by-row version."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -18,6 +19,7 @@ WITH_SQL = sorted(
     if file.name.endswith(".sql")
 )
 BY_HAND = [name for name in JOBS if hasattr(reports, name)]
+LOADS = {f"load_{name}": feed for name, feed in FEEDS.items() if f"load_{name}" in JOBS}
 SORTED = {"stock_value_by_store", "product_count_by_category", "product_count_by_group"}
 GENERATED_IDS = {
     "delivery_couriers": "id",
@@ -30,6 +32,26 @@ GENERATED_IDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Run the selected tests' jobs a few at a time; one alone leaves most cores idle."""
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        futures = {}
+        for params in selected:
+            job, folder = params["job"], request.getfixturevalue(params["data_dir"])
+            if (job, folder) not in futures:
+                futures[job, folder] = pool.submit(JOBS[job], spark, folder)
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, data_dir, job):
+    return started[job, data_dir].result()
+
+
 def assert_table(frame, name, expected):
     assert expected
     generated = GENERATED_IDS.get(name)
@@ -48,49 +70,53 @@ def tally(data_dir, feed, run_kind):
     }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_report_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(name, data_dir)
+@pytest.mark.parametrize("job", WITH_SQL)
+def test_report_matches_its_sql(result, data_dir, job):
+    expected = run_sql(job, data_dir)
     assert expected
-    assert_rows(JOBS[name](spark, data_dir), expected, ordered=name in SORTED)
+    assert_rows(result, expected, ordered=job in SORTED)
 
 
-@pytest.mark.parametrize("name", BY_HAND)
-def test_job_matches_its_row_by_row_version(spark, data_dir, name):
-    expected = list(getattr(reports, name)(data_dir))
-    assert_table(JOBS[name](spark, data_dir), name.removeprefix("stream_"), expected)
+@pytest.mark.parametrize("job", BY_HAND)
+def test_job_matches_its_row_by_row_version(result, data_dir, job):
+    assert_table(result, job.removeprefix("stream_"), list(getattr(reports, job)(data_dir)))
 
 
-def test_streamed_half_hours_match_the_report(spark, data_dir):
-    assert_rows(JOBS["stream_half_hour"](spark, data_dir), run_sql("report_half_hour", data_dir))
+@pytest.mark.parametrize("job", ["stream_half_hour"])
+def test_streamed_half_hours_match_the_report(result, data_dir, job):
+    assert_rows(result, run_sql("report_half_hour", data_dir))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [name for name, feed in FEEDS.items() if f"load_{name}" in JOBS and not feed.child_table],
-)
-def test_load(spark, data_dir, name):
-    assert_table(JOBS[f"load_{name}"](spark, data_dir), name, loads.after_load(data_dir, name))
+@pytest.mark.parametrize("job", ["stock_value_from_feeds", "stock_value_over_all_snapshots"])
+def test_stores_come_highest_value_first(result, job):
+    shown = [row.value_millions for row in result.collect()]
+    assert shown == sorted(shown, reverse=True)
+
+
+@pytest.mark.parametrize("job", [job for job, feed in LOADS.items() if not feed.child_table])
+def test_load(result, data_dir, job):
+    name = LOADS[job].name
+    assert_table(result, name, loads.after_load(data_dir, name))
 
 
-@pytest.mark.parametrize("name", [name for name, feed in FEEDS.items() if feed.child_table])
-def test_load_of_parents_with_children(spark, data_dir, name):
-    feed = FEEDS[name]
+@pytest.mark.parametrize("job", [job for job, feed in LOADS.items() if feed.child_table])
+def test_load_of_parents_with_children(result, data_dir, job):
+    feed = LOADS[job]
     children = loads.after_load(data_dir, feed.child_table.name)
     with_children = wire.groups(children, *feed.key)
     childless = [
         defaultdict(lambda: None, parent, attr_position=0, line_position=0)
-        for key, (parent,) in wire.groups(loads.after_load(data_dir, name), *feed.key).items()
+        for key, (parent,) in wire.groups(loads.after_load(data_dir, feed.name), *feed.key).items()
         if key not in with_children
     ]
     assert children and childless
-    assert_rows(JOBS[f"load_{name}"](spark, data_dir), children + childless, ignore=["attr_id"])
+    assert_rows(result, children + childless, ignore=["attr_id"])
 
 
-@pytest.mark.parametrize("name", [feed.name for feed in BACKFILL_RULES])
-def test_backfill(spark, data_dir, name):
-    expected = loads.after_backfill(data_dir, name)
-    assert_table(JOBS[f"backfill_{name}"](spark, data_dir), name, expected)
+@pytest.mark.parametrize("job", [f"backfill_{feed.name}" for feed in BACKFILL_RULES])
+def test_backfill(result, data_dir, job):
+    name = job.removeprefix("backfill_")
+    assert_table(result, name, loads.after_backfill(data_dir, name))
 
 
 def test_daily_run_and_backfill_into_one_warehouse_can_be_repeated(spark, odd_dir, tmp_path):

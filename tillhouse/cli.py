@@ -16,6 +16,7 @@ from tillhouse.functions.times import Period
 from tillhouse.jobs import JOBS
 from tillhouse.plans.head_office import head_office_tables
 from tillhouse.plans.runs import backfill_run, daily_run
+from tillhouse.reports.purchasing import purchases_in_files
 from tillhouse.session import build_session
 from tillhouse.sinks.database import Database, export_tables
 from tillhouse.sinks.warehouse import Warehouse
@@ -83,7 +84,7 @@ def settings_file(path: str) -> dict[str, str]:
 _PARAMETERS = {
     "data_dir": (str, "landing folder, with payloads.parquet and the other input tables"),
     "warehouse_dir": (str, "warehouse folder"),
-    "archive_dir": (str, "new folder for the XML files"),
+    "archive_dir": (str, "folder of invoice XML files"),
     "staging_dir": (str, "folder that does not hold these tables yet"),
     "statement": (str, "the query"),
     "table": (str, "name of a published table"),
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_command(commands, "daily", daily_run, required=["warehouse_dir"])
     _add_command(commands, "backfill", backfill_run, required=["warehouse_dir"])
+    _add_command(commands, "invoices", purchases_in_files)
     for function in (show, sql, consolidate, export, unused):
         _add_command(commands, function.__name__, function)
     run = commands.add_parser("run", help="Run one load, stream, report or forecast by name.")

@@ -36,6 +36,7 @@ def coverage(planned: DataFrame, actual: DataFrame, keys: Sequence[str]) -> Data
         planned.select(*keys, "start", "end", "id")
         .union(actual.selectExpr(*keys, "start", "end", "NULL AS id"))
         .selectExpr(*keys, "id", "stack(2, true, start, false, end) AS (is_start, moment)")
+        .selectExpr("*", "date(moment) AS day")
     )
     readings = look_up(ends.where("id IS NOT NULL"), _timeline(ends, keys), [*keys, "moment"])
     measured = aggregate(
@@ -58,10 +59,10 @@ def coverage(planned: DataFrame, actual: DataFrame, keys: Sequence[str]) -> Data
 def _timeline(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
     moments = aggregate(
         ends,
-        [*keys, "moment"],
+        [*keys, "day", "moment"],
         starts="count_if(id IS NULL AND is_start)",
         stops="count_if(id IS NULL AND NOT is_start)",
-    ).selectExpr("*", "date(moment) AS day", f"{microseconds_between(_EPOCH, 'moment')} AS time")
+    ).selectExpr("*", f"{microseconds_between(_EPOCH, 'moment')} AS time")
     counted = _running(
         moments,
         keys,

@@ -69,12 +69,12 @@ def scan_invoice_files(
     return purchases_in_files(spark, archive_dir)
 
 
-def purchases_in_files(spark: SparkSession, folder: str) -> DataFrame:
+def purchases_in_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Documents, valid lines and their sum per supplier and day in a folder of invoice files.
 
     Files carry no landing order, so a resent copy counts like any other document.
     """
-    invoices = accepted(read_invoice_files(spark, folder), INVOICES.records)
+    invoices = accepted(read_invoice_files(spark, archive_dir), INVOICES.records)
     lines = read_children(invoices, INVOICES, keep_childless=True)
     valid = "child_position IS NOT NULL AND reasons IS NULL"
     return aggregate(

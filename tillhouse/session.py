@@ -35,6 +35,8 @@ LOCAL_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k
 # Applied only to the sessions that this library starts.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark keeps past plans for the UI even when it is off.
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no frame uses it, which a long-running stream relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
