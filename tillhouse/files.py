@@ -41,12 +41,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. It must not exist yet."""
         system, target = (self / name)._locate()
         _, unfinished = (self / f".{uuid.uuid4().hex}.unfinished")._locate()
         stream = system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(target) or not system.rename(unfinished, target):
