@@ -298,7 +298,7 @@ def _suffix_hashes(
 
     Each level comes with the place in it of every n-gram of the level before.
     """
-    seed = _xxhash64(np.array([language]).view(np.uint64), SPARK_SEED)
+    seed = _xxhash64(np.array([language]).view(np.uint64), SPARK_SEED).view(np.uint64)
     for n in range(order, 0, -1):
         codes, ngrams = number_distinct(ngrams if n == order else ngrams & ((1 << 8 * n) - 1))
         tagged = ngrams | (2 * n + NGRAM) << 56, ngrams >> 8 | (2 * n + CONTEXT) << 56
