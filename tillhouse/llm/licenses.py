@@ -95,4 +95,8 @@ def _digests(catalog: DataFrame) -> DataFrame:
 def _entire_text(lines: Column) -> Column:
     """The lines as one. Beside others, "All rights reserved" is part of the copyright claim."""
     terms = F.when(F.size(lines) > 1, F.array_remove(lines, RIGHTS_RESERVED)).otherwise(lines)
-    return F.array_join(terms, " ")
+    text = F.array_join(terms, " ")
+    # A spelling of two words may have been wrapped between them.
+    for variant, usual in known.EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(usual)) if " " in variant else text
+    return text
