@@ -72,13 +72,16 @@ def repeated_spans(
     return save_step(_merge_spans(windows, window))
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_segments: int = BUCKET_SEGMENTS
+) -> DataFrame:
     """Every row as a struct `doc`, with its repeated `spans` and the bytes `kept` between them.
 
     All occurrences go, the first too, so rows that repeat each other lose everything. A text that
     is null, empty or shorter than a window has no spans.
     """
-    return _with_spans(docs, window).withColumn("kept", _kept_bytes(whole_text("doc.text"), "spans"))
+    marked = _with_spans(docs, repeated_spans(docs, window, bucket_segments))
+    return marked.withColumn("kept", _kept_bytes(whole_text("doc.text"), "spans"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -87,18 +90,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     A character that a span covers only in part goes as well. Texts without spans, null ones
     included, are unchanged. A document is dropped if cutting leaves nothing but white space.
     """
-    cut = _with_spans(docs, window).withColumn("rest", _kept_text("doc.text", "spans"))
-    # As a generator, the condition cannot be pushed below the cutting and so repeat it.
-    survivors = F.when(
-        F.expr(r"size(spans) = 0 OR rest RLIKE r'\S'"),
-        F.array(F.col("doc").withField("text", F.col("rest"))),
-    )
-    return cut.select(F.inline(survivors))
+    marked = _with_spans(docs, repeated_spans(docs, window))
+    cut = marked.withColumn("rest", _kept_text("doc.text", "spans"))
+    survivors = cut.where(r"size(spans) = 0 OR rest RLIKE r'\S'")
+    return survivors.select(F.col("doc").withField("text", F.col("rest")).alias("doc")).select("doc.*")
 
 
-def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    marked = attach(docs, repeated_spans(docs, window), "left")
-    return marked.selectExpr("doc", "coalesce(spans, array()) AS spans")
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    return attach(docs, spans, "left").selectExpr("doc", "coalesce(spans, array()) AS spans")
 
 
 def _candidate_segments(texts: DataFrame, window: int) -> DataFrame:
