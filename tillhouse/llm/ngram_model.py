@@ -61,13 +61,12 @@ class HashArrays:
     hashes: np.ndarray
     weights: np.ndarray
 
-    def perplexities(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The perplexity per token of each `text` under the model of its `lang_key`."""
+    def surprise(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Minus the log-probability of each `text`, and its end, under its `lang_key`'s model."""
         totals = np.zeros(len(batch), np.int64)
         for language, rows, ngrams, offsets in _ngrams(batch, self.order):
             totals[rows] += sums_between(self._log_probabilities(language, ngrams), offsets)
-        tokens = pc.binary_length(batch["text"]).to_numpy() + 1
-        return np.exp(-totals / WEIGHT_UNIT / tokens)
+        return -totals / WEIGHT_UNIT
 
     def _log_probabilities(self, language: int, ngrams: np.ndarray) -> np.ndarray:
         sums = UNIFORM_WEIGHT

@@ -2,17 +2,22 @@
 
 Gibberish and text in another language surprise a language's model. Stuffed or templated text is
 too easy for it. The model and the bands are both taken from all of the documents being judged.
+
+Perplexity is per word of letters, not per byte. A model of the whole corpus also learns its junk,
+and per byte, runs of predictable symbols would make up for the surprise that they cause.
 """
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.ngram_model import BROADCAST_ENTRIES, HashArrays, language_key, train_model
 from tillhouse.llm.runtime import attach, save_step, texts_of
-from tillhouse.llm.text_statistics import STATISTICS, text_statistics
+from tillhouse.llm.text_statistics import STATISTICS, count_letter_runs, text_statistics
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -23,16 +28,16 @@ HISTOGRAM_DECIMALS = 3
 def judge_quality(
     docs: DataFrame,
     order: int = 5,
-    fences: tuple[float, float] = (3.0, 6.0),
-    least_ratios: tuple[float, float] = (1.15, 1.5),
+    fences: tuple[float, float] = (5.0, 5.0),
+    least_ratio: float = 4.0,
     broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """The verdict on every row, which needs a `lang` besides its id and text.
 
     A row has `doc_id`, the counts of `text_statistics`, `base_failed` (fewer than 50 words, or over
-    half of them repeated), `kept`, `lang`, `perplexity`, `lowest`, `highest` and `text_key`. It is
-    kept if it passes the base rules and its perplexity lies in the band, both ends included. See
-    `perplexity_bands` for `fences` and `least_ratios`.
+    half of them repeated), `kept`, `lang`, `log_perplexity`, `lowest`, `highest` and `text_key`.
+    It is kept if it passes the base rules and lies in the band, both ends included. See
+    `perplexity_bands` for `fences` and `least_ratio`.
 
     A null or empty text has zero counts and fails. A null language is a language of its own.
     Repeated rows are all counted and all judged. Long texts are scored whole, slice by slice.
@@ -40,36 +45,34 @@ def judge_quality(
     language = F.col("lang").cast("string")
     texts = texts_of(docs, language.alias("lang"), language_key(language).alias("lang_key"))
     counts = ", ".join(f"{name} bigint" for name in STATISTICS)
-    schema = f"doc_id bigint, text_key bigint, lang string, {counts}, perplexity double"
+    schema = f"doc_id bigint, text_key bigint, lang string, {counts}, log_perplexity double"
     scored = train_model(texts, order).apply(texts, _score, schema, broadcast_entries)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     scored = save_step(scored.withColumn("base_failed", F.expr(failed)))
 
-    bands = save_step(perplexity_bands(scored.where("NOT base_failed"), fences, least_ratios))
+    bands = save_step(perplexity_bands(scored.where("NOT base_failed"), fences, least_ratio))
     bands = bands.withColumnRenamed("lang", "band_lang")
     return scored.join(bands, F.expr("lang <=> band_lang"), "left").selectExpr(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        "NOT base_failed AND perplexity BETWEEN lowest AND highest AS kept",
+        "NOT base_failed AND log_perplexity BETWEEN lowest AND highest AS kept",
         "lang",
-        "perplexity",
+        "log_perplexity",
         "lowest",
         "highest",
         "text_key",
     )
 
 
-def perplexity_bands(
-    scored: DataFrame, fences: tuple[float, float], least_ratios: tuple[float, float]
-) -> DataFrame:
-    """The `lowest` and `highest` acceptable perplexity of each `lang`.
+def perplexity_bands(scored: DataFrame, fences: tuple[float, float], least_ratio: float) -> DataFrame:
+    """The `lowest` and `highest` acceptable `log_perplexity` of each `lang`.
 
-    On a logarithmic scale, they lie `fences` times the interquartile range below the first quartile
-    and above the third. They are at least `least_ratios` away from the median, so that a uniform
-    corpus loses nothing. Unlike fixed percentiles, such bands reject only outliers.
+    They lie `fences` times the interquartile range below the first quartile and above the third,
+    and at least a factor of `least_ratio` from the median perplexity. Unlike fixed percentiles,
+    such bands reject only outliers, so a clean corpus loses next to nothing.
     """
-    level = F.round(F.ln("perplexity"), HISTOGRAM_DECIMALS).alias("level")
+    level = F.round("log_perplexity", HISTOGRAM_DECIMALS).alias("level")
     quartiles = (
         scored.groupBy("lang", level)
         .count()
@@ -80,8 +83,8 @@ def perplexity_bands(
     below, above = (fence * (third - first) for fence in fences)
     return quartiles.select(
         "lang",
-        F.least(F.exp(first - below), F.exp(median) / least_ratios[0]).alias("lowest"),
-        F.greatest(F.exp(third + above), F.exp(median) * least_ratios[1]).alias("highest"),
+        F.least(first - below, median - math.log(least_ratio)).alias("lowest"),
+        F.greatest(third + above, median + math.log(least_ratio)).alias("highest"),
     )
 
 
@@ -97,4 +100,5 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 def _score(batch: pa.RecordBatch, model: HashArrays) -> pa.RecordBatch:
     names = {name: batch[name] for name in ("doc_id", "text_key", "lang")}
     counts = text_statistics(batch["text"])
-    return pa.record_batch(names | counts | {"perplexity": model.perplexities(batch)})
+    per_word = model.surprise(batch) / (count_letter_runs(batch["text"]) + 1)
+    return pa.record_batch(names | counts | {"log_perplexity": per_word})

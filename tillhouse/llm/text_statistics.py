@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import flat_bytes, number_distinct
+from tillhouse.llm.arrays import flat_bytes, number_distinct, run_starts
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -37,6 +38,15 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def count_letter_runs(texts: pa.Array) -> np.ndarray:
+    """The words of each text in a stricter sense: runs of letters, digits or non-ASCII characters."""
+    data, offsets = flat_bytes(texts)
+    is_letter = IS_LETTER[data]
+    opens = run_starts(is_letter)
+    opens[offsets[offsets < len(data)]] = True
+    return np.diff(np.searchsorted(np.flatnonzero(opens & is_letter), offsets))
+
+
 def _with_words(parts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The parts that are more than white space, and the text that each belongs to."""
     values = parts.flatten()
