@@ -62,7 +62,7 @@ def supplier_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_invoice_files(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
-    """Archive the landed invoices as XML files, and total the purchases that those files hold."""
+    """Add new landed invoices to an archive of XML files, and total the purchases that it holds."""
     archive_dir = archive_dir or new_folder(spark, "invoices")
     payloads = read_table(spark, data_dir, "payloads")
     write_invoice_files(good_responses(payloads, INVOICES), archive_dir)

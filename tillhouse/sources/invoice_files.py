@@ -1,47 +1,55 @@
-"""Folders of invoice XML files: `<document>` elements with their lines under `<items><item>`."""
+"""Folders of invoice XML files, each with one or more `<document>` elements."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds.stock import INVOICES
+from tillhouse.files import Folder
 from tillhouse.session import configure
 from tillhouse.sources import xml_bodies
 from tillhouse.sources.records import typed_fields
 
-# One task reads a whole XML file, so this bounds the work of a task.
-DOCUMENTS_PER_FILE = 20_000
+# A file is read as one value, so this bounds the memory of a task.
+DOCUMENTS_PER_FILE = 2000
 
 _DOCUMENT = INVOICES.records
-_ITEM = _DOCUMENT.children
 
 
 def write_invoice_files(responses: DataFrame, folder: str) -> None:
-    """Write the documents of good invoice responses, valid or not, into a new folder.
+    """Add the documents of good invoice responses, valid or not, that the folder lacks so far.
 
-    Values stay as written. Lines go under `<items>`, wherever the response had put them.
+    Values stay as written. Lines go under `<items>`, wherever the response had put them, and each
+    document names its response in `<payloadId>`.
     """
+    spark = responses.sparkSession
+    if Folder(spark, folder).exists():
+        archived = spark.read.xml(folder, rowTag="document", schema="payloadId bigint")
+        responses = responses.join(archived.toDF("payload_id"), "payload_id", "left_anti")
     items = xml_bodies.children("document", _DOCUMENT)
     (
-        responses.selectExpr(f"explode({xml_bodies.records('body', _DOCUMENT)}) AS document")
-        .selectExpr("document.fields.*", f"struct({items}.fields AS item) AS items")
+        responses.selectExpr("payload_id", f"explode({xml_bodies.records('body', _DOCUMENT)})")
+        .toDF("payloadId", "document")
+        .selectExpr("payloadId", "document.fields.*", f"struct({items}.fields AS item) AS items")
         .write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
-        .xml(folder, rootTag="documents", rowTag="document")
+        .xml(folder, rootTag="documents", rowTag="document", mode="append")
     )
 
 
 def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in the folder's files as invoice records, with their lines in `children`."""
-    item = ", ".join(xml_bodies.record_members(_ITEM))
-    members = [*xml_bodies.record_members(_DOCUMENT), f"items struct<item array<struct<{item}>>>"]
+    """The documents in the folder's files as invoice records, with their lines in `children`.
+
+    They are read like the feed's responses, so lines are found under any wrapper.
+    """
+    texts = xml_bodies.outermost_elements(xml_bodies.resolved("value"), "document", with_root=True)
     documents = (
         configure(spark)
-        .read.options(**xml_bodies.READ_OPTIONS)
-        .xml(folder, rowTag="document", schema=", ".join(members))
-        .selectExpr(
-            "struct(struct(*) AS fields) AS record",
-            "transform(items.item, fields -> struct(fields)) AS children",
-        )
+        .read.text(folder, wholetext=True)
+        .selectExpr(f"explode({texts}) AS body")
+        .selectExpr(f"explode({xml_bodies.records('body', _DOCUMENT)}) AS record")
     )
-    texts = {field: xml_bodies.field_text("record", _DOCUMENT, field) for field in _DOCUMENT.fields}
-    return typed_fields(documents, ["children"], _DOCUMENT, texts)
+    fields = {
+        field: xml_bodies.field_text("record", _DOCUMENT, field) for field in _DOCUMENT.fields
+    }
+    lines = f"{xml_bodies.children('record', _DOCUMENT)} AS children"
+    return typed_fields(documents, [lines], _DOCUMENT, fields)

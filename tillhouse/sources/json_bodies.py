@@ -1,7 +1,7 @@
 """SQL expressions that read JSON response bodies.
 
-Bodies are parsed as variants. Unlike `from_json`, that keeps every digit of a bare number, and a
-stray element spoils only itself rather than the whole array.
+Bodies are parsed as variants, so a stray element spoils only itself and not, as in `from_json`,
+the whole array. Bare numbers are put in quotes first, which keeps them exactly as written.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from tillhouse.feeds.spec import Field, Records
 
 _END_MARK = "tillhouse_end_mark"
+# Everything up to the next number outside of a string, and that number.
+_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
 
 
 def inspect(body: str, spec: Records, envelope: Sequence[Field] = ()) -> str:
@@ -36,7 +38,13 @@ def inspect(body: str, spec: Records, envelope: Sequence[Field] = ()) -> str:
 def records(body: str, spec: Records) -> str:
     """The array of a well-formed body's records, or null if it lacks their key."""
     path = "$" if spec.path == "." else f"$.{spec.path}"
-    return f"try_variant_get(try_parse_json({body}), '{path}', '{_array_type(spec)}')"
+    quoted = f"""regexp_replace({body}, r'{_BARE_NUMBER}', '$1"$2"')"""
+    return f"try_variant_get(try_parse_json({quoted}), '{path}', '{_array_type(spec)}')"
+
+
+def resolved(body: str) -> str:
+    """The body as it is, since JSON has no declarations to resolve."""
+    return body
 
 
 def children(record: str, spec: Records) -> str:

@@ -1,21 +1,23 @@
 """SQL expressions that read XML response bodies with `from_xml`.
 
-`from_xml` does the parsing. Two things that it lacks are added here: it needs the exact path to
-a record, whereas servers wrap records in tags of their own choosing, and it stops at the end of
-the first root without looking at what follows.
+`from_xml` does the parsing. What it lacks is added here. It needs the exact path to a record,
+whereas servers wrap records in tags of their own choosing. It stops at the end of the first root
+without looking at what follows. It knows no declared entities. And it matches tags in any case,
+unless the session happens to be case-sensitive.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from tillhouse.feeds.spec import Field, Records
 
-READ_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+_READ_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true')"
 
-# How deep an element may nest inside others of its own name. The feeds need one level.
-SAME_NAME_DEPTH = 8
+# Entities that would inflate a body beyond this many bytes are an attack, and leave it malformed.
+_MOST_ENTITY_BYTES = 1 << 26
 
 _END_MARK = "tillhouse_end_mark"
 _NOT_ELEMENTS = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
@@ -64,15 +66,41 @@ def field_text(record: str, spec: Records, field: Field) -> str:
     return _follow(gathered, field)
 
 
-def outermost_elements(xml: str, tag: str) -> str:
-    """The source text of each outermost `tag` element below the root of well-formed XML."""
-    content = rf"<(?!/?{tag}[\s/>]|[!?])[^<]*|[^<]+|{_NOT_ELEMENTS}"
-    element = "(?!)"
-    for _ in range(SAME_NAME_DEPTH + 1):
-        element = rf"<{tag}{_ATTRIBUTES}(?:/>|>(?:{content}|{element})*+</{tag}\s*>)"
-    # The first two branches step over the root's own tag and over comments, capturing nothing.
-    pattern = rf"(?s){_PROLOG}<|{_NOT_ELEMENTS}|({element})"
-    return f"array_remove(regexp_extract_all({xml}, r'{pattern}', 1), '')"
+def outermost_elements(xml: str, tag: str, with_root: bool = False) -> str:
+    """The text of each outermost `tag` element below the root of well-formed XML, at any depth.
+
+    The XML is cut after every start and end tag of that name. Counting from 0, the k-th start tag
+    is at depth 0 exactly if it ends piece 2k, and then the next such piece bounds its element.
+    """
+    other = rf"[^<]++|<(?!/?{tag}[\s/>]|[!?])[^<]*+|{_NOT_ELEMENTS}"
+    root = rf"(?:{_PROLOG}{'' if with_root else '<'})?+"
+    piece = rf"(?s)\G{root}(?:{other})*+</?{tag}{_ATTRIBUTES}/?>"
+    pieces = f"""flatten(transform(regexp_extract_all({xml}, r'{piece}', 0), piece -> if(
+        endswith(piece, '/>'),
+        array(left(piece, length(piece) - 2) || '>', '</{tag}>'),
+        array(piece)
+    )))"""
+    start_tags = """filter(
+        transform(pieces, (piece, n) -> if(substring_index(piece, '<', -1) LIKE '/%', -1, n)),
+        n -> n >= 0)"""
+    elements = f"""transform(starts, (start, k) -> '<{tag}>' || array_join(
+        slice(pieces, start + 2, coalesce(get(starts, k + 1), size(pieces)) - start - 1), ''))"""
+    outermost = f"filter({start_tags}, (n, k) -> n = 2 * k)"
+    return _let("pieces", pieces, _let("starts", outermost, elements))
+
+
+def resolved(body: str) -> str:
+    """The body with the values of the entities that it declares. External ones are never read."""
+    declaration = r'<!ENTITY\s+([^\s%\\]+)\s+(["\x27])((?s:.*?))\2\s*>'
+    entities = ", ".join(f"regexp_extract_all({body}, r'{declaration}', {n})" for n in (1, 3))
+    use = rf"r'(?s)\G((?:[^<&]++|{_NOT_ELEMENTS}|<|(?!\Q' || e.name || r'\E)&)*+)&[^;]++;'"
+    growth = f"regexp_count(text, {use}) * bigint(octet_length(e.value))"
+    replaced = rf"regexp_replace(text, {use}, '$1' || regexp_replace(e.value, r'[\\$\d]', r'\\$0'))"
+    # A value may name an entity that is declared after it or before it, hence the two passes.
+    expanded = f"""aggregate(concat(declared, reverse(declared)), {body},
+        (text, e) -> if(octet_length(text) + {growth} > {_MOST_ENTITY_BYTES}, text, {replaced}))"""
+    declared = f"zip_with({entities}, (name, value) -> struct('&' || name || ';' AS name, value))"
+    return f"if(contains({body}, '<!ENTITY'), {_let('declared', declared, expanded)}, {body})"
 
 
 def record_members(spec: Records) -> list[str]:
@@ -90,15 +118,29 @@ def _with_end_mark(body: str) -> str:
     empty_root = rf"(?s)({_PROLOG}<([^\s/>]++){_ATTRIBUTES})/>"
     opened = f"regexp_replace({body}, r'{empty_root}', '$1></$2>')"
     return (
-        rf"CASE WHEN {tail} RLIKE r'\A[^\s<>]+\s*>\s*\z' "
+        rf"CASE WHEN {tail} RLIKE r'\A[^\s<>]+(?<![-?])\s*>\s*\z' "
         f"THEN concat({head}, '<{_END_MARK}/></', {tail}) "
         f"ELSE regexp_replace({opened}, r'(?s)</[^<>]++>{_EPILOG}', '<{_END_MARK}/>$0') END"
     )
 
 
 def _from_xml(xml: str, members: Sequence[str]) -> str:
-    options = ", ".join(f"'{name}', '{value}'" for name, value in READ_OPTIONS.items())
-    return f"from_xml({xml}, 'struct<{', '.join(members)}>', map({options}))"
+    schema = f"struct<{', '.join(members)}>"
+    if tags := sorted(set(re.findall(r"(\w+) array<", schema)) - {_END_MARK}):
+        xml = _without_look_alikes(xml, tags)
+    return f"from_xml({xml}, '{schema}', {_READ_OPTIONS})"
+
+
+def _without_look_alikes(xml: str, tags: Sequence[str]) -> str:
+    """Put an underscore before every tag name that differs from a wanted one only by its case."""
+    wanted = rf"(?:{'|'.join(tags)})[\s/>]"
+    skipped = rf"[^<]++|</?+(?:{wanted}|(?![!?]|(?iu){wanted}))[^<]*+|{_NOT_ELEMENTS}|<!"
+    return rf"regexp_replace({xml}, r'(?s)\G((?:{skipped})*+</?)', '$1_')"
+
+
+def _let(name: str, value: str, result: str) -> str:
+    """SQL for a result that uses a value by name, so that the value is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
 
 
 def _members(paths: Iterable[Sequence[str]]) -> list[str]:
