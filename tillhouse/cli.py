@@ -12,14 +12,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.feeds import FEEDS
 from tillhouse.functions.times import Period
 from tillhouse.jobs import JOBS
-from tillhouse.plans.head_office import head_office_tables
+from tillhouse.plans.event_sync import sync_events
+from tillhouse.plans.routines import daily_load_and_report, daily_run_by_day, period_report_run
 from tillhouse.plans.runs import backfill_run, daily_run
 from tillhouse.reports.purchasing import purchases_in_files
 from tillhouse.session import build_session
-from tillhouse.sinks.database import Database, export_tables
+from tillhouse.sinks.database import Database, Export, export_tables
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.tables import read_table
 
 
 def show(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
@@ -34,23 +37,30 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def consolidate(spark: SparkSession, warehouse_dir: str, staging_dir: str) -> None:
-    """Write head office's staging tables from the loaded ones, for the reports to run on."""
-    for name, rows in head_office_tables(Warehouse(spark, warehouse_dir)).items():
-        rows.write.parquet(f"{staging_dir}/{name}.parquet")
+def export(spark: SparkSession, warehouse_dir: str, connection: dict[str, str]) -> DataFrame:
+    """Copy every published table to a relational database, with the feeds' keys."""
+    warehouse, exports = Warehouse(spark, warehouse_dir), {}
+    for table in sorted(warehouse.tables(), key=lambda table: table.name not in FEEDS):
+        feed = FEEDS.get(table.group)
+        key = feed.key if feed and table == feed.table else ()
+        parent = exports[feed.name] if feed and table == feed.child_table else None
+        exports[table.name] = Export(table.name, warehouse.read(table).drop("landed"), key, parent)
+    return export_tables(list(exports.values()), Database(spark, connection))
 
 
-def export(spark: SparkSession, warehouse_dir: str, connection: dict[str, str]) -> DataFrame:
-    """Copy every published table to a relational database."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    tables = {table.name: warehouse.read(table).drop("landed") for table in warehouse.tables()}
-    return export_tables(tables, Database(spark, connection))
+def sync(
+    spark: SparkSession, data_dir: str, connection: dict[str, str], from_revision: int | None = None
+) -> DataFrame:
+    """Add the new events to a relational database, from its stored cursors or a given revision."""
+    payloads = read_table(spark, data_dir, "payloads")
+    return sync_events(Database(spark, connection), payloads, from_revision)
 
 
 def unused(spark: SparkSession, warehouse_dir: str) -> None:
-    """List the folders that no published table uses any more."""
-    for folder in Warehouse(spark, warehouse_dir).unused_folders():
-        print(folder)
+    """List the folders and version files that no published table needs any more."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for path in warehouse.unused_folders() + warehouse.superseded_versions():
+        print(path)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -82,15 +92,17 @@ def settings_file(path: str) -> dict[str, str]:
 
 # How to read each parameter that a command may have, and what it means.
 _PARAMETERS = {
-    "data_dir": (str, "landing folder, with payloads.parquet and the other input tables"),
+    "data_dir": (str, "landing folder; stock value and catalogue reports also take a warehouse"),
     "warehouse_dir": (str, "warehouse folder"),
     "archive_dir": (str, "folder of invoice XML files"),
-    "staging_dir": (str, "folder that does not hold these tables yet"),
     "statement": (str, "the query"),
     "table": (str, "name of a published table"),
     "run_date": (date.fromisoformat, "load the responses requested on this day, not all of them"),
     "look_back_days": (int, "also load this many days before the run date"),
     "period": (period, "days as FIRST..LAST, both included"),
+    "days_per_step": (int, "days to publish at a time, which a stop cannot take back"),
+    "stop_day": (date.fromisoformat, "the last day of the first sitting"),
+    "from_revision": (int, "read from this revision instead of the stored cursors; -1 reads all"),
     "day": (date.fromisoformat, "the day to report on"),
     "first_day": (date.fromisoformat, "the first day to predict"),
     "history_weeks": (int, "weeks to learn from"),
@@ -106,8 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_command(commands, "daily", daily_run, required=["warehouse_dir"])
     _add_command(commands, "backfill", backfill_run, required=["warehouse_dir"])
+    _add_command(commands, "catch-up", daily_run_by_day, required=["warehouse_dir", "period"])
+    _add_command(commands, "stock", daily_load_and_report, required=["warehouse_dir", "period"])
+    _add_command(commands, "close", period_report_run, required=["warehouse_dir", "period"])
     _add_command(commands, "invoices", purchases_in_files)
-    for function in (show, sql, consolidate, export, unused):
+    for function in (show, sql, export, sync, unused):
         _add_command(commands, function.__name__, function)
     run = commands.add_parser("run", help="Run one load, stream, report or forecast by name.")
     jobs = run.add_subparsers(required=True, metavar="JOB")

@@ -15,6 +15,9 @@ from tillhouse.sinks.warehouse import Table
 # Where a row came from. Sorting by it gives the landing order.
 LANDED = {"landed": "struct<fetched_at: timestamp, payload_id: bigint, record_position: int>"}
 
+# Tables without days are partitioned by this many sites, so one late site rewrites only its part.
+SITES_PER_PART = 128
+
 RESPONSE_COLUMNS = {
     "payload_id": "bigint",
     "site_id": "bigint",
@@ -26,6 +29,7 @@ RESPONSE_COLUMNS = {
     "fetched_at": "timestamp",
     "status": "int",
     "failure": "string",
+    "usable": "boolean",
 }
 
 REJECT_COLUMNS = {
@@ -33,6 +37,7 @@ REJECT_COLUMNS = {
     "record_position": "int",
     "child_position": "int",
     "site_id": "bigint",
+    "request_date": "date",
     "reasons": "string",
     "raw": "string",
 }
@@ -172,7 +177,7 @@ class Feed:
         columns = self.records.stored_columns
         if self.flattened:
             columns |= self.flattened.stored_columns
-        return Table(self.name, columns | LANDED, self.name, self.day)
+        return Table(self.name, columns | LANDED, self.name, self.day, SITES_PER_PART)
 
     @property
     def child_table(self) -> Table | None:
@@ -181,7 +186,8 @@ class Feed:
         if not children or not children.table:
             return None
         links = {name: self.table.columns[name] for name in (*self.key, self.day) if name}
-        return Table(children.table, links | children.stored_columns, self.name, self.day)
+        columns = links | children.stored_columns
+        return Table(children.table, columns, self.name, self.day, SITES_PER_PART)
 
     @property
     def tables(self) -> list[Table]:
@@ -189,16 +195,22 @@ class Feed:
 
     @property
     def response_log(self) -> Table:
-        """The responses that loads have applied and, with their `failure`, the bad ones."""
+        """The responses that loads have seen; the bad ones have a `failure`."""
         columns = RESPONSE_COLUMNS | {field.name: field.sql_type for field in self.envelope}
         if self.metric_types:
             columns["asked_metric"] = "string"
-        return Table(f"{self.name}_responses", columns, self.name)
+        return Table(f"{self.name}_responses", columns, self.name, "request_date")
 
     @property
     def rejects(self) -> Table:
         """The records that a load has set aside, with their reasons and raw values."""
-        return Table(f"{self.name}_rejects", REJECT_COLUMNS, self.name)
+        return Table(f"{self.name}_rejects", REJECT_COLUMNS, self.name, "request_date")
+
+    @property
+    def backfilled_days(self) -> Table:
+        """The site days that a backfill has replaced, which daily loads therefore leave alone."""
+        columns = {"site_id": "bigint", "business_date": "date"}
+        return Table(f"{self.name}_backfilled_days", columns, self.name, "business_date")
 
     @property
     def failed_days(self) -> Table:

@@ -55,6 +55,10 @@ class Folder:
         if system.exists(target) or not system.rename(unfinished, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def delete(self) -> None:
+        system, path = self._locate()
+        system.delete(path, True)
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

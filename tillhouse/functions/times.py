@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,26 @@ class Period:
     def days(self) -> str:
         return days_between(day_literal(self.first), day_literal(self.last))
 
+    def dates(self) -> list[date]:
+        return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
+
     def holds(self, day: str) -> str:
         return self.overlaps(day, day)
 
+    def holds_time(self, time: str) -> str:
+        """SQL for whether a wall-clock time is in the period, in a form that a scan can use."""
+        first, last = f"{self.first} 00:00:00", f"{self.last} 23:59:59.999999"
+        return f"({time} >= TIMESTAMP_NTZ '{first}' AND {time} <= TIMESTAMP_NTZ '{last}')"
+
+    def holds_instant(self, instant: str) -> str:
+        """SQL for whether an instant is in the period, whose days are taken in UTC."""
+        first, last = f"{self.first} 00:00:00Z", f"{self.last} 23:59:59.999999Z"
+        return f"({instant} >= TIMESTAMP_LTZ '{first}' AND {instant} <= TIMESTAMP_LTZ '{last}')"
+
+    def limits(self, condition: str) -> str:
+        """The SQL condition, or none for the default period, which takes undated rows as well."""
+        return "true" if self == Period() else condition
+
     def overlaps(self, first: str, last: str) -> str:
         return f"({first} <= {day_literal(self.last)} AND {last} >= {day_literal(self.first)})"
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.forecasting import orders, travel
-from tillhouse.plans import backfills, loads, runs
+from tillhouse.plans import backfills, event_sync, loads, routines, runs
 from tillhouse.reports import (
     catalog,
     delivery,
@@ -27,6 +27,7 @@ from tillhouse.streaming import feeds, half_hours
 
 _MODULES = (
     runs,
+    routines,
     loads,
     backfills,
     feeds,
@@ -45,6 +46,7 @@ _MODULES = (
     orders,
     travel,
     database,
+    event_sync,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -6,27 +6,23 @@ id once. Where sites disagree about an id, the record that landed last stands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillhouse.feeds.catalog import PRODUCT_CATEGORIES, PRODUCT_GROUPS, PRODUCTS
-from tillhouse.feeds.spec import Feed
-from tillhouse.feeds.stock import STORE_BALANCES, STORES
+from tillhouse.feeds import FEEDS
 from tillhouse.operators.keys import one_per_key
+from tillhouse.session import configure
 from tillhouse.sinks.warehouse import Warehouse
-
-
-def head_office_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The five tables by name, with the schemas of the input tables."""
-
-    def chain_wide(feed: Feed) -> DataFrame:
-        return one_per_key(warehouse.read(feed.table), ["id"], "last", "landed").drop("landed")
-
-    return {
-        "stores": chain_wide(STORES).selectExpr(
-            "id", "site_id", "parent_id", "code", "name", "type AS store_type"
-        ),
-        "products": chain_wide(PRODUCTS).drop("site_id").withColumnRenamed("type", "product_type"),
-        "product_groups": chain_wide(PRODUCT_GROUPS).drop("site_id"),
-        "product_categories": chain_wide(PRODUCT_CATEGORIES).drop("site_id"),
-        "store_balances": warehouse.read(STORE_BALANCES.table).drop("landed"),
-    }
+from tillhouse.sources.tables import SCHEMAS, read_table
+
+
+def read_staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A staging table of a landing folder or, if the folder is a warehouse, as loaded there."""
+    warehouse = Warehouse(configure(spark), folder)
+    if not warehouse.exists():
+        return read_table(spark, folder, name)
+    rows = warehouse.read(FEEDS[name].table)
+    if "id" in rows.columns:
+        rows = one_per_key(rows, ["id"], "last", "landed")
+    rows = rows.withColumnRenamed("type", f"{name.removesuffix('s')}_type")
+    return rows.select(StructType.fromDDL(SCHEMAS[name]).names)

@@ -1,23 +1,24 @@
-"""Loading one feed: check the responses, parse those that count, and publish the changes."""
+"""Loading one feed: check the new responses, parse those that count, and publish the changes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds.spec import Feed
 from tillhouse.functions.times import Period
 from tillhouse.operators.changes import Change, insert_missing
-from tillhouse.operators.keys import not_matching, one_per_key, union_all
+from tillhouse.operators.keys import matching, not_matching, one_per_key
 from tillhouse.plans.rules import Batch, Rule
-from tillhouse.session import checkpoint, measured
-from tillhouse.sinks.warehouse import Draft, Warehouse
+from tillhouse.session import measured, temporary_steps
+from tillhouse.sinks.warehouse import Draft, Table, Warehouse
 from tillhouse.sources.coverage import uncovered_days
 from tillhouse.sources.records import keep_where, read_children, read_records, valid_children
-from tillhouse.sources.responses import LANDING_ORDER, checked_responses, only_good
+from tillhouse.sources.responses import checked_responses, with_bodies
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ _REJECT_KEY = ("payload_id", "record_position", "child_position")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load met and did. `rejected` leaves out what an earlier load has set aside."""
+    """What one load met and did, without the responses that earlier loads have dealt with."""
 
     feed: str
     bad_responses: int
@@ -45,39 +46,26 @@ def load_feed(
 ) -> LoadReport:
     """Apply the rules in turn to a feed's responses and publish all of its tables at once.
 
-    Days outside `period` are left alone. `opening_rows` fill the table if it does not exist yet.
+    Responses that the feed's log already lists are skipped, and without new ones nothing is
+    written. A backfill leaves the days outside `period` alone, and a daily load those that a
+    backfill has replaced. `opening_rows` fill the table if it does not exist yet.
     """
     draft = warehouse.draft(feed.name)
     if opening_rows is not None and not draft.exists(feed.table):
         draft.change(feed.table, Change(opening_rows.selectExpr("*", "NULL AS landed")))
+    for table in [*feed.tables, feed.response_log, feed.rejects]:
+        draft.declare(table)
 
-    parsed, seen = measured(
-        checkpoint, _parse(payloads, feed, rules, period), bad="count(response.failure)"
-    )
-    log = parsed.where("response IS NOT NULL").select("response.*", "step")
-    accepted = parsed.where("response IS NULL AND reject IS NULL").drop("response", "reject")
-
-    earlier_log = draft.rows(feed.response_log)
-    draft.change(feed.response_log, insert_missing(earlier_log, log, ["payload_id"]))
-    rejects = _rejects(parsed, accepted, feed)
-    draft.change(feed.rejects, insert_missing(draft.rows(feed.rejects), rejects, _REJECT_KEY))
-
-    for step, rule in enumerate(rules):
-        rows = accepted.where(f"step = {step}").drop("step")
-        batch = Batch(feed, only_good(log).where(f"step = {step}"), rows, period)
-        if rule.remembers_latest and earlier_log is not None:
-            batch = _without_superseded(batch, rule, earlier_log)
-        _stage(draft, feed, rule.change(batch, draft))
-
-    if any(rule.run_kind == "backfill" for rule in rules):
-        draft.overwrite(feed.failed_days, uncovered_days(draft.rows(feed.response_log), [feed]))
-    added = draft.publish()
+    with temporary_steps(warehouse.spark) as save:
+        loads = [_Load(draft, feed, rule, period, save) for rule in rules]
+        bad_responses = sum(load.stage(payloads) for load in loads)
+        added = draft.publish()
 
     report = LoadReport(
         feed=feed.name,
-        bad_responses=seen["bad"],
-        inserted={table.name: added[table] for table in feed.tables},
-        rejected=added[feed.rejects],
+        bad_responses=bad_responses,
+        inserted={table.name: added.get(table, 0) for table in feed.tables},
+        rejected=added.get(feed.rejects, 0),
         failed_days=added.get(feed.failed_days, 0),
     )
     logger.info("%s", report)
@@ -90,84 +78,141 @@ def read_feed(warehouse: Warehouse, feed: Feed) -> list[DataFrame]:
     return [published.read(table).drop("landed") for table in feed.tables]
 
 
-def _parse(payloads: DataFrame, feed: Feed, rules: Sequence[Rule], period: Period) -> DataFrame:
-    """All that a load needs from the bodies, so that they are read only once.
-
-    A row is a bad or chosen response if it has `response`, a record to set aside if it has
-    `reject`, and otherwise a record to store. `step` is the index of the rule that it falls under.
-    """
-    chosen = union_all(_chosen(payloads, feed, rule, step) for step, rule in enumerate(rules))
-    columns = [*feed.table.columns, *(column for rule in rules for column in rule.latest_per)]
-    if feed.child_table:
-        columns.append("children")
-    wanted = f"({feed.records.keep})"
-    if feed.day and period != Period():
-        wanted += f" AND {period.holds(feed.day)}"
-
-    reasons = _reasons(feed)
-    reject = f"struct(child_position, {reasons} AS reasons, raw)"
-    rows = read_records(chosen, feed, response_rows=True).selectExpr(
-        *dict.fromkeys(columns),
-        "step",
-        "CASE WHEN record_position = 0 THEN response END AS response",
-        f"CASE WHEN record_position > 0 AND {reasons} IS NOT NULL THEN {reject} END AS reject",
-        f"{wanted} AS wanted",
-    )
-    return keep_where(rows, "wanted OR response IS NOT NULL OR reject IS NOT NULL").drop("wanted")
-
-
-def _chosen(payloads: DataFrame, feed: Feed, rule: Rule, step: int) -> DataFrame:
-    checked = checked_responses(payloads.where(rule.applies_to), feed)
-    return rule.choose(feed, checked).selectExpr(
-        "* EXCEPT (status, failure)",
-        f"struct({', '.join(feed.response_log.columns)}) AS response",
-        f"{step} AS step",
-        f"{rule.requested_days_only} AS requested_days_only",
-    )
-
-
-def _reasons(feed: Feed) -> str:
-    """SQL for why a record is set aside: for its fields, or else for its day."""
-    if not feed.day:
-        return "reasons"
-    return f"""CASE WHEN reasons IS NOT NULL OR NOT requested_days_only THEN reasons
-        WHEN {feed.day} IS NULL THEN 'undated'
-        WHEN {feed.day} < request_date OR {feed.day} > last_date THEN 'day_not_requested' END"""
-
-
-def _rejects(parsed: DataFrame, accepted: DataFrame, feed: Feed) -> DataFrame:
-    place = ["landed.payload_id", "landed.record_position", "site_id"]
-    rejects = parsed.where("reject IS NOT NULL").select(*place, "reject.*")
-    if feed.child_table and any(field.can_reject for field in feed.records.children.fields):
-        children = keep_where(read_children(accepted, feed), "reasons IS NOT NULL")
-        rejects = rejects.union(children.select(*place, "child_position", "reasons", "raw"))
-    return rejects
-
-
-def _without_superseded(batch: Batch, rule: Rule, earlier_log: DataFrame) -> Batch:
-    """Leave out the responses that are older than one which an earlier load has applied."""
-    keys = list(rule.latest_per)
-    superseded = checkpoint(
-        only_good(earlier_log)
-        .where(rule.applies_to)
-        .selectExpr(*keys, f"{LANDING_ORDER} AS applied")
-        .join(batch.responses, keys)
-        .where(f"applied > {LANDING_ORDER}")
-        .select(*keys)
-        .distinct()
-    )
-    responses, rows = (not_matching(frame, superseded) for frame in (batch.responses, batch.rows))
-    return replace(batch, responses=responses, rows=rows)
-
-
-def _stage(draft: Draft, feed: Feed, change: Change) -> None:
-    """Children come and go with their parent, so none is ever left without one."""
-    if feed.child_table:
-        change = Change(checkpoint(change.added), change.removed)
-        children = valid_children(change.added, feed)
-        if key := feed.records.children.key:
-            children = children.select(*feed.child_table.columns, "landed", "child_position")
-            order = "struct(landed, child_position)"
-            children = one_per_key(children, ["site_id", *key], "first", order)
-        draft.change(feed.child_table, Change(children, change.removed))
-    draft.change(feed.table, change)
+@dataclass(frozen=True)
+class _Load:
+    """One rule's part of a load. `save` stores a step until the draft has been published."""
+
+    draft: Draft
+    feed: Feed
+    rule: Rule
+    period: Period
+    save: Callable[[DataFrame], DataFrame]
+
+    def stage(self, payloads: DataFrame) -> int:
+        """Put all changes into the draft, and count the bad responses."""
+        draft, feed, rule = self.draft, self.feed, self.rule
+        landed = payloads.where(f"feed = '{feed.name}' AND {rule.applies_to}")
+        known = draft.published(feed.response_log, landed)
+        if known is not None and not rule.spans_periods:
+            landed = self._unseen(landed, known)
+            if landed is None:
+                return 0
+        log, seen = measured(
+            self.save,
+            feed.response_log.conform(checked_responses(landed, feed)),
+            bad="count(failure)",
+            since="min(unix_micros(fetched_at))",
+        )
+        if seen["since"] is None:
+            return 0
+        self._add_once(feed.response_log, log, ["payload_id"])
+
+        chosen = self._choose(log, known, seen["since"])
+        batch = Batch(feed, chosen, self._parse(landed, chosen), self.period)
+        change = rule.change(batch, draft)
+        if rule.run_kind == "backfill":
+            self._record_backfill(batch)
+        else:
+            change = self._outside_backfilled_days(change)
+        self._change_tables(change)
+        return seen["bad"]
+
+    def _unseen(self, landed: DataFrame, known: DataFrame) -> DataFrame | None:
+        """The responses that the log lacks, if any. Bodies are read only on the days of those."""
+        ids, days = measured(
+            self.save,
+            landed.select("payload_id", "request_date").join(known, "payload_id", "left_anti"),
+            first="string(min(request_date))",
+            last="string(max(request_date))",
+        )
+        if days["first"] is None:
+            return None
+        requested = Period(date.fromisoformat(days["first"]), date.fromisoformat(days["last"]))
+        return landed.where(requested.holds("request_date")).join(ids, "payload_id", "left_semi")
+
+    def _choose(self, log: DataFrame, known: DataFrame | None, since: int) -> DataFrame:
+        """The responses that count. One that an earlier load has seen outdated does not."""
+        feed, rule = self.feed, self.rule
+        if not rule.latest_per or rule.spans_periods:
+            known = None
+        elif "request_date" not in rule.latest_per:
+            known = self.draft.published(feed.response_log)
+        if known is None:
+            return rule.choose(feed, log.where("usable"))
+        rivals = known.where(f"{rule.applies_to} AND fetched_at >= timestamp_micros({since})")
+        field = log.selectExpr("*", "true AS is_new").union(rivals.selectExpr("*", "false"))
+        return self.save(rule.choose(feed, field.where("usable")).where("is_new").drop("is_new"))
+
+    def _parse(self, landed: DataFrame, chosen: DataFrame) -> DataFrame:
+        """Read the chosen bodies once, set the rejects aside, and return the records to store."""
+        feed = self.feed
+        # The chosen responses tend to sit in a few files, and parsing costs far more than moving.
+        responses = with_bodies(chosen, landed, feed).hint("rebalance", "payload_id")
+        columns = [*feed.table.columns, "request_date", "last_date", *self.rule.latest_per]
+        if feed.child_table:
+            columns.append("children")
+        reasons = self._reasons()
+        reject = f"struct(child_position, {reasons} AS reasons, raw)"
+        records = read_records(responses, feed).selectExpr(
+            *dict.fromkeys(columns),
+            f"CASE WHEN {reasons} IS NOT NULL THEN {reject} END AS reject",
+            f"({feed.records.keep}) AS wanted",
+        )
+        records = keep_where(records, "wanted OR reject IS NOT NULL").drop("wanted")
+        parsed, found = measured(self.save, records, rejects="count(reject)")
+        accepted = parsed.where("reject IS NULL").drop("reject")
+
+        place = ["landed.payload_id", "landed.record_position", "site_id", "request_date"]
+        if found["rejects"]:
+            rejects = parsed.where("reject IS NOT NULL").select(*place, "reject.*")
+            self._add_once(feed.rejects, rejects, _REJECT_KEY)
+        if feed.child_table and any(field.can_reject for field in feed.records.children.fields):
+            children = keep_where(read_children(accepted, feed), "reasons IS NOT NULL")
+            rejects = children.select(*place, "child_position", "reasons", "raw")
+            self._add_once(feed.rejects, rejects, _REJECT_KEY)
+        return accepted
+
+    def _reasons(self) -> str:
+        """SQL for why a record is set aside: for its fields, or else for its day."""
+        if not self.rule.replaces_requested_days:
+            return "reasons"
+        day = self.feed.day
+        return f"""CASE WHEN reasons IS NOT NULL THEN reasons WHEN {day} IS NULL THEN 'undated'
+            WHEN {day} < request_date OR {day} > last_date THEN 'day_not_requested' END"""
+
+    def _add_once(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        """Only a response that spans periods can have left its rows there before."""
+        stored = self.draft.published(table, rows) if self.rule.spans_periods else None
+        self.draft.change(table, insert_missing(stored, rows, key))
+
+    def _record_backfill(self, batch: Batch) -> None:
+        draft, feed = self.draft, self.feed
+        draft.overwrite(feed.failed_days, uncovered_days(draft.rows(feed.response_log), [feed]))
+        if self.rule.replaces_requested_days:
+            days = batch.requested_days().distinct()
+            stored = draft.published(feed.backfilled_days, days)
+            draft.change(feed.backfilled_days, insert_missing(stored, days, days.columns))
+
+    def _outside_backfilled_days(self, change: Change) -> Change:
+        days = self.draft.published(self.feed.backfilled_days, change.added, *change.removed)
+        if days is None:
+            return change
+        added, *removed = (not_matching(rows, days) for rows in (change.added, *change.removed))
+        if key := self.feed.key:
+            # A row that stays on a backfilled day keeps its key from being added on another.
+            for rows in change.removed:
+                added = not_matching(added, matching(rows, days).select(*key))
+        return Change(added, tuple(removed))
+
+    def _change_tables(self, change: Change) -> None:
+        """Children come and go with their parent, so none is ever left without one."""
+        feed = self.feed
+        if feed.child_table:
+            change = Change(self.save(change.added), change.removed)
+            children = valid_children(change.added, feed)
+            if key := feed.records.children.key:
+                children = children.select(*feed.child_table.columns, "landed", "child_position")
+                order = "struct(landed, child_position)"
+                children = one_per_key(children, ["site_id", *key], "first", order)
+            self.draft.change(feed.child_table, Change(children, change.removed))
+        self.draft.change(feed.table, change)

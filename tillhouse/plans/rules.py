@@ -1,6 +1,7 @@
 """Load rules: which of a feed's good responses count, and how their records change its table.
 
-Applying a rule twice to the same responses leaves the same table.
+Rules choose among responses by their log entries, before any body is parsed. Applying a rule twice
+to the same responses leaves the same table.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds.spec import Feed
 from tillhouse.functions.times import Period
 from tillhouse.operators.changes import Change, insert_missing, merge, replace
-from tillhouse.operators.keys import Keep, aggregate, matching, not_matching, one_per_key
+from tillhouse.operators.keys import Keep, aggregate, matching, one_per_key, union_all
 from tillhouse.session import checkpoint
 from tillhouse.sinks.warehouse import Draft, Table
 from tillhouse.sources.coverage import days_asked_for
-from tillhouse.sources.responses import latest, only_good
+from tillhouse.sources.responses import latest
 
 _SITE_DAY = ("site_id", "business_date")
 _REQUEST = ("site_id", "request_date")
@@ -44,23 +45,22 @@ class Rule(ABC):
 
     run_kind: str | None = None
 
-    # Only the latest good response per these columns counts; without any, all good ones do.
+    # Only the latest good response per these columns counts, among those of earlier loads too.
+    # Without any, all good ones do.
     latest_per: ClassVar[tuple[str, ...]] = ()
-    # Whether that holds across loads, so that rerunning an old day cannot turn back time.
-    remembers_latest: ClassVar[bool] = False
-    # Whether a record is rejected unless it is dated on a day that its response was asked for.
-    requested_days_only: ClassVar[bool] = False
+    # Whether a response replaces the days asked for. Records of other days are then rejected.
+    replaces_requested_days: ClassVar[bool] = False
+    # Whether a response spans days that loads of several periods may apply, so that having been
+    # seen does not mean that it is done.
+    spans_periods: ClassVar[bool] = False
 
     @property
     def applies_to(self) -> str:
         return f"run_kind = '{self.run_kind}'" if self.run_kind else "true"
 
-    def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
-        """The good responses that count. The bad ones come along in the same pass, to be logged."""
-        if not self.latest_per:
-            return checked
-        apart = checked.selectExpr("*", "if(failure IS NULL, NULL, payload_id) AS bad_id")
-        return latest(apart, *self.latest_per, "bad_id").drop("bad_id")
+    def choose(self, feed: Feed, usable: DataFrame) -> DataFrame:
+        """The log entries of the responses that count."""
+        return latest(usable, *self.latest_per) if self.latest_per else usable
 
     @abstractmethod
     def change(self, batch: Batch, draft: Draft) -> Change:
@@ -71,7 +71,6 @@ class RefreshSites(Rule):
     """A site's latest response replaces all its rows. Sites without one keep theirs."""
 
     latest_per = ("site_id",)
-    remembers_latest = True
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         key = batch.feed.key
@@ -82,26 +81,37 @@ class RefreshSites(Rule):
 class ReplaceDay(Rule):
     """The latest response for a site and day replaces that day, even with nothing.
 
-    A key that turns up on several days stays on the earliest.
+    A key that turns up on several days stays on the earliest; see `_elect`.
     """
 
     latest_per = _REQUEST
-    remembers_latest = True
-    requested_days_only = True
+    replaces_requested_days = True
 
-    def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
-        chosen = super().choose(feed, checked)
+    def choose(self, feed: Feed, usable: DataFrame) -> DataFrame:
+        chosen = super().choose(feed, usable)
         return chosen.selectExpr("* EXCEPT (last_date)", "request_date AS last_date")
 
     def change(self, batch: Batch, draft: Draft) -> Change:
-        feed, days = batch.feed, batch.requested_days()
-        if not feed.key:
-            return replace(batch.rows, days)
-        stored = draft.rows(feed.table)
-        other_days = None if stored is None else not_matching(stored, days)
-        order = "struct(business_date, landed)"
-        merged = merge(other_days, batch.rows, feed.key, "first", order, feed.day)
-        return Change(merged.added, (days, *merged.removed))
+        if not batch.feed.key:
+            return replace(batch.rows, batch.requested_days())
+        mark = "false AS from_history"
+        claims = replace(batch.rows.selectExpr("*", mark), batch.requested_days(mark))
+        return _elect(batch.feed, claims, draft)
+
+
+class FillFromHistory(Rule):
+    """For a keyed feed under `ReplaceDay`: adds the first record of each key that no day holds."""
+
+    spans_periods = True
+
+    def change(self, batch: Batch, draft: Draft) -> Change:
+        feed = batch.feed
+        # A record on none of the days asked for belongs to no period, so any period takes it.
+        asked_for = f"{feed.day} BETWEEN request_date AND last_date"
+        rows = batch.rows.where(f"{batch.period.holds(feed.day)} OR ({asked_for}) IS NOT TRUE")
+        rows = rows.selectExpr("*", "true AS from_history")
+        stored = draft.published(_claims(feed), rows)
+        return _elect(feed, insert_missing(stored, rows, ["landed"]), draft)
 
 
 @dataclass(frozen=True)
@@ -114,38 +124,33 @@ class ReplaceRange(Rule):
 
     keep: Keep = "first"
     latest_per = ("site_id",)
-    requested_days_only = True
+    replaces_requested_days = True
+    spans_periods = True
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         feed, days = batch.feed, batch.requested_days()
-        if not feed.key:
-            return replace(batch.rows, days)
-        rows = one_per_key(batch.rows, feed.key, self.keep, "landed")
-        stored = None if feed.day in feed.key else draft.rows(feed.table)
+        rows = one_per_key(batch.rows, feed.key, self.keep, "landed") if feed.key else batch.rows
+        rows = rows.where(batch.period.holds(feed.day))
+        stored = draft.rows(feed.table) if feed.key and feed.day not in feed.key else None
         if stored is None:
             return replace(rows, days)
-        new_keys = batch.rows.select(*feed.key).distinct()
-        return Change(rows, (days, matching(stored.select(*feed.key, feed.day), new_keys)))
-
-
-class InsertMissing(Rule):
-    """All responses add the first record of each key that is not stored. Stored rows win."""
-
-    def change(self, batch: Batch, draft: Draft) -> Change:
-        feed = batch.feed
-        unseen = insert_missing(draft.rows(feed.table), batch.rows, feed.key).added
-        return Change(one_per_key(unseen, feed.key, "first", "landed"))
+        displaced = matching(stored.select(*feed.key, feed.day), rows.select(*feed.key))
+        return Change(rows, (days, displaced))
 
 
 @dataclass(frozen=True)
 class MergeByKey(Rule):
-    """Each key holds its first or last record in landing order, however late that is read."""
+    """Each key holds its first or last record in landing order, however late that is read.
+
+    Keeping the first, and reading in landing order, only ever adds the keys not yet stored.
+    """
 
     keep: Keep = "last"
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         feed = batch.feed
-        stored = draft.rows(feed.table)
+        # A key that includes its day cannot be stored on any other.
+        stored = draft.rows(feed.table, *[batch.rows] * (feed.day in feed.key))
         return merge(stored, batch.rows, feed.key, self.keep, "landed", feed.day)
 
 
@@ -153,32 +158,37 @@ class ReplaceReportedDays(Rule):
     """For a feed asked once per metric type: a day holds the newest complete request about it.
 
     A request is complete once every metric type has a good response, and it replaces only the days
-    that occur in its rows. The rows of each request are also kept in `<feed>_by_request`. That
-    lets a response wait for its partner, and lets a day fall back to an older request when a
-    corrected response no longer mentions it.
+    that occur in its rows. The rows of each request are also kept in `<feed>_by_request`, and its
+    days in `<feed>_reported_days`. That lets a response wait for its partner, and lets a day fall
+    back to an older request when a corrected response no longer mentions it.
     """
 
     latest_per = (*_REQUEST, "asked_metric")
-    remembers_latest = True
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         feed = batch.feed
-        columns = {**feed.table.columns, "request_date": "date", "asked_metric": "string"}
-        by_request = Table(f"{feed.name}_by_request", columns, feed.name, "request_date")
-        before = draft.rows(by_request)
-        draft.change(by_request, replace(batch.rows, batch.responses.select(*self.latest_per)))
+        request = {"site_id": "bigint", "request_date": "date", "asked_metric": "string"}
+        name = feed.name
+        by_request = Table(f"{name}_by_request", feed.table.columns | request, name, feed.day)
+        reported = Table(
+            f"{name}_reported_days", request | {feed.day: "date"}, name, "request_date"
+        )
 
-        answers = only_good(draft.rows(feed.response_log)).where(self.applies_to)
-        requests = aggregate(answers, _REQUEST, metrics="size(collect_set(asked_metric))")
+        answers = batch.responses.select(*self.latest_per)
+        mentions = batch.rows.select(*reported.columns).distinct()
+        earlier, outdated = draft.published(reported, answers), ()
+        draft.change(reported, replace(mentions, answers))
+        if earlier is not None:
+            outdated = (matching(earlier, answers),)
+            mentions = mentions.union(matching(earlier, answers.select(*_REQUEST)))
+        draft.change(by_request, Change(batch.rows, outdated))
+
+        days = checkpoint(mentions.select(*_SITE_DAY).distinct())
+        claims = matching(draft.rows(by_request, days), days)
+        usable = draft.rows(feed.response_log, claims).where(f"usable AND {self.applies_to}")
+        requests = aggregate(usable, _REQUEST, metrics="size(collect_set(asked_metric))")
         complete = requests.where(f"metrics = {len(feed.metric_types)}").drop("metrics")
-        candidates = matching(draft.rows(by_request), complete)
-        if before is None:
-            days = candidates.select(*_SITE_DAY).distinct()
-        else:
-            changed = matching(batch.responses.select(*_REQUEST), complete)
-            mentions = before.unionByName(batch.rows)
-            days = checkpoint(matching(mentions, changed).select(*_SITE_DAY).distinct())
-            candidates = matching(candidates, days)
+        candidates = matching(claims, complete)
         return replace(_of_newest_request(candidates, candidates), days)
 
 
@@ -189,23 +199,47 @@ class ReplaceReportedRange(Rule):
     """
 
     latest_per = (*_REQUEST, "asked_metric")
-    requested_days_only = True
+    replaces_requested_days = True
+    spans_periods = True
 
-    def choose(self, feed: Feed, checked: DataFrame) -> DataFrame:
-        answers = super().choose(feed, checked)
-        request = "OVER (PARTITION BY site_id, request_date, if(failure IS NULL, NULL, payload_id))"
+    def choose(self, feed: Feed, usable: DataFrame) -> DataFrame:
+        answers = super().choose(feed, usable)
+        request = "OVER (PARTITION BY site_id, request_date)"
         paired = answers.selectExpr(
             "* EXCEPT (last_date)",
             f"min(last_date) {request} AS last_date",
             f"count(*) {request} = {len(feed.metric_types)} AS complete",
         )
-        return paired.where("complete OR failure IS NOT NULL").drop("complete")
+        return paired.where("complete").drop("complete")
 
     def change(self, batch: Batch, draft: Draft) -> Change:
         rows = _of_newest_request(batch.rows, batch.requested_days("request_date"))
         return replace(rows, batch.requested_days())
 
 
+def _claims(feed: Feed) -> Table:
+    columns = {**feed.table.columns, "from_history": "boolean"}
+    return Table(f"{feed.name}_claims", columns, feed.name, feed.day)
+
+
+def _elect(feed: Feed, change: Change, draft: Draft) -> Change:
+    """Apply a change to `<feed>_claims`, and choose the row of each key that it touches anew.
+
+    That table keeps every record that lays claim to a key. The earliest day wins, and the history
+    comes last. So when a corrected response drops the winner, the next claim takes its place.
+    """
+    claims = _claims(feed)
+    rank = f"struct(from_history, if(from_history, NULL, {feed.day}), landed)"
+    before = draft.rows(claims)
+    draft.change(claims, change)
+    if before is None:
+        return Change(one_per_key(draft.rows(claims), feed.key, "first", rank))
+    touched = [change.added, *(matching(before, scope) for scope in change.removed)]
+    keys = checkpoint(union_all(rows.select(*feed.key) for rows in touched).distinct())
+    winners = one_per_key(matching(draft.rows(claims), keys), feed.key, "first", rank)
+    return replace(winners, matching(before.select(*feed.key, feed.day), keys))
+
+
 def _of_newest_request(rows: DataFrame, claims: DataFrame) -> DataFrame:
     """The rows that come from the newest request among those that claim their site and day."""
     return matching(rows, aggregate(claims, _SITE_DAY, request_date="max(request_date)"))

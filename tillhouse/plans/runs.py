@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tillhouse.functions.times import Period
 from tillhouse.operators.keys import aggregate
 from tillhouse.plans.loader import LoadReport, load_feed
 from tillhouse.plans.rules import (
-    InsertMissing,
+    FillFromHistory,
     MergeByKey,
     RefreshSites,
     ReplaceDay,
@@ -26,6 +27,8 @@ from tillhouse.session import run_together
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import has_table, read_table
 
+DAYS_PER_STEP = 28
+
 DAILY_RULES: dict[Feed, Rule] = {
     servers.EVENTS: MergeByKey(keep="first"),
     servers.REPLICATIONS: RefreshSites(),
@@ -38,7 +41,7 @@ DAILY_RULES: dict[Feed, Rule] = {
     stock.STORE_REPORT_PRESETS: RefreshSites(),
     stock.STORES: RefreshSites(),
     stock.SUPPLIERS: RefreshSites(),
-    staff.ATTENDANCES: InsertMissing("daily"),
+    staff.ATTENDANCES: MergeByKey("daily", keep="first"),
     staff.ATTENDANCE_TYPES: RefreshSites(),
     staff.EMPLOYEES: RefreshSites(),
     staff.EMPLOYEE_AVAILABILITY: RefreshSites(),
@@ -66,7 +69,7 @@ BACKFILL_RULES: dict[Feed, Rule] = {
     stock.STORE_BALANCES: ReplaceDay("backfill"),
     stock.STORE_OPERATIONS: ReplaceRange("backfill"),
     staff.ATTENDANCES: ReplaceRange("backfill", keep="first"),
-    finance.CASH_SHIFTS: InsertMissing("backfill"),
+    finance.CASH_SHIFTS: FillFromHistory("backfill"),
     finance.COUNTERAGENT_BALANCES: ReplaceDay("backfill"),
 }
 
@@ -78,27 +81,45 @@ ON_DEMAND_RULES: dict[Feed, Rule] = {
 
 
 def run_load(
-    warehouse: Warehouse, data_dir: str, feed: Feed, requested: Period = Period()
+    warehouse: Warehouse,
+    data_dir: str,
+    feed: Feed,
+    requested: Period = Period(),
+    fetched: Period = Period(),
 ) -> LoadReport:
-    """Load the responses that a daily or on-demand feed requested on the given days."""
-    payloads = read_table(warehouse.spark, data_dir, "payloads")
-    payloads = payloads.where(requested.holds("request_date"))
+    """Load a daily or on-demand feed's responses that were requested and fetched on those days."""
+    payloads = read_table(warehouse.spark, data_dir, "payloads").where(
+        f"{requested.holds('request_date')} AND {fetched.holds_instant('fetched_at')}"
+    )
     rule = (DAILY_RULES | ON_DEMAND_RULES)[feed]
     return _load(warehouse, data_dir, payloads, feed, [rule])
 
 
 def run_backfill(
-    warehouse: Warehouse, data_dir: str, feed: Feed, period: Period = Period()
-) -> LoadReport:
-    """Apply a feed's backfill responses to the days of the period.
+    warehouse: Warehouse,
+    data_dir: str,
+    feed: Feed,
+    period: Period = Period(),
+    days_per_step: int = DAYS_PER_STEP,
+) -> list[LoadReport]:
+    """Apply a feed's backfill responses to the days of the period, and report each step.
 
-    A backfill goes over the daily rows, so a table that does not exist yet gets those first.
+    A feed that is fetched day by day is published in steps of that many days. So a stop keeps the
+    finished days, and a new start skips them. A backfill goes over the daily rows, so each step
+    first loads the daily responses about its days that the warehouse lacks.
     """
-    payloads = read_table(warehouse.spark, data_dir, "payloads").where(_asked_about(period))
-    rules = [BACKFILL_RULES[feed]]
-    if feed in DAILY_RULES and not warehouse.draft(feed.name).exists(feed.table):
-        rules.insert(0, DAILY_RULES[feed])
-    return _load(warehouse, data_dir, payloads, feed, rules, period)
+    payloads = read_table(warehouse.spark, data_dir, "payloads").where(f"feed = '{feed.name}'")
+    rules = [rule for rule in (DAILY_RULES.get(feed), BACKFILL_RULES[feed]) if rule]
+    if not isinstance(rules[-1], ReplaceDay):
+        payloads = payloads.where(_asked_about(period))
+        return [_load(warehouse, data_dir, payloads, feed, rules, period)]
+    requests = payloads.where(period.holds("request_date")).select("request_date").distinct()
+    days = sorted(day for (day,) in requests.collect())
+    chunks = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
+    return [
+        _load(warehouse, data_dir, payloads.where(step.holds("request_date")), feed, rules, step)
+        for step in [Period(chunk[0], chunk[-1]) for chunk in chunks] or [period]
+    ]
 
 
 def daily_run(
@@ -118,21 +139,28 @@ def daily_run(
     requested = Period(run_date - timedelta(look_back_days), run_date) if run_date else Period()
     run_together(spark, lambda feed: run_load(warehouse, data_dir, feed, requested), DAILY_RULES)
     counted = f"run_kind = 'daily' AND {requested.holds('request_date')}"
-    return _summary(warehouse, data_dir, DAILY_RULES, counted).drop("sites_fetched")
+    return run_summary(warehouse, data_dir, DAILY_RULES, counted).drop("sites_fetched")
 
 
 def backfill_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, period: Period = Period()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    period: Period = Period(),
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Rebuild the history of ten feeds and report each table with its feed's responses.
 
-    A day whose request failed keeps its rows and is listed in `<feed>_failed_days`.
+    A day whose request failed keeps its rows and is listed in `<feed>_failed_days`. Finished days
+    are published as it goes, so a run that was stopped is resumed by starting it again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feeds = list(BACKFILL_RULES)
-    run_together(spark, lambda feed: run_backfill(warehouse, data_dir, feed, period), feeds)
+    steps = {"period": period, "days_per_step": days_per_step}
+    backfill = partial(run_backfill, warehouse, data_dir, **steps)
+    run_together(spark, backfill, feeds)
     counted = f"run_kind = 'backfill' AND {_asked_about(period)}"
-    return _summary(warehouse, data_dir, feeds, counted).drop("table_name")
+    return run_summary(warehouse, data_dir, feeds, counted).drop("table_name")
 
 
 def _asked_about(period: Period) -> str:
@@ -154,7 +182,7 @@ def _load(
     return load_feed(warehouse, payloads, feed, rules, period, opening_rows)
 
 
-def _summary(
+def run_summary(
     warehouse: Warehouse, data_dir: str, feeds: Collection[Feed], counted: str
 ) -> DataFrame:
     """Per table of the feeds: its rows, and the feed's responses that meet the SQL condition."""

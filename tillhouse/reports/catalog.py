@@ -1,23 +1,36 @@
-"""Reports on products, their groups and their categories."""
+"""Reports on products, their groups and their categories, in a landing folder or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import aggregate
+from tillhouse.feeds.catalog import PRODUCTS
+from tillhouse.operators.keys import aggregate, one_per_key
+from tillhouse.plans.head_office import read_staging
+from tillhouse.sinks.warehouse import Table, Warehouse
+from tillhouse.sources.records import valid_records
+from tillhouse.sources.responses import latest_good
 from tillhouse.sources.tables import read_table
 
+TRACKED = ("code", "name", "type", "num", "parent_id", "category_id")
+PRODUCT_HISTORY = Table(
+    "product_history",
+    {"site_id": "bigint", "product_id": "string", "valid_from": "date", "valid_to": "date"}
+    | dict.fromkeys(["end_reason", *TRACKED], "string"),
+    "product_history",
+)
+
 
 def distinct_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product name once, compared exactly."""
-    return read_table(spark, data_dir, "products").select("name").distinct()
+    return read_staging(spark, data_dir, "products").select("name").distinct()
 
 
 def products_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's name and type with its category's name; uncategorised products drop out."""
     return (
-        read_table(spark, data_dir, "products")
+        read_staging(spark, data_dir, "products")
         .join(_category_names(spark, data_dir), "category_id")
         .selectExpr("name AS product_name", "product_type", "category_name")
     )
@@ -25,7 +38,7 @@ def products_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of products per category name, highest first."""
-    products = read_table(spark, data_dir, "products")
+    products = read_staging(spark, data_dir, "products")
     per_id = aggregate(products, ["category_id"], products="count(*)")
     named = per_id.join(_category_names(spark, data_dir), "category_id")
     counts = aggregate(named, ["category_name"], product_count="sum(products)")
@@ -40,9 +53,9 @@ def product_count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     parent with every product under it.
     """
     per_parent = aggregate(
-        read_table(spark, data_dir, "products"), ["parent_id"], products="count(*)"
+        read_staging(spark, data_dir, "products"), ["parent_id"], products="count(*)"
     )
-    groups = read_table(spark, data_dir, "product_groups").selectExpr(
+    groups = read_staging(spark, data_dir, "product_groups").selectExpr(
         "stack(2, 'members', id, 'siblings', parent) AS (relation, parent_id)", "name AS group_name"
     )
     related = groups.join(per_parent, "parent_id")
@@ -50,6 +63,38 @@ def product_count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("relation", F.desc("product_count"), "group_name")
 
 
+def product_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every version of each site's products with the days on which it held, stored as a table.
+
+    A day's latest good response is a snapshot, and a day without one changes nothing. `valid_to`
+    is the first snapshot that shows the product `changed` or `removed`.
+    """
+    snapshot = ["site_id", "request_date"]
+    responses = latest_good(read_table(spark, data_dir, "payloads"), PRODUCTS, snapshot)
+    following = "lead(request_date) OVER (PARTITION BY site_id ORDER BY request_date) AS following"
+    records = valid_records(responses, PRODUCTS).selectExpr(
+        *snapshot, "id AS product_id", "record_position", f"struct({', '.join(TRACKED)}) AS state"
+    )
+    listed = one_per_key(records, [*snapshot, "product_id"], "first", "record_position").join(
+        responses.selectExpr(*snapshot, following), snapshot
+    )
+    # These windows see a product once per day.
+    days = "OVER (PARTITION BY site_id, product_id ORDER BY request_date)"
+    marked = listed.selectExpr(
+        "*",
+        f"NOT (lag(following) {days} <=> request_date AND lag(state) {days} <=> state) AS opens",
+        f"lead(request_date) {days} <=> following AS listed_next",
+    ).selectExpr("*", f"max(if(opens, request_date, NULL)) {days} AS valid_from")
+    versions = one_per_key(marked, ["site_id", "product_id", "valid_from"], "last", "request_date")
+    reason = "CASE WHEN following IS NOT NULL THEN if(listed_next, 'changed', 'removed') END"
+    rows = versions.selectExpr("*", "following AS valid_to", f"{reason} AS end_reason", "state.*")
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.overwrite({PRODUCT_HISTORY: rows})
+    return warehouse.read(PRODUCT_HISTORY)
+
+
 def _category_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    categories = read_table(spark, data_dir, "product_categories")
+    categories = read_staging(spark, data_dir, "product_categories")
     return categories.selectExpr("id AS category_id", "name AS category_name")

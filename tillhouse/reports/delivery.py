@@ -1,7 +1,8 @@
 """The delivery reports, computed from orders rather than downloaded from each server.
 
 An order belongs to the wall-clock day and half hour in which it was opened. Durations are in
-minutes; one that is negative or lacks either time is skipped.
+minutes; one that is negative or lacks either time is skipped. Each report covers the orders opened
+in its `period`, which is all days by default.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds.delivery import UNKNOWN_REGION
 from tillhouse.functions.amounts import MONEY, QUANTITY, total
-from tillhouse.functions.times import elapsed_minutes, half_hour_start
+from tillhouse.functions.times import Period, elapsed_minutes, half_hour_start
 from tillhouse.operators.keys import aggregate, look_up
 from tillhouse.sources.tables import read_facts, read_table
 
@@ -30,9 +31,12 @@ _DAY = "date(opened_at) AS business_date"
 _SITE_DAY = ["site_id", "business_date"]
 
 
-def report_delivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_delivery_daily(
+    spark: SparkSession, data_dir: str, period: Period = Period()
+) -> DataFrame:
     """Each site's day: orders, revenue, dishes, averages, cost ratio and plan fulfilment."""
-    orders = _orders(spark, data_dir, _DAY, "delivery_type", "revenue", "order_cost", "dish_amount")
+    columns = [_DAY, "delivery_type", "revenue", "order_cost", "dish_amount"]
+    orders = _orders(spark, data_dir, period, *columns)
     days = aggregate(
         orders,
         _SITE_DAY,
@@ -52,9 +56,10 @@ def report_delivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_half_hour(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """Orders, dishes and average receipt per site, half hour and delivery type."""
-    orders = _orders(spark, data_dir, "opened_at", "delivery_type", "revenue", "dish_amount")
+    columns = ["opened_at", "delivery_type", "revenue", "dish_amount"]
+    orders = _orders(spark, data_dir, period, *columns)
     return half_hours(orders)
 
 
@@ -74,16 +79,16 @@ def half_hours(orders: DataFrame) -> DataFrame:
     )
 
 
-def report_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_couriers(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """Each courier's day: mean and longest times, orders, and orders that shared a trip.
 
     A trip's size counts all its orders, whatever their day or courier.
     """
     times = ["total_time", "on_the_way_time"]
     courier_day = [*_SITE_DAY, "courier"]
-    columns = ["site_id", _DAY, "courier", "trip_id", *_durations(times)]
+    columns = [_DAY, "courier", *_durations(times)]
     legs = aggregate(
-        read_facts(spark, data_dir, "delivery_orders", *columns),
+        _orders_and_related(spark, data_dir, period, "trip_id", *columns),
         [*courier_day, "trip_id"],
         orders="count(*)",
         **{f"{how}_{time}": f"{how}({time})" for time in times for how in ("sum", "count", "max")},
@@ -92,7 +97,7 @@ def report_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     trip_size = "sum(orders) OVER (PARTITION BY site_id, trip_id)"
     sized = legs.selectExpr("*", f"if(trip_id IS NULL, 0, {trip_size}) AS trip_size")
     couriers = aggregate(
-        sized.where("courier IS NOT NULL AND business_date IS NOT NULL"),
+        sized.where(f"courier IS NOT NULL AND {period.holds('business_date')}"),
         courier_day,
         doubled_orders="sum(if(trip_size = 2, orders, 0))",
         tripled_orders="sum(if(trip_size >= 3, orders, 0))",
@@ -105,16 +110,19 @@ def report_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_loyalty(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """Each site's first-time guests and orders per guest by day, with order counts by region.
 
-    The day's figures repeat on each region's row.
+    The day's figures repeat on each region's row. Orders before the period count for who is new.
     """
     region = f"coalesce(nullif(region, ''), '{UNKNOWN_REGION}') AS region"
-    orders = _orders(spark, data_dir, _DAY, "customer_id", region)
+    orders = _orders(spark, data_dir, period, "customer_id", _DAY, region)
     regions = aggregate(orders, [*_SITE_DAY, "region"], region_order_count="count(*)")
+    history = _orders_and_related(
+        spark, data_dir, period, "customer_id", _DAY, region, where="opened_at IS NOT NULL"
+    )
     # The window sees one row per day, however many orders a guest has.
-    visits = aggregate(orders, [*_SITE_DAY, "customer_id"], orders="count(*)").selectExpr(
+    visits = aggregate(history, [*_SITE_DAY, "customer_id"], orders="count(*)").selectExpr(
         "*", "min(business_date) OVER (PARTITION BY site_id, customer_id) AS first_day"
     )
     known = "FILTER (WHERE customer_id IS NOT NULL)"
@@ -141,21 +149,24 @@ def report_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_order_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_order_cycle(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """Each site's mean and longest time in every stage, from the kitchen to the door."""
+    columns = ["site_id", *_durations(STAGES)]
+    opened = period.limits(period.holds_time("opened_at"))
     sites = aggregate(
-        read_facts(spark, data_dir, "delivery_orders", "site_id", *_durations(STAGES)),
+        read_facts(spark, data_dir, "delivery_orders", *columns, where=opened),
         ["site_id"],
         **{f"{part}_{stage}": f"{part}({stage})" for stage in STAGES for part in ("avg", "max")},
     )
     return sites.selectExpr("site_id", _row_per_metric(STAGES))
 
 
-def report_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_regions(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """Each delivery region's orders, mean delivery time, delivered share and busiest day."""
     orders = _orders(
         spark,
         data_dir,
+        period,
         _DAY,
         "coalesce(region, '') AS region",
         "delivered_at IS NOT NULL AS delivered",
@@ -179,10 +190,27 @@ def report_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_facts(
-        spark, data_dir, "delivery_orders", "site_id", *columns, where="opened_at IS NOT NULL"
-    )
+def _orders(spark: SparkSession, data_dir: str, period: Period, *columns: str) -> DataFrame:
+    opened = f"opened_at IS NOT NULL AND {period.limits(period.holds_time('opened_at'))}"
+    return read_facts(spark, data_dir, "delivery_orders", "site_id", *columns, where=opened)
+
+
+def _orders_and_related(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    link: str,
+    *columns: str,
+    where: str = "true",
+) -> DataFrame:
+    """The period's orders, and those of other days that share a site and `link` with one."""
+    orders = read_table(spark, data_dir, "delivery_orders").where(where)
+    if period != Period():
+        opened = period.holds_time("opened_at")
+        inside, outside = orders.where(opened), orders.where(f"{opened} IS NOT TRUE")
+        links = inside.select("site_id", link).distinct()
+        orders = inside.unionByName(outside.join(links, links.columns, "left_semi"))
+    return orders.selectExpr("order_id", "site_id", link, *columns).distinct()
 
 
 def _durations(stages: Iterable[str]) -> list[str]:

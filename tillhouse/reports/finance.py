@@ -15,7 +15,7 @@ from tillhouse.operators.daily import running_balances
 from tillhouse.operators.hierarchy import family_totals
 from tillhouse.operators.keys import aggregate, one_per_key
 from tillhouse.sources.records import current_list, distinct_records, valid_records
-from tillhouse.sources.responses import good_responses, newest_snapshot
+from tillhouse.sources.responses import newest_snapshot
 from tillhouse.sources.tables import read_facts, read_table
 
 
@@ -43,7 +43,7 @@ def counteragent_balances_as_of(
 ) -> DataFrame:
     """Account balances as head office knew them at a past instant; later fetches play no part."""
     landed = read_table(spark, data_dir, "payloads").where(F.col("fetched_at") <= known_at)
-    snapshots = newest_snapshot(good_responses(landed, COUNTERAGENT_BALANCES))
+    snapshots = newest_snapshot(landed, COUNTERAGENT_BALANCES)
     return aggregate(
         valid_records(snapshots, COUNTERAGENT_BALANCES),
         ["site_id", "account", "business_date"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,16 @@ from tillhouse.functions.times import Period
 from tillhouse.operators.integrity import ForeignKey, broken_links, repeated_keys
 from tillhouse.operators.keys import aggregate, look_up, union_all
 from tillhouse.plans.runs import BACKFILL_RULES, DAILY_RULES
-from tillhouse.session import checkpoint, measured
+from tillhouse.session import checkpoint, measured, run_together
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.coverage import request_grid, uncovered_days
-from tillhouse.sources.records import read_records
+from tillhouse.sources.records import field_faults, read_records
 from tillhouse.sources.responses import (
     LANDING_ORDER,
     PARAM_PAIRS,
+    asked_metrics,
     checked_responses,
     good_responses,
-    only_good,
     response_log,
 )
 from tillhouse.sources.tables import FACT_IDS, read_table
@@ -36,6 +37,8 @@ logger = logging.getLogger(__name__)
 
 LARGE_FEEDS = (ATTENDANCES, CASH_SHIFTS, COUNTERAGENT_BALANCES, STORE_BALANCES, STORE_OPERATIONS)
 
+KEYED_FACTS = ("stock_movements", "delivery_orders", "ledger_entries")
+
 FOREIGN_KEYS = (
     ForeignKey("store_balances", "store_id", "stores", nullable=False),
     ForeignKey("store_balances", "product_id", "products", nullable=False),
@@ -74,7 +77,7 @@ def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
             "* EXCEPT (params, fetched_at)", f"array_join({PARAM_PAIRS}, '&') AS pairs"
         )
     )
-    answered = only_good(log).selectExpr(*request, "true AS answered").distinct()
+    answered = log.where("failure IS NULL").selectExpr(*request, "true AS answered").distinct()
     return look_up(log.where("failure IS NOT NULL"), answered, request).selectExpr(
         "payload_id",
         "site_id",
@@ -106,18 +109,29 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site's daily feeds lag behind the newest daily run.
 
     A bad or missing response leaves the stored rows as they were, so a feed that keeps failing
-    shows nowhere else. `last_good_date` and `days_behind` are null if it never answered well.
+    shows nowhere else. `last_good_date` and `days_behind` are null if it never answered well. A
+    day counts only once all of its requests have, since nothing is loaded before.
     """
     daily = read_table(spark, data_dir, "payloads").where("run_kind = 'daily'")
     sites, newest = measured(
         checkpoint, aggregate(daily, ["site_id"], day="max(request_date)"), day="string(max(day))"
     )
     names = ", ".join(f"'{feed.name}'" for feed in DAILY_RULES)
-    answered = aggregate(
+    paired = [feed for feed in DAILY_RULES if feed.metric_types]
+    asked = " ".join(f"WHEN '{feed.name}' THEN {asked_metrics(feed)}" for feed in paired)
+    needed = " ".join(f"WHEN '{feed.name}' THEN {len(feed.metric_types)}" for feed in paired)
+    good = f"collect_set(CASE feed {asked} ELSE array('') END) FILTER (WHERE failure IS NULL)"
+    days = aggregate(
         response_log(daily, DAILY_RULES),
+        ["site_id", "feed", "request_date"],
+        bad="count(failure)",
+        complete=f"size(array_distinct(flatten({good}))) = CASE feed {needed} ELSE 1 END",
+    )
+    answered = aggregate(
+        days,
         ["site_id", "feed"],
-        bad_responses="count(failure)",
-        last_good_date="max(request_date) FILTER (WHERE failure IS NULL)",
+        bad_responses="sum(bad)",
+        last_good_date="max(request_date) FILTER (WHERE complete)",
     )
     return (
         sites.selectExpr("site_id", f"explode(array({names})) AS feed")
@@ -160,6 +174,29 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junk and missing values per site, feed and field, to show which server sends which junk.
+
+    Every record and child record of every good response counts, whether or not a load used it.
+    """
+    payloads = read_table(spark, data_dir, "payloads")
+    fault = ["site_id", "feed", "record_level", "field_name", "reason"]
+
+    def per_response(feed: Feed) -> DataFrame:
+        # Without metric types, a response that answers two of them is still read once.
+        good = checked_responses(payloads, replace(feed, metric_types=())).where("failure IS NULL")
+        faults = field_faults(good.drop("status"), feed)
+        return checkpoint(aggregate(faults, [*fault, "payload_id"], n="count(*)", text="min(text)"))
+
+    return aggregate(
+        union_all(run_together(spark, per_response, FEEDS.values())),
+        fault,
+        record_count="sum(n)",
+        response_count="count(*)",
+        example_value="min(text)",
+    )
+
+
 def cash_shift_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -202,7 +239,7 @@ def cash_shift_quarantine(
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated primary keys, and orphaned or missing foreign keys, in the stored tables."""
-    names = {*FACT_IDS, *(name for link in FOREIGN_KEYS for name in (link.table, link.target))}
+    names = {*KEYED_FACTS, *(name for link in FOREIGN_KEYS for name in (link.table, link.target))}
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    repeats = [repeated_keys(tables[name], name, column) for name, column in FACT_IDS.items()]
+    repeats = [repeated_keys(tables[name], name, FACT_IDS[name]) for name in KEYED_FACTS]
     return union_all([*repeats, broken_links(tables, FOREIGN_KEYS)])

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds.catalog import RECIPES
+from tillhouse.functions.amounts import QUANTITY, total
 from tillhouse.functions.times import day_literal
-from tillhouse.operators.expansion import expand
-from tillhouse.operators.keys import aggregate, look_up, one_per_key
-from tillhouse.session import checkpoint
+from tillhouse.operators.expansion import Expansion, expand
+from tillhouse.operators.keys import aggregate, look_up, matching, not_matching, one_per_key
+from tillhouse.session import checkpoint, save
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.records import current_list, valid_children
 from tillhouse.sources.tables import read_facts, read_table
@@ -21,6 +22,14 @@ logger = logging.getLogger(__name__)
 LOOPING_RECIPES = Table(
     "looping_recipes", {"site_id": "bigint", "product_id": "string"}, "looping_recipes"
 )
+LOOPING_SALES = Table(
+    "looping_sales",
+    {"site_id": "bigint", "business_date": "date", "product_id": "string", "sold": "double"},
+    "looping_sales",
+)
+
+# A product as a site made it from some day on.
+_PRODUCT = "struct(site_id, since, product_id)"
 
 
 def recipe_base_ingredients(
@@ -34,31 +43,16 @@ def recipe_base_ingredients(
     Products whose recipes lead into a loop cannot be expanded. They are stored in the table
     `looping_recipes` instead, for the kitchen to correct.
     """
-    recipes = checkpoint(recipes_in_force(read_table(spark, data_dir, "payloads"), day))
-    items = valid_children(recipes, RECIPES).select(
-        *recipes.drop("children").columns, "item_id", "child_position", "product_id", "amount_in"
-    )
-    item = ["site_id", "assembled_product_id", "item_id"]
-    ingredients = (
-        one_per_key(items, item, "first", "child_position")
-        .where("product_id IS NOT NULL AND amount_in > 0")
-        .selectExpr(
-            "struct(site_id, assembled_product_id AS product_id) AS assembly",
-            "struct(site_id, product_id) AS part",
-            "amount_in / assembled_amount AS amount",
-        )
-    )
-    made = recipes.selectExpr(
-        "struct(site_id, assembled_product_id AS product_id) AS part", "true AS nested"
-    )
-    expansion = expand(look_up(ingredients, made, ["part"]).fillna({"nested": False}))
+    recipes = _dated_recipes(read_table(spark, data_dir, "payloads"))
+    in_force = checkpoint(_in_force(recipes.selectExpr("*", f"{day_literal(day)} AS since")))
+    expansion = _expand_recipes(in_force)
 
     warehouse = Warehouse(spark, warehouse_dir)
     stored = warehouse.overwrite({LOOPING_RECIPES: expansion.looping.select("assembly.*")})
     logger.info("%d products have recipes that reach a loop", stored[LOOPING_RECIPES])
     return expansion.base_parts.selectExpr(
         "assembly.*", "part.product_id AS ingredient_id", "amount AS amount_per_unit", "depth"
-    )
+    ).drop("since")
 
 
 def dish_costs(
@@ -70,7 +64,8 @@ def dish_costs(
     """The cost of the raw ingredients in one unit of each product, as a base for menu prices.
 
     An ingredient is priced at the site's mean cost per unit over everything that came in through
-    that day. Those that never came in add nothing and are counted in `unpriced_ingredients`.
+    that day, with the value of its cost corrections. Those that never came in add nothing and are
+    counted in `unpriced_ingredients`.
     """
     receipts = read_facts(
         spark,
@@ -78,13 +73,14 @@ def dish_costs(
         "stock_movements",
         "site_id",
         "product_id AS ingredient_id",
-        "amount",
+        "if(is_cost_correction, 0, amount) AS amount",
         "line_cost",
-        where=f"""incoming AND amount > 0 AND line_cost IS NOT NULL
+        where=f"""incoming AND (amount > 0 OR is_cost_correction) AND line_cost IS NOT NULL
             AND business_date <= {day_literal(day)}""",
     )
     ingredient = ["site_id", "ingredient_id"]
-    prices = aggregate(receipts, ingredient, price="double(sum(line_cost)) / double(sum(amount))")
+    price = "try_divide(double(sum(line_cost)), double(sum(amount)))"
+    prices = aggregate(receipts, ingredient, price=price)
     return aggregate(
         look_up(recipe_base_ingredients(spark, data_dir, warehouse_dir, day), prices, ingredient),
         ["site_id", "product_id"],
@@ -94,14 +90,104 @@ def dish_costs(
     )
 
 
-def recipes_in_force(payloads: DataFrame, day: date) -> DataFrame:
-    """Per site and product, the recipe valid on the day that started last, with its items."""
-    columns = ["assembled_product_id", "assembled_amount", "children"]
-    valid = current_list(payloads, RECIPES, "date_from", "date_to", *columns).where(
-        f"""assembled_product_id IS NOT NULL AND assembled_amount > 0
-            AND date_from <= {day_literal(day)}
-            AND (date_to IS NULL OR date_to > {day_literal(day)})"""
+def theoretical_usage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The ingredients that each day's sales should have used, against those written off.
+
+    A sale uses the base ingredients of the recipes in force that day, and a product without a
+    recipe uses itself. Sales whose recipes reach a loop use nothing and go to `looping_sales`.
+    Recipes are expanded once per stretch of days in which a site does not change them.
+    """
+    payloads = read_table(spark, data_dir, "payloads")
+    recipes, sales = checkpoint(_dated_recipes(payloads)), save(_daily_sales(spark, data_dir))
+    site_day = ["site_id", "business_date"]
+    changes = recipes.selectExpr("site_id", "explode(array(date_from, date_to)) AS since")
+    calendar = sales.selectExpr(*site_day, "date(NULL) AS since").union(
+        changes.where("since IS NOT NULL").select("site_id", "since", "since")
+    )
+    last_change = "max(since) OVER (PARTITION BY site_id ORDER BY business_date) AS since"
+    stretches = save(
+        calendar.distinct()
+        .selectExpr(*site_day, "since IS NULL AS has_sales", last_change)
+        .where("has_sales")
+        .drop("has_sales")
+    )
+    starts = stretches.select("site_id", "since").distinct()
+    in_force = checkpoint(_in_force(recipes.join(starts, "site_id")))
+    expansion = _expand_recipes(in_force)
+
+    sold = sales.join(stretches, site_day).selectExpr("*", f"{_PRODUCT} AS assembly")
+    looping = matching(sold, expansion.looping)
+    stored = Warehouse(spark, warehouse_dir).overwrite({LOOPING_SALES: looping})
+    logger.info("%d products and days have sales whose recipes reach a loop", stored[LOOPING_SALES])
+    cooked = sold.join(expansion.base_parts, "assembly").selectExpr(
+        *site_day, "part.product_id AS ingredient_id", "sold * amount AS used"
+    )
+    without_recipe = not_matching(sold, in_force.select("assembly"))
+    as_they_are = without_recipe.select(*site_day, "product_id", "sold")
+    written_off = read_facts(
+        spark,
+        data_dir,
+        "stock_movements",
+        *site_day,
+        "product_id AS ingredient_id",
+        "amount",
+        where="""product_id IS NOT NULL AND business_date IS NOT NULL
+            AND transaction_type IN ('SALE', 'WASTE')
+            AND incoming IS NOT TRUE AND is_cost_correction IS NOT TRUE""",
+    )
+    usage = aggregate(
+        cooked.union(as_they_are).unionByName(written_off, allowMissingColumns=True),
+        [*site_day, "ingredient_id"],
+        theoretical_amount=total("used", "double"),
+        written_off_amount=total("amount", QUANTITY),
+    )
+    percent = "try_divide(100 * double(written_off_amount), theoretical_amount)"
+    return usage.selectExpr("*", f"{percent} AS written_off_percent")
+
+
+def _daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns, counted = ["order_id", "product_id", "amount"], "product_id IS NOT NULL AND amount > 0"
+    items = read_facts(spark, data_dir, "order_items", *columns, where=counted)
+    columns, counted = ["site_id", "date(opened_at) AS business_date"], "opened_at IS NOT NULL"
+    orders = read_facts(spark, data_dir, "delivery_orders", *columns, where=counted)
+    sale = ["site_id", "business_date", "product_id"]
+    known = look_up(items, orders, ["order_id"]).where("site_id IS NOT NULL")
+    return aggregate(known, sale, sold="double(sum(amount))")
+
+
+def _dated_recipes(payloads: DataFrame) -> DataFrame:
+    columns = ["date_from", "date_to", "assembled_product_id", "assembled_amount", "children"]
+    recipes = current_list(payloads, RECIPES, *columns)
+    return recipes.where("assembled_product_id IS NOT NULL AND assembled_amount > 0")
+
+
+def _in_force(recipes: DataFrame) -> DataFrame:
+    """Per `assembly`, which is a site's product on the day `since`: the valid recipe begun last."""
+    valid = recipes.where("date_from <= since AND (date_to IS NULL OR date_to > since)").selectExpr(
+        "struct(site_id, since, assembled_product_id AS product_id) AS assembly",
+        "struct(date_from, -landed.record_position) AS newest_then_first",
+        "assembled_amount",
+        "children",
+    )
+    return one_per_key(valid, ["assembly"], "last", "newest_then_first").drop("newest_then_first")
+
+
+def _expand_recipes(in_force: DataFrame) -> Expansion:
+    items = valid_children(in_force.select("*", "assembly.site_id", "assembly.since"), RECIPES)
+    items = items.selectExpr(
+        "assembly",
+        "item_id",
+        "child_position",
+        f"{_PRODUCT} AS part",
+        "amount_in",
+        "assembled_amount",
+    )
+    ingredients = (
+        one_per_key(items, ["assembly", "item_id"], "first", "child_position")
+        .where("part.product_id IS NOT NULL AND amount_in > 0")
+        .selectExpr("assembly", "part", "amount_in / assembled_amount AS amount")
     )
-    newest_then_first = "struct(date_from, -landed.record_position)"
-    newest = one_per_key(valid, ["site_id", "assembled_product_id"], "last", newest_then_first)
-    return newest.select("site_id", *columns)
+    made = in_force.selectExpr("assembly AS part", "true AS nested")
+    return expand(look_up(ingredients, made, ["part"]).fillna({"nested": False}))

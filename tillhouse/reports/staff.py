@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds.staff import ATTENDANCES, EMPLOYEE_ROLES, EMPLOYEE_SALARIES, EMPLOYEE_SHIFTS
-from tillhouse.functions.amounts import MONEY
+from tillhouse.functions.amounts import MONEY, total
 from tillhouse.functions.parsing import cents_or_zero
-from tillhouse.functions.times import elapsed_minutes
+from tillhouse.functions.times import (
+    as_minutes,
+    elapsed_minutes,
+    half_hour_start,
+    microseconds_between,
+)
 from tillhouse.operators.daily import as_of
 from tillhouse.operators.intervals import coverage
-from tillhouse.operators.keys import look_up
+from tillhouse.operators.keys import aggregate, look_up
 from tillhouse.session import checkpoint
 from tillhouse.sources.records import current_list, distinct_records
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_facts, read_table
 
 
 def planned_and_worked_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +46,7 @@ def planned_and_worked_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_pay_with_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll base: each attendance's pay, its role's hourly rate and that day's salary."""
     payloads = read_table(spark, data_dir, "payloads")
-    payments = ["regular_payment_sum", "overtime_payed_sum", "other_payments_sum"]
-    paid = " + ".join(cents_or_zero(f"wire_{name}") for name in payments)
-    paid_sum = f"try_cast({paid} AS {MONEY}) AS paid_sum"
-    columns = ["employee_id", "role_id", "business_date", paid_sum]
+    columns = ["employee_id", "role_id", "business_date", _paid_sum()]
     attendances = checkpoint(distinct_records(payloads, ATTENDANCES, "last", *columns))
     salaries = current_list(payloads, EMPLOYEE_SALARIES, "employee_id", "date_from", "payment")
     rates = current_list(payloads, EMPLOYEE_ROLES, "payment_per_hour").selectExpr(
@@ -62,3 +64,76 @@ def attendance_pay_with_salary(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_force.date_from AS salary_from",
         "in_force.payment AS salary",
     )
+
+
+def site_daily_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site earns per day after food, waste and labour.
+
+    On a day without attendances the labour cost is unknown, so it and the margin are null.
+    """
+    columns = ["site_id", "date(opened_at) AS business_date", "revenue", "order_cost"]
+    orders = read_facts(spark, data_dir, "delivery_orders", *columns)
+    columns = ["site_id", "business_date", "line_cost"]
+    wasted = "transaction_type = 'WASTE' AND incoming IS NOT TRUE"
+    waste = read_facts(spark, data_dir, "stock_movements", *columns, where=wasted)
+    payloads = read_table(spark, data_dir, "payloads")
+    pay = distinct_records(payloads, ATTENDANCES, "last", "business_date", _paid_sum())
+    costs = waste.unionByName(pay, allowMissingColumns=True)
+    days = aggregate(
+        orders.unionByName(costs, allowMissingColumns=True).where("business_date IS NOT NULL"),
+        ["site_id", "business_date"],
+        revenue=total("revenue", MONEY),
+        food_cost=total("order_cost", MONEY),
+        waste_cost=total("line_cost", MONEY),
+        labour_cost=f"try_cast(sum(paid_sum) AS {MONEY})",
+    )
+    margin = f"try_cast(revenue - food_cost - waste_cost - labour_cost AS {MONEY})"
+    percent = f"try_divide(100 * double({margin}), double(revenue))"
+    return days.selectExpr("*", f"{margin} AS margin", f"{percent} AS margin_percent")
+
+
+def staffing_against_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff at work and orders taken per site and half hour, to show rushes and idle times.
+
+    Attendances of one employee that overlap count once.
+    """
+    payloads = read_table(spark, data_dir, "payloads")
+    slot, step = ["site_id", "half_hour_date"], "INTERVAL 30 MINUTES"
+    midnight = "cast(day AS timestamp_ntz)"
+    # Going by days first keeps every array short, however long an attendance claims to be.
+    pieces = (
+        distinct_records(payloads, ATTENDANCES, "last", "employee_id", "date_from", "date_to")
+        .where("employee_id IS NOT NULL AND date_from < date_to")
+        .selectExpr("*", "explode(sequence(date(date_from), date(date_to))) AS day")
+        .selectExpr("*", "explode(sequence(0, 47)) AS n")
+        .selectExpr("*", f"{midnight} + n * {step} AS half_hour_date")
+        .where(f"half_hour_date < date_to AND half_hour_date + {step} > date_from")
+        .selectExpr("*", "greatest(date_from, half_hour_date) AS start")
+    )
+    pieces = aggregate(
+        pieces, [*slot, "employee_id", "start"], end=f"max(least(date_to, half_hour_date + {step}))"
+    )
+    reached = """max(end) OVER (PARTITION BY site_id, half_hour_date, employee_id ORDER BY start
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"""
+    worked = pieces.selectExpr("*", reached).selectExpr(
+        *slot,
+        "reached IS NULL AS arrives",
+        f"greatest({microseconds_between('greatest(start, reached)', 'end')}, 0) AS covered",
+    )
+    columns = ["site_id", f"{half_hour_start('opened_at')} AS half_hour_date"]
+    orders = read_facts(spark, data_dir, "delivery_orders", *columns, where="opened_at IS NOT NULL")
+    slots = aggregate(
+        orders.unionByName(worked, allowMissingColumns=True),
+        slot,
+        order_count="count(order_id)",
+        staff_count="count_if(arrives)",
+        worked_minutes=as_minutes("coalesce(sum(covered), 0)"),
+    )
+    rate = "try_divide(60 * order_count, worked_minutes)"
+    return slots.selectExpr("*", f"{rate} AS orders_per_worked_hour")
+
+
+def _paid_sum() -> str:
+    payments = ["regular_payment_sum", "overtime_payed_sum", "other_payments_sum"]
+    paid = " + ".join(cents_or_zero(f"wire_{name}") for name in payments)
+    return f"try_cast({paid} AS {MONEY}) AS paid_sum"

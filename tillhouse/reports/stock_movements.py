@@ -11,7 +11,7 @@ from tillhouse.functions.amounts import MONEY, QUANTITY, signed, total
 from tillhouse.functions.times import Period
 from tillhouse.operators.daily import running_balances
 from tillhouse.operators.keys import aggregate, look_up
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, measured, save
 from tillhouse.sources.records import current_list
 from tillhouse.sources.tables import read_facts, read_table
 
@@ -38,10 +38,13 @@ def report_stock_balances(
     return running_balances(lines, _ITEM, "business_date", measures, period)
 
 
-def report_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_store_operations(
+    spark: SparkSession, data_dir: str, period: Period = Period()
+) -> DataFrame:
     """Lines rolled up per document, transaction type and direction, without cost corrections.
 
-    Where the lines of a row disagree on a descriptive column, the least value is shown.
+    It covers the lines dated in the period, and by default all. Where the lines of a row disagree
+    on a descriptive column, the least value is shown.
     """
     described = {
         "business_date": "business_date",
@@ -61,7 +64,7 @@ def report_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
         *described.values(),
         "line_sum",
         "line_cost",
-        where="is_cost_correction IS NOT TRUE",
+        where=f"is_cost_correction IS NOT TRUE AND {period.limits(period.holds('business_date'))}",
     )
     operations = aggregate(
         lines,
@@ -154,13 +157,18 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str, history_weeks: int =
     """
     balances = read_table(spark, data_dir, "store_balances")
     days = 7 * history_weeks
-    held = balances.where(_KNOWN_ITEM).selectExpr(
+    latest_days, needed = measured(
+        save,
+        aggregate(balances, ["site_id"], as_of="max(business_date)"),
+        day="coalesce(min(unix_date(as_of)), 0)",
+    )
+    since = f"{_KNOWN_ITEM} AND business_date >= date_from_unix_date({needed['day']})"
+    held = balances.where(since).selectExpr(
         *_ITEM, "business_date", f"try_cast(amount AS {QUANTITY}) AS amount", "true AS is_stock"
     )
     columns = [*_ITEM, "business_date", "amount", "false AS is_stock"]
-    outgoing = f"{_KNOWN_ITEM} AND incoming IS NOT TRUE"
+    outgoing = f"{since} - {days - 1} AND incoming IS NOT TRUE"
     used = read_facts(spark, data_dir, "stock_movements", *columns, where=outgoing)
-    latest_days = aggregate(balances, ["site_id"], as_of="max(business_date)")
     recent = look_up(held.unionByName(used.drop("line_id")), latest_days, ["site_id"]).where(
         f"datediff(as_of, business_date) BETWEEN 0 AND if(is_stock, 0, {days - 1})"
     )

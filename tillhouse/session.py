@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -13,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,9 +31,12 @@ JOB_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# Likewise, in local mode. Bodies compress tenfold, so the default of 1 MB would leave most cores of
-# one machine without anything to parse.
-LOCAL_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k"}
+# Likewise, in local mode. Bodies compress tenfold, so the smallest splits that Spark makes by
+# default would leave most cores of one machine without anything to parse.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k",
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 # Applied only to the sessions that this library starts.
 SESSION_SETTINGS = {
@@ -67,8 +73,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether everything runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,10 +106,23 @@ def save(rows: DataFrame) -> DataFrame:
 
     Iterative jobs need this: a checkpoint inherits its size estimate, which each self-join squares.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _save_in(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `save` whose folders are removed again when the block ends."""
+    folders = []
+
+    def save_for_now(rows: DataFrame) -> DataFrame:
+        folders.append(folder := new_folder(spark, "step"))
+        return _save_in(rows, folder)
+
+    try:
+        yield save_for_now
+    finally:
+        for folder in folders:
+            Folder(spark, folder).delete()
 
 
 def measured(
@@ -125,3 +144,8 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _save_in(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

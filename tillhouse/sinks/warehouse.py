@@ -1,12 +1,12 @@
 """A folder of Parquet tables that are written first and published afterwards.
 
-    <root>/<table>/write=<id>/[<day column>=<day>/]part-*.parquet
+    <root>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/_published/<group>/<version>.json
 
 Files are never overwritten. A write goes to a new folder, and then one small file lists the
 folders that make up each table of the group. Until that file appears, readers see the old tables,
-so a stopped job does no harm and linked tables change together. Only the days that lose rows are
-rewritten. Each group takes one writer at a time.
+so a stopped job does no harm and linked tables change together. Only the partitions that lose
+rows are rewritten. Each group takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tillhouse.operators.changes import Change
 from tillhouse.operators.keys import union_all
 from tillhouse.session import new_folder, run_together
 
-# A day that appends have spread over this many folders is gathered into one by the next write.
+# A partition that appends have spread over this many folders is gathered by the next one.
 FOLDERS_PER_DAY = 32
 
 _PUBLISHED = "_published"
@@ -34,12 +34,23 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. Tables of one `group` are published together; `day` partitions it."""
+    """A declared table. Tables of one `group` are published together.
+
+    It is partitioned by its `day` column, or else by ranges of `sites_per_part` site ids, or not.
+    """
 
     name: str
     columns: Mapping[str, str] = field(compare=False)
     group: str
     day: str | None = None
+    sites_per_part: int | None = None
+
+    @property
+    def partitioning(self) -> dict[str, str]:
+        """The partition column, if any, with the SQL that computes it."""
+        if self.day:
+            return {self.day: self.day}
+        return {"site_range": f"site_id DIV {self.sites_per_part}"} if self.sites_per_part else {}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in order and with the declared types."""
@@ -55,13 +66,16 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark, "warehouse"))
 
+    def exists(self) -> bool:
+        return (self.root / _PUBLISHED).exists()
+
     def draft(self, group: str) -> Draft:
         return Draft(self, group)
 
     def read(self, table: Table) -> DataFrame:
         return self.draft(table.group).read(table)
 
-    def read_alike(self, tables: Iterable[Table], columns: Mapping[str, str]) -> DataFrame:
+    def read_alike(self, tables: Sequence[Table], columns: Mapping[str, str]) -> DataFrame:
         """The given columns of many tables in a single scan, with each row's `table_name`."""
         paths = [
             (self.root / table.name / folder).path
@@ -70,7 +84,10 @@ class Warehouse:
         ]
         reader = self.spark.read.schema(_schema(columns)).option("recursiveFileLookup", True)
         name = "substring_index(substring_index(_metadata.file_path, '/write=', 1), '/', -1)"
-        return reader.parquet(*paths).selectExpr(f"{name} AS table_name", *columns)
+        day = "try_cast(regexp_extract(_metadata.file_path, '=([^/=]*)/[^/]*$') AS date)"
+        days = {table.day for table in tables}
+        values = (f"{day} AS {column}" if column in days else column for column in columns)
+        return reader.parquet(*paths).selectExpr(f"{name} AS table_name", *values)
 
     def overwrite(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Recreate tables of one group from the given rows, and count the rows of each."""
@@ -103,11 +120,16 @@ class Warehouse:
         for table in self.tables():
             home, used = self.root / table.name, set(self.draft(table.group).folders[table])
             for write in home.names():
-                parts = set(_day_folders(home, write)) or {write}
+                parts = set(_part_folders(home, write)) or {write}
                 idle = parts - used if parts & used else [write]
                 unused += [(home / name).path for name in idle]
         return sorted(unused)
 
+    def superseded_versions(self) -> list[str]:
+        """The version files before each group's newest, to delete while no job is running."""
+        homes = [self.root / _PUBLISHED / group for group in (self.root / _PUBLISHED).names()]
+        return [(home / name).path for home in homes for name in _versions(home)[:-1]]
+
 
 class Draft:
     """A group's tables as they were last published, plus changes that nobody else sees yet."""
@@ -119,17 +141,25 @@ class Draft:
         self._version = 0
         self._changes: dict[Table, Change] = {}
         self.folders: dict[Table, list[str]] = {}
-        if published := [name for name in self._versions.names() if name.endswith(".json")]:
+        if published := _versions(self._versions):
             self._version = int(published[-1].removesuffix(".json"))
             for entry in json.loads(self._versions.read_text(published[-1])):
                 self.folders[Table(**entry["table"])] = entry["folders"]
+        self._visible = dict(self.folders)
 
     def exists(self, table: Table) -> bool:
         return table in self.folders
 
-    def rows(self, table: Table) -> DataFrame | None:
-        """The table with the changes so far, or None if nothing was ever put into it."""
-        stored = self._scan(table, self.folders.get(table, []))
+    def days(self, table: Table) -> set[str]:
+        """The days, as ISO text, on which the published table has rows."""
+        return {folder.rpartition("=")[2] for folder in self.folders.get(table, [])} - {_UNDATED}
+
+    def rows(self, table: Table, *touched: DataFrame) -> DataFrame | None:
+        """The table with the changes so far, or None if nothing was ever put into it.
+
+        Given `touched` frames, only the partitions that occur in them are sure to be whole.
+        """
+        stored = self.published(table, *touched)
         return self._changes[table].apply(stored) if table in self._changes else stored
 
     def read(self, table: Table) -> DataFrame:
@@ -139,16 +169,21 @@ class Draft:
             return table.conform(nulls).limit(0)
         return rows
 
-    def published_days(self, table: Table, rows: DataFrame) -> DataFrame | None:
-        """The published rows on the days that occur in `rows`; other days are not even listed."""
-        return self._scan(table, _on_days_of(table, self.folders.get(table, []), [rows]))
+    def published(self, table: Table, *touched: DataFrame) -> DataFrame | None:
+        """The published rows, if any. Given frames, other partitions than theirs are not listed."""
+        folders = self.folders.get(table, [])
+        return self._scan(table, _touched_by(table, folders, touched) if touched else folders)
 
     def change(self, table: Table, change: Change) -> None:
-        """Stage a change. In a partitioned table, what it removes must name the day."""
+        """Stage a change. In a partitioned table, what it removes must name the partition."""
         change = Change(table.conform(change.added), change.removed)
         earlier = self._changes.get(table)
         self._changes[table] = earlier.then(change) if earlier else change
 
+    def declare(self, table: Table) -> None:
+        """Have the table published even if it gets no rows."""
+        self.folders.setdefault(table, [])
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self.folders.pop(table, None)
         self._changes[table] = Change(table.conform(rows))
@@ -156,34 +191,37 @@ class Draft:
     def publish(self) -> dict[Table, int]:
         """Write the changes, make them visible at once, and count the rows added to each table.
 
-        Raises FileExistsError, leaving the tables as they were, if another writer came first.
+        If no table has changed, there is no new version. Raises FileExistsError, leaving the tables
+        as they were, if another writer came first.
         """
         written = dict(zip(self._changes, run_together(self._spark, self._write, self._changes)))
         folders = {table: names for table, (names, _) in written.items()}
         folders |= {table: names for table, names in self.folders.items() if table not in written}
-        entries = [{"table": asdict(table), "folders": names} for table, names in folders.items()]
-        self._versions.create_text(f"{self._version + 1:012d}.json", json.dumps(entries, indent=1))
-        self._version, self.folders, self._changes = self._version + 1, folders, {}
+        if folders != self._visible:
+            entries = [{"table": asdict(table), "folders": folders[table]} for table in folders]
+            self._version += 1
+            self._versions.create_text(f"{self._version:012d}.json", json.dumps(entries, indent=1))
+        self.folders, self._visible, self._changes = folders, dict(folders), {}
         return {table: added for table, (_, added) in written.items()}
 
     def _write(self, table: Table) -> tuple[list[str], int]:
         change = self._changes[table]
         current = self.folders.get(table, [])
-        rewritten = {*_on_days_of(table, current, change.removed), *_fragmented(current)}
+        rewritten = {*_touched_by(table, current, change.removed), *_fragmented(current)}
         rows = change.added.selectExpr("*", "true AS is_added")
         if rewritten:
             kept = change.survivors(self._scan(table, rewritten))
             rows = rows.unionByName(kept.selectExpr("*", "false AS is_added"))
 
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        by_day = [table.day] if table.day else []
+        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
+        parts = {name: F.expr(sql) for name, sql in table.partitioning.items()}
         counts = Observation()
-        rows = rows.hint("rebalance", *by_day)
+        rows = rows.withColumns(parts).hint("rebalance", *parts)
         rows = rows.observe(counts, F.expr("count_if(is_added) AS added"))
         home, write = self._root / table.name, f"write=w{uuid.uuid4().hex}"
-        rows.drop("is_added").write.partitionBy(*by_day).parquet((home / write).path)
+        rows.drop("is_added").write.partitionBy(*parts).parquet((home / write).path)
 
-        new = _day_folders(home, write) if by_day else [write]
+        new = _part_folders(home, write) if parts else [write]
         return sorted({*current, *new} - rewritten), counts.get["added"]
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame | None:
@@ -199,25 +237,30 @@ def _schema(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
-def _day_folders(home: Folder, write: str) -> list[str]:
+def _part_folders(home: Folder, write: str) -> list[str]:
     return [f"{write}/{name}" for name in (home / write).names() if "=" in name]
 
 
-def _on_days_of(table: Table, folders: Sequence[str], frames: Sequence[DataFrame]) -> list[str]:
-    """The folders of the days that occur in the frames. The calendar bounds what is collected."""
+def _versions(home: Folder) -> list[str]:
+    return [name for name in home.names() if name.endswith(".json")]
+
+
+def _touched_by(table: Table, folders: Sequence[str], frames: Sequence[DataFrame]) -> list[str]:
+    """The folders of the partitions that occur in the frames. Only their names are collected."""
     if not folders or not frames:
         return []
-    if not table.day:
+    if not table.partitioning:
         return list(folders)
-    found = union_all(frame.selectExpr(f"string({table.day}) AS day") for frame in frames)
-    days = {f"{table.day}={row.day or _UNDATED}" for row in found.distinct().collect()}
-    return [folder for folder in folders if _day_part(folder) in days]
+    ((name, sql),) = table.partitioning.items()
+    found = union_all(frame.selectExpr(f"string({sql}) AS part") for frame in frames)
+    parts = {f"{name}={row.part or _UNDATED}" for row in found.distinct().collect()}
+    return [folder for folder in folders if _part_of(folder) in parts]
 
 
 def _fragmented(folders: Sequence[str]) -> list[str]:
-    per_day = Counter(map(_day_part, folders))
-    return [folder for folder in folders if per_day[_day_part(folder)] >= FOLDERS_PER_DAY]
+    per_part = Counter(map(_part_of, folders))
+    return [folder for folder in folders if per_part[_part_of(folder)] >= FOLDERS_PER_DAY]
 
 
-def _day_part(folder: str) -> str:
+def _part_of(folder: str) -> str:
     return folder.partition("/")[2]

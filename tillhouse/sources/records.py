@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds.spec import Derived, Feed, Field, Records
 from tillhouse.functions.parsing import non_blank, strip
 from tillhouse.operators.keys import Keep, one_per_key
-from tillhouse.sources.responses import body_format, good_responses, latest
+from tillhouse.sources.responses import body_format, good_responses, latest_good
+
+_FAULT = "struct<record_level string, field_name string, reason string, text string>"
 
 
 def read_records(responses: DataFrame, feed: Feed, response_rows: bool = False) -> DataFrame:
@@ -30,18 +32,7 @@ def read_records(responses: DataFrame, feed: Feed, response_rows: bool = False)
     With `response_rows`, each response also gives a blank row at position 0, so that one without
     records or without a body still shows.
     """
-    spec, wire = feed.records, body_format(feed)
-    array, position = wire.records("body", spec), "index + 1 AS record_position"
-    if response_rows:
-        array = f"concat(array(NULL), coalesce({array}, array()))"
-        position = "index AS record_position"
-    carried = [column for column in responses.columns if column != "body"]
-    found = responses.selectExpr(*carried, f"posexplode({array}) AS (index, record)")
-    carried += [position, f"struct(fetched_at, payload_id, {position}) AS landed"]
-    if spec.children:
-        carried.append(f"{wire.children('record', spec)} AS children")
-    texts = {field: wire.field_text("record", spec, field) for field in spec.fields}
-    records = typed_fields(found, carried, spec, texts)
+    spec, records = feed.records, _parents(responses, feed, response_rows)
     if feed.flattened:
         return _derive(_flatten(records, feed), spec.derived + feed.flattened.derived)
     return _derive(records, [*spec.derived, Derived("child_position", "int", "NULL")])
@@ -56,6 +47,32 @@ def read_children(parents: DataFrame, feed: Feed, keep_childless: bool = False)
     return _derive(children, feed.records.children.derived)
 
 
+def field_faults(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per junk or missing field of every record and child record in the responses.
+
+    It has the site, the response, `record_level`, `field_name`, `reason` and a junk field's `text`.
+    """
+
+    def faults(spec: Records, level: str) -> str:
+        found = [f"cast(NULL AS {_FAULT})"]
+        for field in (field for field in spec.fields if field.can_reject):
+            text = f"nullif(wire_{field.name}, '')"
+            is_faulty = f"contains(reasons || ',', ':{field.name},')"
+            found.append(f"""CASE WHEN {is_faulty} THEN struct(
+                '{level}' AS record_level, '{field.path}' AS field_name,
+                if({text} IS NULL, 'missing', 'junk') AS reason, {text} AS text) END""")
+        # Two columns that are read from the same field share its fault.
+        return f"array_distinct(array_compact(array({', '.join(found)})))"
+
+    rows, found = _parents(responses, feed), faults(feed.records, "record")
+    if children := feed.records.children:
+        parents = rows.selectExpr("* EXCEPT (reasons, raw)", f"{found} AS own")
+        rows = _children(parents, feed, keep_childless=True)
+        of_child = f"if(child_position IS NULL, array(), {faults(children, 'child')})"
+        found = f"concat(if(child_position > 1, array(), own), {of_child})"
+    return rows.selectExpr("site_id", "feed", "payload_id", f"inline({found})")
+
+
 def child_text(feed: Feed, child: str, column: str) -> str:
     """SQL for the text of one field in an element of `children`."""
     spec = feed.records.children
@@ -86,7 +103,7 @@ def current_list(payloads: DataFrame, feed: Feed, *columns: str) -> DataFrame:
 
     Gives the site, the key, `landed` and the given SQL expressions.
     """
-    records = valid_records(latest(good_responses(payloads, feed), "site_id"), feed)
+    records = valid_records(latest_good(payloads, feed), feed)
     rows = records.selectExpr("site_id", *feed.records.key, "landed", *columns)
     return one_per_key(rows, feed.key, "first", "landed") if feed.key else rows
 
@@ -139,6 +156,21 @@ def _with_default(field: Field) -> str:
     return f"coalesce({field.name}, {field.form.default}) AS {field.name}"
 
 
+def _parents(responses: DataFrame, feed: Feed, response_rows: bool = False) -> DataFrame:
+    spec, wire = feed.records, body_format(feed)
+    array, position = wire.records("body", spec), "index + 1 AS record_position"
+    if response_rows:
+        array = f"concat(array(NULL), coalesce({array}, array()))"
+        position = "index AS record_position"
+    carried = [column for column in responses.columns if column != "body"]
+    found = responses.selectExpr(*carried, f"posexplode({array}) AS (index, record)")
+    carried += [position, f"struct(fetched_at, payload_id, {position}) AS landed"]
+    if spec.children:
+        carried.append(f"{wire.children('record', spec)} AS children")
+    texts = {field: wire.field_text("record", spec, field) for field in spec.fields}
+    return typed_fields(found, carried, spec, texts)
+
+
 def _children(parents: DataFrame, feed: Feed, keep_childless: bool) -> DataFrame:
     spec, wire = feed.records.children, body_format(feed)
     generator = "posexplode_outer" if keep_childless else "posexplode"

@@ -7,14 +7,14 @@ kind. A good response may hold no records. Landing order is fetch time, then pay
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillhouse.feeds import FEEDS
 from tillhouse.feeds.spec import Feed, Format
 from tillhouse.operators.keys import one_per_key
+from tillhouse.session import measured, save
 from tillhouse.sources import json_bodies, xml_bodies
 
 LANDING_ORDER = "struct(fetched_at, payload_id)"
@@ -27,51 +27,52 @@ _FAILURE = """
          WHEN body IS NULL OR body = '' THEN 'empty'
          WHEN NOT well_formed THEN 'malformed' END AS failure"""
 
-# Spark's default bounds on the bytes of Parquet that one task reads.
-_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 2**20, 128 * 2**20
-
 
 def body_format(feed: Feed) -> ModuleType:
     return {Format.XML: xml_bodies, Format.JSON: json_bodies}[feed.format]
 
 
 def checked_responses(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's responses with its envelope fields and `failure`, which is null for a good one.
+    """A feed's responses with its envelope fields, `failure` and `usable`.
 
-    Bad responses lose their body. Good ones that the feed has no use for are left out: those
-    without records if it ignores them, and those that answer none of its metric types.
+    `failure` is null for a good response; bad ones lose their body. A good one is usable unless it
+    has no records and the feed ignores such responses, or answers none of the feed's metric types.
+    It comes once for each `asked_metric` that it does answer.
     """
     wire = body_format(feed)
     columns = [column for column in payloads.columns if column != "body"]
     columns += [_FAILURE, "CASE WHEN status = 200 AND well_formed THEN body END AS body"]
     for field in feed.envelope:
         columns.append(f"{field.form.parse(f'wire_{field.name}')} AS {field.name}")
-    inspection = wire.inspect("body", feed.records, feed.envelope)
-    checked = _inspect(payloads, [feed], inspection).selectExpr(*columns)
+    usable = "failure IS NULL"
     if feed.ignore_empty:
-        checked = checked.where(f"body IS NULL OR size({wire.records('body', feed.records)}) > 0")
+        usable += f" AND (size({wire.records('body', feed.records)}) > 0) IS TRUE"
     if feed.metric_types:
-        checked = checked.selectExpr("*", f"explode_outer({asked_metrics(feed)}) AS asked_metric")
-        checked = checked.where("body IS NULL OR asked_metric IS NOT NULL")
-    return checked
+        columns.append(f"explode_outer({asked_metrics(feed)}) AS asked_metric")
+        usable += " AND asked_metric IS NOT NULL"
+    inspection = wire.inspect("body", feed.records, feed.envelope)
+    checked = _inspect(payloads, [feed], wire.resolved("body"), inspection).selectExpr(*columns)
+    return checked.selectExpr("*", f"{usable} AS usable")
 
 
 def response_log(payloads: DataFrame, feeds: Collection[Feed]) -> DataFrame:
     """The responses of several feeds, checked in one scan: with `failure`, without bodies."""
-    alike = defaultdict(list)
-    for feed in feeds:
-        alike[body_format(feed).inspect("body", feed.records)].append(feed)
-    branches = " ".join(f"WHEN {_is_one_of(group)} THEN {sql}" for sql, group in alike.items())
-    inspected = _inspect(payloads, feeds, f"CASE {branches} END")
-    return inspected.selectExpr(*payloads.columns, _FAILURE).drop("body")
 
+    def per_feed(sql_for: Callable[[Feed], str]) -> str:
+        alike = defaultdict(list)
+        for feed in feeds:
+            alike[sql_for(feed)].append(feed)
+        branches = (f"WHEN {_is_one_of(group)} THEN {sql}" for sql, group in alike.items())
+        return f"CASE {' '.join(branches)} END"
 
-def only_good(checked: DataFrame) -> DataFrame:
-    return checked.where("failure IS NULL").drop("failure", "status")
+    body = per_feed(lambda feed: body_format(feed).resolved("body"))
+    inspection = per_feed(lambda feed: body_format(feed).inspect("body", feed.records))
+    inspected = _inspect(payloads, feeds, body, inspection)
+    return inspected.selectExpr(*payloads.columns, _FAILURE).drop("body")
 
 
 def good_responses(payloads: DataFrame, feed: Feed) -> DataFrame:
-    return only_good(checked_responses(payloads, feed))
+    return checked_responses(payloads, feed).where("usable").drop("failure", "status", "usable")
 
 
 def latest(responses: DataFrame, *keys: str) -> DataFrame:
@@ -79,9 +80,42 @@ def latest(responses: DataFrame, *keys: str) -> DataFrame:
     return one_per_key(responses, keys, "last", LANDING_ORDER)
 
 
-def newest_snapshot(responses: DataFrame) -> DataFrame:
-    """Each site's latest response for the greatest day that it was asked about."""
-    return one_per_key(responses, ["site_id"], "last", f"struct(request_date, {LANDING_ORDER})")
+def latest_good(
+    payloads: DataFrame, feed: Feed, keys: Sequence[str] = ("site_id",), order: str = LANDING_ORDER
+) -> DataFrame:
+    """The last good response of each key, chosen without sorting a body.
+
+    Responses are ranked by their other columns, and only each key's last one is checked. Older
+    ones are checked just for the keys whose last one turns out to be bad.
+    """
+    answered = payloads.where(f"{_is_one_of([feed])} AND status = 200")
+
+    def last_ids(responses: DataFrame) -> DataFrame:
+        ranked = responses.selectExpr(*keys, "payload_id", f"{order} AS rank")
+        return one_per_key(ranked, keys, "last", "rank").select("payload_id")
+
+    newest = checked_responses(answered.join(save(last_ids(answered)), "payload_id"), feed)
+    verdicts, seen = measured(
+        save, newest.select(*keys, "payload_id", "usable"), bad="count_if(NOT usable)"
+    )
+    chosen = verdicts.where("usable").select("payload_id")
+    if seen["bad"]:
+        older = answered.join(verdicts.where("NOT usable").select(*keys), list(keys))
+        chosen = chosen.union(save(last_ids(good_responses(older, feed))))
+    return with_bodies(chosen, answered, feed)
+
+
+def with_bodies(chosen: DataFrame, payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Add the body, and the other columns that they lack, to rows that name a good response."""
+    lacking = [name for name in payloads.columns if name not in (*chosen.columns, "body")]
+    body = f"{body_format(feed).resolved('body')} AS body"
+    responses = payloads.where(_is_one_of([feed])).select("payload_id", *lacking, "body")
+    return responses.join(chosen, "payload_id").selectExpr("* EXCEPT (status, body)", body)
+
+
+def newest_snapshot(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Each site's latest good response for the greatest day that it was asked about."""
+    return latest_good(payloads, feed, order=f"struct(request_date, {LANDING_ORDER})")
 
 
 def asked_metrics(feed: Feed) -> str:
@@ -92,25 +126,12 @@ def asked_metrics(feed: Feed) -> str:
     return f"filter(array({types}), m -> array_contains({PARAM_PAIRS}, concat('metricType=', m)))"
 
 
-def _inspect(payloads: DataFrame, feeds: Collection[Feed], inspection: str) -> DataFrame:
-    responses = payloads.where(_is_one_of(feeds))
-    if _leaves_cores_idle(responses, share=len(feeds) / len(FEEDS)):
-        responses = responses.hint("rebalance", "payload_id")
+def _inspect(payloads: DataFrame, feeds: Collection[Feed], body: str, inspection: str) -> DataFrame:
+    responses = payloads.where(_is_one_of(feeds)).selectExpr("* EXCEPT (body)", f"{body} AS body")
     # As a generator the parse runs once per response: Catalyst cannot copy it into a filter.
     return responses.selectExpr("*", f"inline({inspection})")
 
 
-def _leaves_cores_idle(scan: DataFrame, share: float) -> bool:
-    """Whether a scan has too few tasks with bodies to parse, so that a shuffle first pays off.
-
-    The landing table is stored feed by feed, so a feed fills only its share of the scan's tasks.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    task_bytes = min(max(size / cores, _SMALLEST_SPLIT), _LARGEST_SPLIT)
-    return share * size < cores * task_bytes
-
-
 def _is_one_of(feeds: Collection[Feed]) -> str:
     names = ", ".join(f"'{feed.name}'" for feed in feeds)
     return f"feed IN ({names})"

@@ -35,6 +35,9 @@ SCHEMAS = {
         cut_at timestamp_ntz, sent_at timestamp_ntz, delivered_at timestamp_ntz,
         revenue decimal(18,2), order_cost decimal(18,2), dish_amount decimal(18,3),
         received_at timestamp_ntz""",
+    "order_items": """
+        item_id bigint, order_id bigint, product_id string, amount decimal(18,3),
+        received_at timestamp_ntz""",
     "ledger_entries": """
         entry_id bigint, site_id bigint, account string, counteragent string, department string,
         business_date date, entry_sum decimal(18,2), received_at timestamp_ntz""",
@@ -45,6 +48,7 @@ SCHEMAS = {
 FACT_IDS = {
     "stock_movements": "line_id",
     "delivery_orders": "order_id",
+    "order_items": "item_id",
     "ledger_entries": "entry_id",
 }
 

@@ -66,7 +66,7 @@ def _count_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     draft = warehouse.draft(HALF_HOUR_REPORT.group)
     new = checkpoint(batch.distinct())
     # A copy has the day of its original, so other days cannot hold it.
-    stored = draft.published_days(COUNTED_ORDERS, new)
+    stored = draft.published(COUNTED_ORDERS, new)
     if stored is not None:
         new = checkpoint(insert_missing(stored, new, ["order_id"]).added)
     site_days = new.select("site_id", "business_date").distinct()
