@@ -17,6 +17,11 @@ from tillhouse.sources.tables import read_facts
 MODEL = "daily_orders"
 # Orders added to every weekday of the history, so that a thin history gives a flat week.
 WEEKDAY_PRIOR = 20
+# A day counts half as much as the one this many days after it.
+HALF_LIFE_DAYS = 28
+# A site that takes no order for longer than this was closed, and not merely quiet.
+LONGEST_LULL_DAYS = 7
+BASELINE_DAYS = 35
 
 
 def forecast_daily_orders(
@@ -24,36 +29,36 @@ def forecast_daily_orders(
     data_dir: str,
     warehouse_dir: str | None = None,
     first_day: date = date(2025, 3, 3),
-    history_weeks: int = 5,
 ) -> DataFrame:
     """Predicted and actual orders per site for the week from `first_day`, learned from before it.
 
-    A prediction is the site's mean weekly orders times the weekday's share of the chain's orders.
-    A single site sees too few of each weekday to improve on the chain's shares. The errors of the
-    model and of the site's plain daily mean are stored in `daily_orders_errors`.
+    A prediction is the site's level times the chain's factor for the weekday, since a single site
+    sees too few of each weekday to improve on that. The level is the mean over all days on which
+    the site was open, weighted by their age. The errors of the model and of the site's plain mean
+    over the last five weeks are stored in `daily_orders_errors`.
     """
-    history = Period(first_day - timedelta(weeks=history_weeks), first_day - timedelta(1))
     week = Period(first_day, first_day + timedelta(6))
-    in_history = history.holds("business_date")
-
     orders = read_facts(
         spark, data_dir, "delivery_orders", "site_id", "date(opened_at) AS business_date"
     ).where(F.col("business_date") <= week.last)
-    days, weekdays = measured(
+    days = checkpoint(aggregate(orders, ["site_id", "business_date"], orders="count(*)"))
+
+    def on_weekday(number: int, value: str) -> str:
+        return f"(coalesce(sum(if(weekday(day) = {number}, {value}, 0)), 0) + {WEEKDAY_PRIOR})"
+
+    history, factors = measured(
         checkpoint,
-        aggregate(orders, ["site_id", "business_date"], orders="count(*)"),
-        **{
-            f"weekday_{n}": f"sum(if({in_history} AND weekday(business_date) = {n}, orders, 0))"
-            for n in range(7)
-        },
+        _open_days(days.where(f"business_date < {day_literal(first_day)}")),
+        **{f"day_{n}": f"{on_weekday(n, 'orders')} / {on_weekday(n, 'usual')}" for n in range(7)},
     )
-    counts = [(weekdays[f"weekday_{number}"] or 0) + WEEKDAY_PRIOR for number in range(7)]
-    shares = ", ".join(f"{count / sum(counts)}D" for count in counts)
-
+    factor = "array({})".format(", ".join(f"{factors[f'day_{n}']}D" for n in range(7)))
+    weight = f"pow(0.5, age / {HALF_LIFE_DAYS})"
+    recent = f"day >= {day_literal(first_day - timedelta(BASELINE_DAYS))}"
     sites = aggregate(
-        days.where(f"business_date < {day_literal(first_day)}"),
+        history,
         ["site_id"],
-        weekly_orders=f"sum(if({in_history}, orders, 0)) / {history_weeks}",
+        level=f"sum({weight} * orders) / sum({weight} * {factor}[weekday(day)])",
+        baseline=f"sum(if({recent}, orders, 0)) / {BASELINE_DAYS}",
     )
     predictions = (
         sites.selectExpr("*", f"explode({week.days()}) AS business_date")
@@ -62,9 +67,23 @@ def forecast_daily_orders(
             "site_id",
             "business_date",
             "coalesce(orders, 0) AS actual_orders",
-            f"weekly_orders * array({shares})[weekday(business_date)] AS predicted_orders",
-            "weekly_orders / 7 AS baseline",
+            f"level * {factor}[weekday(business_date)] AS predicted_orders",
+            "baseline",
         )
     )
     warehouse = Warehouse(spark, warehouse_dir)
     return score(predictions, "actual_orders", "predicted_orders", MODEL, warehouse)
+
+
+def _open_days(days: DataFrame) -> DataFrame:
+    """Each `day` on which a site was open: its `orders`, its `age` and the site's `usual` ones."""
+    following = "lead(business_date) OVER (PARTITION BY site_id ORDER BY business_date)"
+    gap = f"datediff({following}, business_date)"
+    quiet_days = f"if(gap <= {LONGEST_LULL_DAYS}, gap - 1, 0)"
+    site = "OVER (PARTITION BY site_id)"
+    return (
+        days.selectExpr("*", f"{gap} AS gap")
+        .selectExpr("*", f"explode(sequence(0, {quiet_days})) AS later")
+        .selectExpr("site_id", "business_date + later AS day", "if(later = 0, orders, 0) AS orders")
+        .selectExpr("*", f"datediff(max(day) {site}, day) AS age", f"avg(orders) {site} AS usual")
+    )
