@@ -7,6 +7,7 @@ from itertools import product
 from tests.by_hand import loads
 from tests.by_hand.wire import (
     FEEDS,
+    SHORT_TEXTS,
     cents,
     first,
     good,
@@ -14,6 +15,7 @@ from tests.by_hand.wire import (
     landed,
     last,
     listed,
+    split_field,
     live,
     table,
     valid,
@@ -87,7 +89,11 @@ def feed_freshness(data_dir):
     asked = groups(landed(data_dir), "site_id", "feed", "run_kind")
     for site, feed in product({row.site_id for row in daily}, feeds):
         tries = asked.get((site, feed, "daily"), [])
-        last_good = max((r.request_date for r in tries if not r.reason), default=None)
+        answers = groups([r for r in tries if not r.reason], "request_date")
+        needed = {f"metricType={m}" for m in ("MAXIMUM", "AVERAGE") if feed == "delivery_loyalty"}
+        pairs = {day: {pair for r in own for pair in r.pairs} for (day,), own in answers.items()}
+        complete = [day for day in pairs if needed <= pairs[day]]
+        last_good = max(complete, default=None)
         yield {
             "site_id": site,
             "feed": feed,
@@ -344,8 +350,7 @@ def walk_paths(ingredients, path, amount=1.0):
             yield {"part": part, "amount": amount * share, "steps": len(path)}
 
 
-def recipe_base_ingredients(data_dir):
-    day = date(2025, 3, 9)
+def ingredients_on(data_dir, day):
     in_force = [
         r
         for r in loads.recipes(data_dir)
@@ -354,7 +359,7 @@ def recipe_base_ingredients(data_dir):
         and (r.date_from or date.max) <= day < (r.date_to or date.max)
     ]
     in_force.sort(key=lambda r: (r.date_from, -r.position))
-    ingredients = {
+    return {
         (r.site_id, r.assembled_product_id): [
             ((r.site_id, item.product_id), item.amount_in / r.assembled_amount)
             for item in first([item for item in r.children if item.valid], "id")
@@ -362,6 +367,10 @@ def recipe_base_ingredients(data_dir):
         ]
         for r in in_force
     }
+
+
+def recipe_base_ingredients(data_dir):
+    ingredients = ingredients_on(data_dir, date(2025, 3, 9))
     for site, made in ingredients:
         paths = list(walk_paths(ingredients, [(site, made)]))
         if None not in paths:
@@ -377,16 +386,17 @@ def recipe_base_ingredients(data_dir):
 
 def dish_costs(data_dir):
     receipts = [
-        line
+        line.plus(amount=0) if line.is_cost_correction else line
         for line in first(table(data_dir, "stock_movements"), "line_id")
         if line.incoming
-        and (line.amount or 0) > 0
+        and (line.is_cost_correction or (line.amount or 0) > 0)
         and line.line_cost is not None
         and (line.business_date or date.max) <= date(2025, 3, 9)
     ]
     prices = {
         key: float(total(lines, "line_cost") / total(lines, "amount"))
         for key, lines in groups(receipts, "site_id", "product_id").items()
+        if total(lines, "amount")
     }
     for parts in groups(recipe_base_ingredients(data_dir), "site_id", "product_id").values():
         costs = [
@@ -399,3 +409,126 @@ def dish_costs(data_dir):
             "unpriced_ingredients": len(parts) - len(costs),
             "cost_per_unit": sum(costs),
         }
+
+
+def opened_orders(data_dir):
+    return [o for o in first(table(data_dir, "delivery_orders"), "order_id") if o.opened_at]
+
+
+def theoretical_usage(data_dir):
+    orders = {order.order_id: order for order in opened_orders(data_dir)}
+    days = {order.opened_at.date() for order in orders.values()}
+    recipes = {day: ingredients_on(data_dir, day) for day in days}
+    used, written_off = defaultdict(float), defaultdict(int)
+    for item in {item.item_id: item for item in table(data_dir, "order_items")}.values():
+        if item.product_id is not None and (item.amount or 0) > 0 and item.order_id in orders:
+            site, day = orders[item.order_id].site_id, orders[item.order_id].opened_at.date()
+            sold = site, item.product_id
+            paths = [{"part": sold, "amount": 1}]
+            if sold in recipes[day]:
+                paths = list(walk_paths(recipes[day], [sold]))
+            for path in [] if None in paths else paths:
+                used[site, day, path["part"][1]] += float(item.amount) * path["amount"]
+    for line in first(table(data_dir, "stock_movements"), "line_id"):
+        key = line.site_id, line.business_date, line.product_id
+        goes_out = not (line.incoming or line.is_cost_correction)
+        if None not in key and line.transaction_type in ("SALE", "WASTE") and goes_out:
+            written_off[key] += line.amount or 0
+    for key in {*used, *written_off}:
+        yield dict(zip(["site_id", "business_date", "ingredient_id"], key)) | {
+            "theoretical_amount": used[key],
+            "written_off_amount": written_off[key],
+            "written_off_percent": 100 * float(written_off[key]) / used[key] if used[key] else None,
+        }
+
+
+def product_history(data_dir):
+    tracked = {"parent_id": "parent", "category_id": "category"}
+    tracked |= {name: name for name in ("code", "name", "type", "num")}
+    snapshots = last(good(data_dir, "products"), "request_date")
+    snapshots.sort(key=lambda response: response.request_date)
+    for (site,), responses in groups(snapshots, "site_id").items():
+        held = {}
+        for response in responses:
+            records = first([r for r in response.records if r.valid and not r.deleted], "id")
+            states = {r.id: {name: r[field] for name, field in tracked.items()} for r in records}
+            for key, version in list(held.items()):
+                if key not in states or not states[key].items() <= version.items():
+                    reason = "changed" if key in states else "removed"
+                    yield held.pop(key) | {"valid_to": response.request_date, "end_reason": reason}
+            for key, state in states.items():
+                start = {"site_id": site, "product_id": key, "valid_from": response.request_date}
+                held.setdefault(key, state | start | {"valid_to": None, "end_reason": None})
+        yield from held.values()
+
+
+def reject_summary(data_dir):
+    faults = defaultdict(list)
+    for response in (r for r in landed(data_dir) if not r.reason):
+        children = [child for record in response.records for child in record.children]
+        layouts = FEEDS[response.feed].split(maxsplit=1)[1].split(">")
+        levels = [("record", response.records), ("child", children)]
+        for (level, records), layout in zip(levels, layouts):
+            paths = dict(split_field(field)[:2] for field in layout.split()[1:])
+            for record in records:
+                limited = SHORT_TEXTS if record.too_long else []
+                long = [name for name in limited if len(record.texts[name] or "") > 50]
+                for name in record.missing + record.junk + long:
+                    reason = "missing" if name in record.missing else "junk"
+                    key = response.site_id, response.feed, level, paths[name], reason
+                    faults[key].append((response.payload_id, record.texts[name]))
+    for key, found in faults.items():
+        yield dict(zip(["site_id", "feed", "record_level", "field_name", "reason"], key)) | {
+            "record_count": len(found),
+            "response_count": len({number for number, _ in found}),
+            "example_value": min((text for _, text in found if text), default=None),
+        }
+
+
+def site_daily_margin(data_dir):
+    days = defaultdict(lambda: defaultdict(int))
+    for order in opened_orders(data_dir):
+        days[order.site_id, order.opened_at.date()]["revenue"] += order.revenue or 0
+        days[order.site_id, order.opened_at.date()]["food_cost"] += order.order_cost or 0
+    for line in first(table(data_dir, "stock_movements"), "line_id"):
+        if line.transaction_type == "WASTE" and not line.incoming and line.business_date:
+            days[line.site_id, line.business_date]["waste_cost"] += line.line_cost or 0
+    for attendance in attendance_pay_with_salary(data_dir):
+        if attendance.business_date:
+            days[attendance.site_id, attendance.business_date]["labour_cost"] += attendance.paid_sum
+    for (site, day), sums in days.items():
+        labour, revenue, margin, percent = sums.get("labour_cost"), sums["revenue"], None, None
+        if labour is not None:
+            margin = revenue - sums["food_cost"] - sums["waste_cost"] - labour
+            percent = float(100 * margin / revenue) if revenue else None
+        place = {"site_id": site, "business_date": day}
+        yield sums | place | {"labour_cost": labour, "margin": margin, "margin_percent": percent}
+
+
+def staffing_against_orders(data_dir):
+    def slot_of(moment):
+        return moment.replace(minute=moment.minute // 30 * 30, second=0, microsecond=0)
+
+    step, orders, spans = timedelta(minutes=30), defaultdict(int), defaultdict(list)
+    for order in opened_orders(data_dir):
+        orders[order.site_id, slot_of(order.opened_at)] += 1
+    for a in upsert_attendances(data_dir):
+        start = a.date_from
+        while a.employee_id and start and a.date_to and start < a.date_to:
+            end = min(slot_of(start) + step, a.date_to)
+            spans[a.site_id, slot_of(start)].append((a.employee_id, start, end))
+            start = end
+    for site, slot in {*orders, *spans}:
+        worked, reached = 0.0, {}
+        for employee, start, end in sorted(spans[site, slot]):
+            start = max(start, reached.get(employee, start))
+            reached[employee] = max(start, end)
+            worked += (reached[employee] - start).total_seconds() / 60
+        yield {
+            "site_id": site,
+            "half_hour_date": slot,
+            "order_count": orders[site, slot],
+            "staff_count": len(reached),
+            "worked_minutes": worked,
+            "orders_per_worked_hour": 60 * orders[site, slot] / worked if worked else None,
+        }

@@ -211,6 +211,9 @@ def _flat_tables(chance):
             **{name: money() for name in ("revenue", "order_cost", "dish_amount")},
         }
 
+    def item():
+        return {"order_id": chance.randrange(220), "product_id": some_id(), "amount": money()}
+
     def entry():
         return {
             "account": some_id(),
@@ -243,4 +246,5 @@ def _flat_tables(chance):
             {"site_id": site, "business_date": march(9), "planned_revenue": plan}
             for site, plan in [(1, Decimal(500)), (2, Decimal(0)), (3, None)]
         ],
+        "order_items": facts("item_id", item),
     }

@@ -4,12 +4,14 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import march, tag, uid, values
 from tillhouse import cli
 from tillhouse.jobs import JOBS
+from tillhouse.plans.head_office import read_staging
 from tillhouse.sinks.database import STAGING_TABLES, Database
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -42,8 +44,8 @@ def test_daily_loads_only_the_run_date_and_creates_every_table(spark, run, landi
 
 
 def test_a_loaded_warehouse_can_be_shown_exported_and_tidied(spark, run, landing, tmp_path):
-    landing.add("products", [{"id": uid(1), "name": "Borscht"}])
     for _ in range(2):
+        landing.add("products", [{"id": uid(1), "name": "Borscht"}])
         run("run", "load_products", landing.path, "--warehouse-dir", tmp_path / "w")
     assert "Borscht" in run("show", tmp_path / "w", "products")
     assert "BORSCHT" in run("sql", tmp_path / "w", "SELECT upper(name) FROM products")
@@ -55,22 +57,21 @@ def test_a_loaded_warehouse_can_be_shown_exported_and_tidied(spark, run, landing
     assert values(database.read_table("products"), "name") == ["Borscht"]
 
 
-def test_reports_run_on_tables_consolidated_from_the_loaded_ones(spark, run, landing, tmp_path):
+def test_reports_run_straight_on_the_warehouse_day_after_day(spark, run, landing, tmp_path):
+    folder = str(tmp_path / "w")
     for site, name in [(1, "Beet"), (2, "Beetroot")]:
         store = tag("corporateItemDto", id=uid(site), name="Cellar", type="STORE")
-        balance = {"store": uid(site), "product": uid(9), "amount": site, "sum": 5}
         landing.add("stores", tag("all", store), site_id=site)
         landing.add("products", [{"id": uid(9), "name": name}], site_id=site)
-        landing.add("store_balances", [balance], site_id=site)
-    for feed in ("stores", "products", "store_balances"):
-        run("run", f"load_{feed}", landing.path, "--warehouse-dir", tmp_path / "w")
-    staging = str(tmp_path / "staging")
-    run("consolidate", tmp_path / "w", staging)
+    for day in (3, 4):
+        balance = {"store": uid(1), "product": uid(9), "amount": day, "sum": 5}
+        landing.add("store_balances", [balance], day=day)
+        run("daily", landing.path, folder, "--run-date", march(day))
+        assert f"|Cellar    |{day}.0 " in run("run", "stock_value_by_store", folder)
 
     for name in STAGING_TABLES:
-        written = spark.read.parquet(f"{staging}/{name}.parquet")
-        assert written.dtypes == read_table(spark, staging, name).dtypes
-    enriched = JOBS["enriched_balances"](spark, staging)
+        assert read_staging(spark, folder, name).schema == StructType.fromDDL(SCHEMAS[name])
+    enriched = JOBS["enriched_balances"](spark, folder)
     assert values(enriched, "store_name", "product_name") == [("Cellar", "Beetroot")] * 2
 
 
@@ -79,7 +80,7 @@ def test_invoices_are_totalled_however_they_are_spread_over_files(spark, run, tm
     invoice = tag("document", items, documentNumber="7", supplier=uid(1).upper())
     folder = tmp_path / "invoices"
     folder.mkdir()
-    (folder / "one.xml").write_text(f'<?xml version="1.0"?>\n{invoice}')
+    (folder / "one.xml").write_text(f'<?xml version="1.0"?>\n{invoice.replace("items", "lines")}')
     (folder / "many.xml").write_text(tag("batch", invoice, tag("document", items), invoice))
     run("invoices", folder, "--output", tmp_path / "out")
 

@@ -1,14 +1,16 @@
 """Properties of the physical plans that results alone would not show."""
 
-from contextlib import contextmanager
+import re
 
 import pytest
 
 from tests.by_hand import loads, reports
-from tests.support import assert_rows, march, uid, write_table
+from tests.support import assert_rows, march, settings, uid, write_table
 from tillhouse.feeds import FEEDS
+from tillhouse.functions.times import Period
 from tillhouse.jobs import JOBS
 from tillhouse.operators.keys import aggregate, look_up
+from tillhouse.plans.routines import PERIOD_REPORTS
 from tillhouse.sinks.warehouse import Table
 from tillhouse.sources.records import current_list
 from tillhouse.sources.tables import SCHEMAS, read_table
@@ -22,18 +24,6 @@ LARGE_SCALE = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def plan(capsys):
     def explain(frame, mode="simple"):
@@ -43,13 +33,13 @@ def plan(capsys):
     return explain
 
 
-def test_a_feed_is_scanned_once_and_each_body_is_checked_once(spark, tiny_dir, plan):
+def test_a_list_is_parsed_once_and_no_body_is_sorted_or_shuffled(spark, tiny_dir, plan):
     stores = current_list(read_table(spark, tiny_dir, "payloads"), FEEDS["stores"], "name")
     text = plan(stores)
-    assert text.count("FileScan") == 1
-    assert text.count("from_xml(") == 2
-    assert "partial_max_by" in text and "Python" not in text
-    assert "EqualTo(feed,stores)" in plan(stores, "formatted")
+    assert text.count("from_xml(") == 1 and "Python" not in text
+    below_parsing = text.partition("from_xml(")[2]
+    assert "Sort" not in below_parsing and "- Exchange" not in below_parsing
+    assert plan(stores, "formatted").count("EqualTo(feed,stores)") == 1
 
 
 def test_a_partitioned_landing_table_is_pruned_and_streamed(spark, tiny_dir, tmp_path, plan):
@@ -68,6 +58,24 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark, tiny_dir, plan)
     assert "LessThanOrEqual(business_date,2025-03-09)" in text
 
 
+@pytest.mark.parametrize("report", PERIOD_REPORTS)
+def test_a_reports_period_reaches_its_scan(spark, tiny_dir, plan, report):
+    text = plan(report(spark, tiny_dir, Period(march(1), march(2))), "formatted")
+    pushed = r"GreaterThanOrEqual\((opened_at|business_date),2025-03-01"
+    assert re.search(f"PushedFilters.*{pushed}", text)
+
+
+@pytest.mark.parametrize(
+    "job, pushed",
+    [
+        ("stock_value_by_store", r"(In|EqualTo)\(business_date"),
+        ("stock_days_of_cover", r"GreaterThanOrEqual\(business_date,2025-02-1\d.*\n.*line_id"),
+    ],
+)
+def test_stock_reports_scan_only_the_days_they_need(spark, tiny_dir, plan, job, pushed):
+    assert re.search(f"PushedFilters.*{pushed}", plan(JOBS[job](spark, tiny_dir), "formatted"))
+
+
 def test_both_halves_of_the_loyalty_report_share_one_scan(spark, tiny_dir, plan):
     report = JOBS["report_loyalty"](spark, tiny_dir)
     report.collect()

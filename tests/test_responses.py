@@ -6,9 +6,9 @@ All bodies here, the broken ones included, are made up for the test.
 import json
 from decimal import Decimal
 
-from tests.support import rows_of, tag, uid, values
+from tests.support import rows_of, settings, tag, uid, values
 from tillhouse.feeds import FEEDS
-from tillhouse.sources.records import read_records
+from tillhouse.sources.records import current_list, read_records
 from tillhouse.sources.responses import good_responses, response_log
 from tillhouse.sources.tables import read_table
 
@@ -34,6 +34,8 @@ def test_xml_must_be_exactly_one_document(spark, landing):
         "﻿<?xml version='1.0' encoding='windows-1251'?>\n<склады>ж</склады>",
         "<!DOCTYPE a><!-- <b/> --><a note='/>' /><!-- </b> -->",
         "<a><b/></a><!-- </b> --><?done?>",
+        "<r></r><!--</r-->",
+        "<!DOCTYPE a [<!ENTITY x 'y'>]><a>&x;</a>",
     ]
     malformed = [
         " ",
@@ -47,6 +49,7 @@ def test_xml_must_be_exactly_one_document(spark, landing):
         "<html><body>Back soon<br></body></html>",
         "<a>&nbsp;</a>",
         "<!DOCTYPE a [<!ENTITY x SYSTEM 'file:///etc/hostname'>]><a>&x;</a>",
+        "<!DOCTYPE a [<!ENTITY x '&x;&x;'>]><a>&x;</a>",
         "[]",
     ]
     expected = dict.fromkeys(good) | dict.fromkeys(malformed, "malformed")
@@ -80,6 +83,43 @@ def test_outermost_records_are_found_at_any_depth_in_document_order(spark, landi
     assert values(found, "record_position", "region") == [(1, "deep"), (2, ""), (3, "outer")]
 
 
+def test_a_record_nested_deep_in_its_own_name_gives_the_outer_row(spark, landing):
+    nested = tag("row", region="inner", orderCount=1)
+    for _ in range(200):
+        nested = tag("row", nested, "<row/>")
+    body = tag("all", tag("row", nested, region="outer", orderCount=7), tag("row", region="next"))
+    found = records(spark, landing, "delivery_regions", body)
+    expected = [(1, "outer", 7), (2, "next", 0)]
+    assert values(found, "record_position", "region", "order_count") == expected
+
+
+def test_tags_that_differ_in_case_are_unknown_in_any_session(spark, landing):
+    quoted = "<![CDATA[<Region>right]]>"
+    row = tag("row", Region="wrong", region=quoted, OrderCount="n/a")
+    attendances = tag("all", tag("Attendance", id=uid(1)), tag("attendance", id=uid(2)))
+    with settings(spark, {"spark.sql.caseSensitive": "false"}):
+        found = records(spark, landing, "delivery_regions", tag("report", row, tag("Row")))
+        assert values(found, "region", "reasons") == [("<Region>right", None)]
+        assert values(records(spark, landing, "attendances", attendances), "id") == [uid(2)]
+
+
+def test_declared_entities_are_expanded_outside_of_cdata(spark, landing):
+    declared = """<!DOCTYPE r [<!ENTITY a '1$ &amp; '><!ENTITY b "&a;&a;">]>"""
+    body = declared + tag("r", tag("row", region="&lt;&b;<![CDATA[&a;]]>"))
+    assert values(records(spark, landing, "delivery_regions", body), "region") == ["<1$ & 1$ & &a;"]
+
+
+def test_a_list_falls_back_past_any_number_of_bad_responses(spark, landing):
+    for site in (1, 2):
+        for name in ("oldest", "older"):
+            landing.add("products", [{"id": uid(1), "name": name}], site_id=site)
+    for site in (1, 1, 1, 3):
+        landing.add("products", '[{"cut', site_id=site)
+    landing.add("products", [{"id": uid(1), "name": "failed"}], site_id=2, status=500)
+    listed = current_list(read_table(spark, landing.path, "payloads"), FEEDS["products"], "name")
+    assert values(listed, "site_id", "name") == [(1, "older"), (2, "older")]
+
+
 def test_direct_records_are_not_looked_for_in_wrappers(spark, landing):
     body = tag("list", tag("productDto", id=uid(1)), tag("old", tag("productDto", id=uid(2))))
     assert values(records(spark, landing, "product_types", body), "id") == [uid(1)]
@@ -118,6 +158,14 @@ def test_bare_json_numbers_keep_their_digits(spark, landing):
     assert values(found, "record_position", "sum") == expected
 
 
+def test_bare_json_numbers_stay_as_written(spark, landing):
+    found = records(spark, landing, "counteragent_balances", '[{"sum": 1.234567890123456785e15}]')
+    assert values(found, "sum") == [Decimal("1234567890123456.79")]
+    body = r'[{"name": "a\\\" 5", "code": 1.10, "num": -2E+3}]'
+    found = records(spark, landing, "products", body)
+    assert values(found, "name", "code", "num") == [('a\\" 5', "1.10", "-2E+3")]
+
+
 def test_a_record_lists_all_its_reasons_and_keeps_its_raw_values(spark, landing):
     session = {"sessionNumber": "4.5", "salesCash": "n/a", "managerId": "m" * 51}
     (found,) = rows_of(records(spark, landing, "cash_shifts", [session]).select("reasons", "raw"))
