@@ -43,9 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 4,096. An empty text is just its end token."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
-    return pieces.selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
-    )
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
