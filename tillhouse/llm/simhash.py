@@ -10,8 +10,9 @@ are split into blocks again. The work per fingerprint is thus bounded, and no li
 
 from __future__ import annotations
 
+import json
 from functools import reduce
-from itertools import combinations, islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """The first row of each group of `near_duplicates`, with all of its columns.
 
     Of rows that repeat both its id and its text, one stays.
@@ -81,27 +84,29 @@ def close_pairs(
     of over 42 bits, which keeps chance meetings rare among many billions of fingerprints. No cell
     with more than `cell_size` members is joined with itself.
     """
-    spark = fingerprints.sparkSession
     cell_size = max(cell_size, 1 << max_distance)
-    members = fingerprints.select("fingerprint", F.lit(0).alias("parent"))
-    tables, pairs = {0: (ALL_BITS, [])}, []
-    while tables:
-        children = [
-            (parent, *child)
-            for parent, table in tables.items()
-            for child in _subdivide(*table, max_distance, equal_blocks)
-        ]
-        # Its size depends on the parameters alone, and a few levels use up all 64 bits.
-        layout = F.broadcast(spark.createDataFrame(_layout(children)))
-        cells = members.join(layout, "parent").selectExpr(
-            "fingerprint", "number", "fingerprint & ~free AS cell"
+    members = fingerprints.select("fingerprint", F.lit(0).alias("table"))
+    crowded, pairs = {0: (ALL_BITS, [])}, []
+    while crowded:
+        tables, within = [], {}
+        for parent, masks in crowded.items():
+            finer = _subdivide(*masks, max_distance, equal_blocks)
+            within[parent] = list(range(len(tables), len(tables) + len(finer)))
+            tables += finer
+        free = _constant([_signed(mask) for mask, _ in tables], "array<bigint>")
+        earlier = _constant([[*map(_signed, masks)] for _, masks in tables], "array<array<bigint>>")
+        finer = _constant(within, "map<string, array<int>>")[F.col("table").cast("string")]
+
+        cells = members.select("fingerprint", F.explode(finer).alias("table")).withColumn(
+            "cell", F.col("fingerprint").bitwiseAND(F.bitwise_not(free[F.col("table")]))
         )
-        sizes = cells.groupBy("number", "cell").count().where("count > 1")
-        shared = save_step(cells.join(save_step(sizes), ["number", "cell"]))
-        pairs.append(_verified_pairs(shared.where(F.col("count") <= cell_size), layout, max_distance))
-        members = shared.where(F.col("count") > cell_size).selectExpr("fingerprint", "number AS parent")
-        crowded = members.select("parent").distinct().collect()
-        tables = {number: children[number][1:] for (number,) in sorted(crowded)}
+        sizes = cells.groupBy("table", "cell").count().where("count > 1")
+        shared = save_step(cells.join(save_step(sizes), ["table", "cell"]))
+        is_crowded = F.col("count") > cell_size
+        pairs.append(_verified_pairs(shared.where(~is_crowded), earlier, max_distance))
+        members = shared.where(is_crowded)
+        # The number of tables depends on the parameters alone, and a few levels use up all bits.
+        crowded = {n: tables[n] for (n,) in sorted(members.select("table").distinct().collect())}
     return reduce(DataFrame.union, pairs)
 
 
@@ -111,34 +116,28 @@ def _subdivide(
     """The tables within one table: each one's free bits, and those of the tables before it."""
     bits = [1 << position for position in range(64) if free >> position & 1]
     count = min(max_distance + equal_blocks, len(bits))
-    blocks = [sum(bits[n * len(bits) // count : (n + 1) * len(bits) // count]) for n in range(count)]
+    cuts = [n * len(bits) // count for n in range(count + 1)]
+    blocks = [sum(bits[start:end]) for start, end in pairwise(cuts)]
     masks = [sum(choice) for choice in combinations(blocks, min(max_distance, count))]
     return [(mask, earlier + masks[:n]) for n, mask in enumerate(masks)]
 
 
-def _layout(tables: list[tuple[int, int, list[int]]]) -> pa.Table:
-    def signed(masks: list[int]) -> np.ndarray:
-        return np.array(masks, np.uint64).view(np.int64)
+def _signed(mask: int) -> int:
+    return mask - (mask >> 63 << 64)
 
-    parents, free, earlier = zip(*tables)
-    return pa.table(
-        {
-            "number": np.arange(len(tables), dtype=np.int32),
-            "parent": np.array(parents, np.int32),
-            "free": signed(free),
-            "earlier": pa.array(map(signed, earlier), pa.list_(pa.int64())),
-        }
-    )
+
+def _constant(value: list | dict, sql_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
-def _verified_pairs(cells: DataFrame, layout: DataFrame, max_distance: int) -> DataFrame:
+def _verified_pairs(cells: DataFrame, earlier: Column, max_distance: int) -> DataFrame:
     """The close pairs within each cell, except those that an earlier table also finds."""
-    low, high = (cells.selectExpr("number", "cell", f"fingerprint AS {x}") for x in ("low", "high"))
+    low, high = (cells.selectExpr("table", "cell", f"fingerprint AS {x}") for x in ("low", "high"))
+    differing = F.expr("low ^ high")
+    is_new = F.forall(earlier[F.col("table")], lambda mask: differing.bitwiseAND(mask) != differing)
     return (
-        low.join(high, ["number", "cell"])
-        .where(f"low < high AND bit_count(low ^ high) <= {max_distance}")
-        .join(layout, "number")
-        .where("forall(earlier, mask -> ((low ^ high) & ~mask) != 0)")
+        low.join(high, ["table", "cell"])
+        .where(F.expr(f"low < high AND bit_count(low ^ high) <= {max_distance}") & is_new)
         .select("low", "high")
     )
 
