@@ -16,7 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     in the shared folder. A node's neighbours are only ever aggregated, never gathered in one task.
     """
     links = save_step(
-        links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        links.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
     while True:
         ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")

@@ -52,7 +52,8 @@ def combine_fingerprints(fingerprints: DataFrame, by: str) -> DataFrame:
         .groupBy("owner", "lane")
         .agg(F.expr("lpad(hex(sum(total) % 65536), 4, '0') AS digits"))
     )
-    in_order = F.expr("unhex(array_join(sort_array(collect_list(struct(lane, digits))).digits, ''))")
+    digits = "sort_array(collect_list(struct(lane, digits))).digits"
+    in_order = F.expr(f"unhex(array_join({digits}, ''))")
     return lanes.groupBy("owner").agg(in_order).toDF(by, "fingerprint")
 
 

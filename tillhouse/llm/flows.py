@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Hashable, Mapping, Sequence
+from itertools import chain
 
 # Cost per byte of leaving its shard, and on top of that of leaving its zone.
 MOVE_COST = 2
@@ -49,7 +50,7 @@ def plan_transfers(
         receivers[hub].append([shard, flow[hub, ("new", shard)]])
     for hub in senders:
         _pair_off(senders[hub], receivers[hub], transfers)
-    left_over = ([item for items in side.values() for item in items] for side in (senders, receivers))
+    left_over = (list(chain.from_iterable(side.values())) for side in (senders, receivers))
     _pair_off(*left_over, transfers)
     return transfers
 

@@ -33,7 +33,7 @@ FURNITURE_NAME = re.compile(
 
 
 class PageLines(HTMLParser):
-    """Parse one page into its `title`, its `lines` and their `roles`. Broken markup is tolerated."""
+    """Parse one page into its `title`, its `lines` and their `roles`, tolerating broken markup."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
@@ -104,7 +104,7 @@ def _role(tag: str, attrs: dict[str, str | None], outer: int) -> int:
     """The role of the text in an element, given that of the text around it."""
     if outer == HIDDEN or tag in HIDDEN_TAGS:
         return HIDDEN
-    if attrs and ("hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")):
+    if "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", ""):
         return HIDDEN
     if tag == "main" or attrs.get("role") == "main":
         return IN_ARTICLE

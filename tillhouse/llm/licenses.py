@@ -1,4 +1,4 @@
-"""Recognise licences by the digest of their canonical wording, with built-in Spark functions only."""
+"""Recognise licences by the digest of their canonical wording, with built-in functions only."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import license_texts as known
 from tillhouse.llm.runtime import texts_of
 
-# A line that claims copyright, as opposed to a wrapped sentence that happens to start with the word.
+# A line that claims copyright, unlike a wrapped sentence that happens to start with the word.
 COPYRIGHT_LINE = r"(?:copyright\h*+:?\h*+(?:\(c\)|©|\d|[\[<{]y)|©|\(c\)\h*+\d).*"
 LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
 LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n©(]*+(?:{COPYRIGHT_LINE}|\(?{LIST_MARKER})"
@@ -51,7 +51,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines in lower case and one spelling, without copyright claims, numbering or punctuation."""
+    """The lines in lower case and one spelling, less copyright claims, numbering, punctuation."""
     text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), LINE_OPENING, "\n")
     text = F.regexp_replace(F.replace(text, F.lit(" & "), F.lit(" and ")), PUNCTUATION, " ")
     for variant, usual in known.EQUIVALENT_SPELLINGS.items():
@@ -66,7 +66,9 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
         return F.explode(F.lit(values))
 
     names = [
-        [spdx, name] for spdx, more in known.NAMES.items() for name in (spdx, f"{spdx} License", *more)
+        [spdx, name]
+        for spdx, more in known.NAMES.items()
+        for name in (spdx, f"{spdx} License", *more)
     ]
     named = spark.sql("SELECT explode(:names) AS pair", {"names": F.lit(names)}).selectExpr(
         "pair[0] AS license", "pair[1] AS name"
@@ -89,7 +91,8 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
 def _digests(catalog: DataFrame) -> DataFrame:
     lines = catalog.select("license", canonical_lines(F.col("text")).alias("lines"))
     wording = F.nullif(_entire_text(F.col("lines")), F.lit(""))
-    return lines.groupBy(F.sha2(wording, 256).alias("digest")).agg(F.min("license").alias("license"))
+    digest = F.sha2(wording, 256).alias("digest")
+    return lines.groupBy(digest).agg(F.min("license").alias("license"))
 
 
 def _entire_text(lines: Column) -> Column:

@@ -127,7 +127,8 @@ class NgramModel:
         def score_group(group: pa.Table, entries: pa.Table) -> pa.Table:
             entries = entries.sort_by("hash")
             arrays = HashArrays(order, entries["hash"].to_numpy(), entries["weight"].to_numpy())
-            return pa.Table.from_batches(score(batch, arrays) for batch in chunks(group.to_batches()))
+            scores = [score(batch, arrays) for batch in chunks(group.to_batches())]
+            return pa.Table.from_batches(scores).append_column("count", group["count"])
 
         total = texts.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
         lot = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(total // GROUP_BYTES + 1))
@@ -137,11 +138,7 @@ class NgramModel:
         requests = grouped.groupBy("lot").applyInArrow(wanted, "lot bigint, hash bigint")
         fetched = requests.join(stored, "hash")
         scored = grouped.groupBy("lot").cogroup(fetched.groupBy("lot"))
-
-        def score_copies(group: pa.Table, entries: pa.Table) -> pa.Table:
-            return score_group(group, entries).append_column("count", group["count"])
-
-        once = scored.applyInArrow(score_copies, f"{schema}, count bigint")
+        once = scored.applyInArrow(score_group, f"{schema}, count bigint")
         return once.withColumn("count", F.expr("explode(sequence(1, count))")).drop("count")
 
 
@@ -222,7 +219,9 @@ def _weights(discounted: DataFrame, order: int) -> DataFrame:
     """The `hash` and `weight` of every n-gram and context, interpolating from the shortest up."""
     levels = [discounted.where("n = 1").withColumn("lower", F.lit(1 / 256))]
     for n in range(2, order + 1):
-        lower = levels[-1].selectExpr("lang_key", "ngram AS suffix", "own + backoff * lower AS lower")
+        lower = levels[-1].selectExpr(
+            "lang_key", "ngram AS suffix", "own + backoff * lower AS lower"
+        )
         level = discounted.where(F.col("n") == n).withColumn("suffix", F.expr(_last(n - 1)))
         levels.append(level.join(lower, ["lang_key", "suffix"]).drop("suffix"))
 

@@ -54,7 +54,8 @@ def _cuts(keys: DataFrame, reach: int) -> tuple[Column, int]:
     )
     cuts = f"""
         flatten(transform(
-            filter(sequence(0, size(sample), {per_range}), i -> i > 0 AND i + {reach} < size(sample)),
+            filter(sequence(0, size(sample), {per_range}),
+                i -> i > 0 AND i + {reach} < size(sample)),
             i -> array(sample[i - {reach}], sample[i], sample[i + {reach}])))"""
     text, count = sample.selectExpr(f"to_json({cuts})", f"size({cuts})").first()
     return F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)), count

@@ -24,7 +24,7 @@ from tillhouse.llm.ordering import with_neighbours
 from tillhouse.llm.runtime import prepare, text_key, whole_text
 
 # The host without user, "www." and port, and then the path with its query.
-URL_PARTS = r"(?is)^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
+URL_PARTS = r"(?is)^\s*(?:[a-z][\w+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 # Two articles may well share a paragraph, so declared prose goes only if this many partners agree.
 PROSE_WITNESSES = 4
 

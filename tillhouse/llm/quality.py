@@ -65,7 +65,9 @@ def judge_quality(
     )
 
 
-def perplexity_bands(scored: DataFrame, fences: tuple[float, float], least_ratio: float) -> DataFrame:
+def perplexity_bands(
+    scored: DataFrame, fences: tuple[float, float], least_ratio: float
+) -> DataFrame:
     """The `lowest` and `highest` acceptable `log_perplexity` of each `lang`.
 
     They lie `fences` times the interquartile range below the first quartile and above the third,

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table in a folder, with digests in place of long values."""
+"""Each corpus operator applied to a whole table in a folder, with digests for long values."""
 
 from __future__ import annotations
 
@@ -76,7 +76,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
@@ -116,7 +118,8 @@ def piece_round_trips(
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and what is left."""
-    return cut_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cut_repeats(docs).select(
         "doc.doc_id",
         F.octet_length(whole_text("doc.text")).cast("long").alias("n_bytes"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),

@@ -102,7 +102,8 @@ def reshard(
     files = [ShardFile(old_shard[path], False, path, rows[path]) for path in rows.keys() - affected]
     if affected:
         plan = [(*key, shard) for key, shard in target.items() if key[0] in affected]
-        files += _rewrite(_scan(spark, schema, affected).withColumn("block", block), plan, output_dir)
+        blocks = _scan(spark, schema, affected).withColumn("block", block)
+        files += _rewrite(blocks, plan, output_dir)
     return Layout(sorted(files), schema, sum(sizes[key] for key in moved))
 
 
@@ -122,7 +123,7 @@ def _place_blocks(
     capacities: Sequence[int],
     zone_of: Callable[[int], Hashable] | None,
 ) -> dict[Block, int]:
-    """The new shard of each block. What rounding leaves of one transfer carries over to the next."""
+    """The new shard of each block. What rounding leaves of a transfer carries over to the next."""
     files, file_sizes, shard_sizes = defaultdict(lambda: defaultdict(list)), Counter(), Counter()
     for (path, number), size in sorted(sizes.items()):
         files[old_shard[path]][path].append((path, number))
@@ -150,7 +151,8 @@ def _rewrite(rows: DataFrame, plan: list[tuple], output_dir: str) -> list[ShardF
     folder_key = "shard"
     while folder_key in map(str.lower, schema.names):
         folder_key += "_"
-    placed = rows.join(_lookup(spark, plan, "path string, block bigint, shard int"), ["path", "block"])
+    targets = _lookup(spark, plan, "path string, block bigint, shard int")
+    placed = rows.join(targets, ["path", "block"])
     placed.select("doc.*", F.col("shard").alias(folder_key)).write.parquet(
         output_dir, partitionBy=folder_key
     )
@@ -164,7 +166,9 @@ def _scan(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> Data
     rows = spark.read.schema(schema).parquet(*map(unquote, sorted(paths)))
     origin = rows.metadataColumn("_metadata")
     return rows.select(
-        F.struct("*").alias("doc"), origin.file_path.alias("path"), origin.row_index.alias("position")
+        F.struct("*").alias("doc"),
+        origin.file_path.alias("path"),
+        origin.row_index.alias("position"),
     )
 
 

@@ -143,7 +143,7 @@ class PieceCodec:
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids = list(map(self._encode_word, words))
         if ids != self._checker.encode(words, num_threads=1):
-            raise ValueError("The sentencepiece library gives other ids; is this a plain BPE model?")
+            raise ValueError("The sentencepiece library gives other ids; is this a BPE model?")
         return pa.array(ids, ID_LISTS)
 
     def _encode_word(self, word: str) -> list[int]:

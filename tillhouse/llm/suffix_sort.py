@@ -57,7 +57,9 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterato
         yield Runs(*(column[end > start] for column in runs))
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """Which of the suffixes share their first `depth` bytes with another one of their group.
 
     Each pass orders the groups by the next most significant digit of eight bytes and splits them

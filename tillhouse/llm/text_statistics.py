@@ -39,7 +39,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def count_letter_runs(texts: pa.Array) -> np.ndarray:
-    """The words of each text in a stricter sense: runs of letters, digits or non-ASCII characters."""
+    """Each text's words in a stricter sense: runs of letters, digits or non-ASCII characters."""
     data, offsets = flat_bytes(texts)
     is_letter = IS_LETTER[data]
     opens = run_starts(is_letter)
@@ -59,7 +59,7 @@ def _codes(values: pa.Array) -> np.ndarray:
 
 
 def _in_repeated_triple(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Extend runs word by word, keeping only the starts of those that still repeat in their text."""
+    """Extend runs word by word, keeping the starts of those that still repeat in their text."""
     starts = np.flatnonzero(rows[:-2] == rows[2:])
     runs = rows[starts]
     for step in range(3):

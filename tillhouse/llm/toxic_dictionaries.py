@@ -2,7 +2,7 @@
 
 Zstandard's own trainer covers its samples with their most frequent segments. In toxic texts these
 are the same everyday words as anywhere else, and two such dictionaries differ mostly by chance. So
-the cover is made contrastive: a segment is chosen for being frequent in one class and not the other.
+the cover is contrastive: a segment is chosen for being frequent in one class and not the other.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ SPACE_FOR_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in
 def spaced_words(texts: pa.Array) -> list[bytes]:
     """Each text as the compressor sees it: lower-case words between gaps, without punctuation."""
     lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-    return [GAP.join([b"", *text.translate(SPACE_FOR_PUNCTUATION).split(), b""]) for text in lowered]
+    words = (text.translate(SPACE_FOR_PUNCTUATION).split() for text in lowered)
+    return [GAP.join([b"", *own, b""]) for own in words]
 
 
 def train_dictionaries(ordinary: Sequence[bytes], toxic: Sequence[bytes]) -> tuple[bytes, bytes]:
@@ -111,7 +112,7 @@ def _cover(toxic: Sequence[bytes], candidates: list[bytes]) -> list[bytes]:
 
 
 def _look_alikes(ordinary: Counter[bytes], segments: list[bytes]) -> list[bytes]:
-    """The most frequent ordinary words that share a match with a toxic segment without being one."""
+    """The most frequent ordinary words that share a match with a toxic segment but are not one."""
 
     def matches(text: bytes) -> set[bytes]:
         return {text[start : start + MIN_MATCH] for start in range(len(text) - MIN_MATCH + 1)}

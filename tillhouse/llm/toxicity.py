@@ -86,7 +86,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _sample(
     texts: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int
 ) -> tuple[list[bytes], list[bytes]]:
-    """The ordinary and the toxic sample. Sizes are fetched first, and then only the texts that fit."""
+    """The ordinary and the toxic sample. Sizes are fetched first, then only the texts that fit."""
     drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
     ordinary, toxic = (
         drawn.where(F.col("toxic") == label).orderBy("draw").limit(most_rows) for label in (0, 1)
@@ -105,7 +105,7 @@ def _sample(
 
     keys = pa.table({"text_key": pa.array([*chosen[0], *chosen[1]], pa.int64())})
     wanted = F.broadcast(texts.sparkSession.createDataFrame(keys))
-    rows = texts.join(wanted, "text_key", "left_semi").select("text_key", "text").distinct().toArrow()
+    rows = texts.drop("doc_id").join(wanted, "text_key", "left_semi").distinct().toArrow()
     by_key = dict(zip(rows["text_key"].to_pylist(), spaced_words(rows["text"])))
     return [by_key[key] for key in chosen[0]], [by_key[key] for key in chosen[1]]
 

@@ -27,7 +27,7 @@ class WordCache:
         self._ids = pa.array([], ID_LISTS)
 
     def encode(self, words: pa.Array, text_offsets: np.ndarray) -> pa.ListArray:
-        """The ids of each text, given all words in a row and the offsets of the texts among them."""
+        """The ids of each text, given all words in a row and the texts' offsets among them."""
         coded = words.cast(pa.string()).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
