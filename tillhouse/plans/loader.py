@@ -14,7 +14,7 @@ from tillhouse.functions.times import Period
 from tillhouse.operators.changes import Change, insert_missing
 from tillhouse.operators.keys import matching, not_matching, one_per_key
 from tillhouse.plans.rules import Batch, Rule
-from tillhouse.session import measured, temporary_steps
+from tillhouse.session import measured, temporary_steps, totals
 from tillhouse.sinks.warehouse import Draft, Table, Warehouse
 from tillhouse.sources.coverage import uncovered_days
 from tillhouse.sources.records import keep_where, read_children, read_records, valid_children
@@ -119,16 +119,19 @@ class _Load:
 
     def _unseen(self, landed: DataFrame, known: DataFrame) -> DataFrame | None:
         """The responses that the log lacks, if any. Bodies are read only on the days of those."""
-        ids, days = measured(
-            self.save,
-            landed.select("payload_id", "request_date").join(known, "payload_id", "left_anti"),
-            first="string(min(request_date))",
-            last="string(max(request_date))",
+        marks = known.selectExpr("payload_id", "true AS is_known")
+        unseen_day = "if(is_known, NULL, request_date)"
+        found = totals(
+            landed.select("payload_id", "request_date").join(marks, "payload_id", "left"),
+            known="count(is_known)",
+            first=f"string(min({unseen_day}))",
+            last=f"string(max({unseen_day}))",
         )
-        if days["first"] is None:
+        if found["first"] is None:
             return None
-        requested = Period(date.fromisoformat(days["first"]), date.fromisoformat(days["last"]))
-        return landed.where(requested.holds("request_date")).join(ids, "payload_id", "left_semi")
+        days = Period(date.fromisoformat(found["first"]), date.fromisoformat(found["last"]))
+        landed = landed.where(days.holds("request_date"))
+        return landed.join(marks, "payload_id", "left_anti") if found["known"] else landed
 
     def _choose(self, log: DataFrame, known: DataFrame | None, since: int) -> DataFrame:
         """The responses that count. One that an earlier load has seen outdated does not."""

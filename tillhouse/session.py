@@ -36,6 +36,8 @@ JOB_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Listing folders on one machine is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 # Applied only to the sessions that this library starts.
@@ -134,6 +136,11 @@ def measured(
     return store(rows.observe(observation, *columns)), observation.get
 
 
+def totals(rows: DataFrame, **measures: str) -> dict:
+    """Named SQL aggregates of all rows, in one pass without a shuffle."""
+    return measured(lambda seen: seen.write.format("noop").save(mode="append"), rows, **measures)[1]
+
+
 def run_together(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.files import Folder
 from tillhouse.operators.changes import Change
 from tillhouse.operators.keys import union_all
-from tillhouse.session import new_folder, run_together
+from tillhouse.session import new_folder, run_together, totals
 
 # A partition that appends have spread over this many folders is gathered by the next one.
 FOLDERS_PER_DAY = 32
@@ -253,7 +253,8 @@ def _touched_by(table: Table, folders: Sequence[str], frames: Sequence[DataFrame
         return list(folders)
     ((name, sql),) = table.partitioning.items()
     found = union_all(frame.selectExpr(f"string({sql}) AS part") for frame in frames)
-    parts = {f"{name}={row.part or _UNDATED}" for row in found.distinct().collect()}
+    names = f"array_join(collect_set('{name}=' || coalesce(part, '{_UNDATED}')), ' ')"
+    parts = set(totals(found, names=names)["names"].split())
     return [folder for folder in folders if _part_of(folder) in parts]
 
 
