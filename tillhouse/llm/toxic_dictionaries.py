@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 # Words are set apart by a gap this wide, so that even a short word makes a match worth coding.
 GAP = b"   "
 MIN_MATCH = 7
+# Nothing at the very ends of a dictionary can be matched.
+MARGIN = b"\1" * 8
 LONGEST_SEGMENT = 32
 MOST_SEGMENTS = 1024
 # How many times more frequent a segment must be in toxic text than in ordinary text.
@@ -44,9 +46,12 @@ def train_dictionaries(ordinary: Sequence[bytes], toxic: Sequence[bytes]) -> tup
     """
     ordinary_words, toxic_words = _texts_per_word(ordinary), _texts_per_word(toxic)
     segments = _cover(toxic, _telling_segments(ordinary_words, toxic_words))
-    harmless = b"\2".join([b"", *_look_alikes(ordinary_words, segments), b"\1" * 8])
-    harmful = b"\1".join([b"\1" * 8, *segments])
-    return b"\1" * len(harmful) + harmless, harmful + harmless
+    harmless = b"\2".join([MARGIN, *_look_alikes(ordinary_words, segments), b""])
+    # Of equal beginnings, zstandard finds the last one that starts at a multiple of three bytes.
+    # So the toxic segments come last, the best at the end, and once at each of the three offsets.
+    once = b"\1".join([*reversed(segments), b""])
+    harmful = (once + b"\1" * ((1 - len(once)) % 3)) * 3
+    return harmless + b"\1" * len(harmful) + MARGIN, harmless + harmful + MARGIN
 
 
 def _texts_per_word(texts: Sequence[bytes]) -> Counter[bytes]:
