@@ -6,7 +6,8 @@ Suffixes are ordered only as deep as a window is long, most significant digit fi
    suffix that is alone with its anchor is settled without moving any text.
 2. The others are dealt into one bucket per anchor. Consecutive suffixes travel as one segment of
    text, and a task sends only one of the segments that it finds to be equal.
-3. A bucket that is too large for one task is split by a further digit, as often as needed.
+3. A bucket that is too large for one task is split by a further digit, and again only one of the
+   parts that turn out equal goes on. A second split leaves single windows, so none stays large.
 4. Within a task, `tied_suffixes` sorts each bucket by the bytes themselves.
 
 Hashes only decide where suffixes meet. What counts as repeated is always decided on the bytes.
@@ -53,21 +54,21 @@ def repeated_spans(
     """
     segments = save_step(_candidate_segments(texts_of(docs), window))
     found = [segments.where("content IS NULL")]
-    unsettled = segments.where("content IS NOT NULL")
-    for band in (math.isqrt(window), 1, None):
+    unsettled, sortable = segments.where("content IS NOT NULL"), []
+    for band in (math.isqrt(window), 1):
         sizes = unsettled.groupBy("bucket").count()
         crowded, count = save_counted(sizes.where(F.col("count") > bucket_segments))
         if not count:
-            found.append(_sort_buckets(unsettled, window))
             break
-        found.append(_sort_buckets(unsettled.join(crowded, "bucket", "left_anti"), window))
-        unsettled = unsettled.join(crowded, "bucket", "left_semi")
-        if band:
-            unsettled = save_step(_split_buckets(unsettled, window, band))
-        else:
-            # Each segment is a single window by now, so the last digit is all of it.
-            twice = unsettled.groupBy("content").count().where("count > 1")
-            found.append(unsettled.join(twice, "content", "left_semi"))
+        sortable.append(unsettled.join(crowded, "bucket", "left_anti"))
+        too_many = unsettled.join(crowded, "bucket", "left_semi")
+        parts = save_step(_split_buckets(too_many, window, band))
+        others = F.struct(*(name for name in parts.columns if name != "content"))
+        distinct = parts.groupBy("content").agg(F.count("*").alias("n"), F.min(others).alias("one"))
+        distinct = save_step(distinct)
+        found.append(parts.join(distinct.where("n > 1"), "content", "left_semi"))
+        unsettled = distinct.select("one.*", "content")
+    found.append(_sort_buckets(reduce(DataFrame.unionByName, sortable, unsettled), window))
     windows = reduce(DataFrame.union, (part.select(FOUND.names) for part in found))
     return save_step(_merge_spans(windows, window))
 
@@ -93,7 +94,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     marked = _with_spans(docs, repeated_spans(docs, window))
     cut = marked.withColumn("rest", _kept_text("doc.text", "spans"))
     survivors = cut.where(r"size(spans) = 0 OR rest RLIKE r'\S'")
-    return survivors.select(F.col("doc").withField("text", F.col("rest")).alias("doc")).select("doc.*")
+    edited = F.col("doc").withField("text", F.col("rest")).alias("doc")
+    return survivors.select(edited).select("doc.*")
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -122,9 +124,10 @@ def _split_buckets(segments: DataFrame, window: int, band: int) -> DataFrame:
 
     Equal windows have their anchor at the same offset, so they still end up together.
     """
+    lowest = "(anchor_at - windows + 1)"
     banded = segments.withColumn(
         "low",
-        F.expr(f"explode(sequence((anchor_at - windows + 1) DIV {band} * {band}, anchor_at, {band}))"),
+        F.expr(f"explode(sequence({lowest} DIV {band} * {band}, anchor_at, {band}))"),
     ).withColumns(
         {
             "first": F.expr(f"greatest(anchor_at - low - {band - 1}, 0)"),
@@ -151,7 +154,8 @@ def _sort_buckets(segments: DataFrame, window: int) -> DataFrame:
 def _merge_spans(found: DataFrame, window: int) -> DataFrame:
     """Join overlapping and touching windows into maximal spans."""
     document = ["doc_id", "text_key"]
-    spans = found.groupBy(*document, "start").agg(F.expr(f"start + max(windows) + {window - 1} AS end"))
+    end = F.expr(f"start + max(windows) + {window - 1} AS end")
+    spans = found.groupBy(*document, "start").agg(end)
     in_order = Window.partitionBy(*document).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
