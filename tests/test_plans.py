@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tests.by_hand import loads, reports
-from tests.support import assert_rows, march, settings, uid, write_table
+from tests.support import assert_rows, march, settings, tag, uid, write_table
 from tillhouse.feeds import FEEDS
 from tillhouse.functions.times import Period
 from tillhouse.jobs import JOBS
 from tillhouse.operators.keys import aggregate, look_up
 from tillhouse.plans.routines import PERIOD_REPORTS
+from tillhouse.reports import stock_movements
 from tillhouse.sinks.warehouse import Table
 from tillhouse.sources.records import current_list
 from tillhouse.sources.tables import SCHEMAS, read_table
@@ -115,3 +116,20 @@ def test_stock_reports_split_a_hot_product_and_force_no_broadcast(spark, tmp_pat
         report.collect()
     text = plan(report)
     assert "Join(skew=true) [product_id" in text and "Broadcast" not in text
+
+
+def test_the_preset_report_splits_a_hot_site(spark, landing, plan, monkeypatch):
+    preset = tag("storeReportPreset", id="all", dataDirection="INOUT")
+    for site in range(1, 30):
+        landing.add("store_report_presets", tag("list", preset), site_id=site)
+    lines = (
+        {"line_id": n, "site_id": n % 30 if n % 3 == 0 else 1, "document_id": uid(n * 7919)}
+        for n in range(24_000)
+    )
+    write_table(landing.path, "stock_movements", lines)
+    # Without its checkpoint, the join stays in the plan of the result.
+    monkeypatch.setattr(stock_movements, "checkpoint", lambda rows: rows)
+    with settings(spark, LARGE_SCALE):
+        report = JOBS["report_store_operations_by_preset"](spark, landing.path)
+        report.collect()
+    assert re.search(r"Join\(skew=true\) \[site_id#\w+, incoming", plan(report))
