@@ -100,7 +100,7 @@ def resolved(body: str) -> str:
     expanded = f"""aggregate(concat(declared, reverse(declared)), {body},
         (text, e) -> if(octet_length(text) + {growth} > {_MOST_ENTITY_BYTES}, text, {replaced}))"""
     declared = f"zip_with({entities}, (name, value) -> struct('&' || name || ';' AS name, value))"
-    return f"if(contains({body}, '<!ENTITY'), {_let('declared', declared, expanded)}, {body})"
+    return f"if(contains({body}, '!ENTITY'), {_let('declared', declared, expanded)}, {body})"
 
 
 def record_members(spec: Records) -> list[str]:
@@ -135,7 +135,10 @@ def _without_look_alikes(xml: str, tags: Sequence[str]) -> str:
     """Put an underscore before every tag name that differs from a wanted one only by its case."""
     wanted = rf"(?:{'|'.join(tags)})[\s/>]"
     skipped = rf"[^<]++|</?+(?:{wanted}|(?![!?]|(?iu){wanted}))[^<]*+|{_NOT_ELEMENTS}|<!"
-    return rf"regexp_replace({xml}, r'(?s)\G((?:{skipped})*+</?)', '$1_')"
+    renamed = rf"regexp_replace(source, r'(?s)\G((?:{skipped})*+</?)', '$1_')"
+    # Hardly any body has such a tag, and looking for one is much cheaper than walking all tags.
+    has_one = f"source RLIKE r'<(?!/|{wanted})(?iu){wanted}'"
+    return _let("source", xml, f"if({has_one}, {renamed}, source)")
 
 
 def _let(name: str, value: str, result: str) -> str:
