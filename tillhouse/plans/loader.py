@@ -43,12 +43,13 @@ def load_feed(
     rules: Sequence[Rule],
     period: Period = Period(),
     opening_rows: DataFrame | None = None,
+    reread: bool = False,
 ) -> LoadReport:
     """Apply the rules in turn to a feed's responses and publish all of its tables at once.
 
-    Responses that the feed's log already lists are skipped, and without new ones nothing is
-    written. A backfill leaves the days outside `period` alone, and a daily load those that a
-    backfill has replaced. `opening_rows` fill the table if it does not exist yet.
+    Unless told to `reread`, it skips the responses that the feed's log lists, and writes nothing
+    without new ones. A backfill leaves the days outside `period` alone, and a daily load those that
+    a backfill has replaced. `opening_rows` fill the table if it does not exist yet.
     """
     draft = warehouse.draft(feed.name)
     if opening_rows is not None and not draft.exists(feed.table):
@@ -57,8 +58,10 @@ def load_feed(
         draft.declare(table)
 
     with temporary_steps(warehouse.spark) as save:
-        loads = [_Load(draft, feed, rule, period, save) for rule in rules]
-        bad_responses = sum(load.stage(payloads) for load in loads)
+        bad_responses = sum(
+            _Load(draft, feed, rule, period, reread or rule.spans_periods, save).stage(payloads)
+            for rule in rules
+        )
         added = draft.publish()
 
     report = LoadReport(
@@ -86,6 +89,7 @@ class _Load:
     feed: Feed
     rule: Rule
     period: Period
+    rereads: bool
     save: Callable[[DataFrame], DataFrame]
 
     def stage(self, payloads: DataFrame) -> int:
@@ -93,7 +97,7 @@ class _Load:
         draft, feed, rule = self.draft, self.feed, self.rule
         landed = payloads.where(f"feed = '{feed.name}' AND {rule.applies_to}")
         known = draft.published(feed.response_log, landed)
-        if known is not None and not rule.spans_periods:
+        if known is not None and not self.rereads:
             landed = self._unseen(landed, known)
             if landed is None:
                 return 0
@@ -136,7 +140,7 @@ class _Load:
     def _choose(self, log: DataFrame, known: DataFrame | None, since: int) -> DataFrame:
         """The responses that count. One that an earlier load has seen outdated does not."""
         feed, rule = self.feed, self.rule
-        if not rule.latest_per or rule.spans_periods:
+        if not rule.latest_per or self.rereads:
             known = None
         elif "request_date" not in rule.latest_per:
             known = self.draft.published(feed.response_log)
@@ -184,8 +188,8 @@ class _Load:
             WHEN {day} < request_date OR {day} > last_date THEN 'day_not_requested' END"""
 
     def _add_once(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Only a response that spans periods can have left its rows there before."""
-        stored = self.draft.published(table, rows) if self.rule.spans_periods else None
+        """Only a response that is read again can have left its rows there before."""
+        stored = self.draft.published(table, rows) if self.rereads else None
         self.draft.change(table, insert_missing(stored, rows, key))
 
     def _record_backfill(self, batch: Batch) -> None:

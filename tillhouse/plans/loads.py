@@ -176,7 +176,7 @@ def upsert_attendances(
     """Worked intervals as last seen in any run, so that those stored while open get closed."""
     warehouse = Warehouse(spark, warehouse_dir)
     payloads = read_table(spark, data_dir, "payloads")
-    load_feed(warehouse, payloads, staff.ATTENDANCES, [MergeByKey(keep="last")])
+    load_feed(warehouse, payloads, staff.ATTENDANCES, [MergeByKey(keep="last")], reread=True)
     return read_feed(warehouse, staff.ATTENDANCES)[0]
 
 
