@@ -28,7 +28,7 @@ from tillhouse.llm.runtime import save_counted, save_step
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 BEGIN, END = 0xFE, 0xFF
-WEIGHT_UNIT = 1 << 20
+WEIGHT_UNIT = 1 << 23
 UNIFORM_WEIGHT = round(-math.log(256) * WEIGHT_UNIT)
 NGRAM, CONTEXT = 0, 1
 # For counts of 1, 2 and more, where a language has too little text to estimate its own.
