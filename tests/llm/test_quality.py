@@ -98,13 +98,17 @@ def test_odd_rows_get_the_textbook_perplexity_whether_or_not_the_model_is_broadc
     for lang in ("xx", "yy", None):
         own = [row for row in rows if row[2] == lang]
         for (number, text, _), perplexity in zip(own, log_perplexities([r[1] for r in own], 5)):
-            expected.append(((str(number), *counts_by_hand(text).values()), perplexity))
+            counts = counts_by_hand(text)
+            # Each byte adds up ten weights, each of which is rounded to half a unit.
+            bytes_per_word = len(ngrams_of(text, 5)) / (counts["n_words"] + 1)
+            error = 5 / ngram_model.WEIGHT_UNIT * bytes_per_word
+            expected.append(((str(number), *counts.values()), perplexity, error))
 
     judged = rows_of(judge_quality(documents(spark, rows), broadcast_entries=broadcast_entries))
     counts = list(counts_by_hand(""))
     found = [((str(r["doc_id"]), *map(r.get, counts)), r["log_perplexity"]) for r in judged]
     for got, want in zip(sorted(found), sorted(expected), strict=True):
-        assert got == (want[0], pytest.approx(want[1], rel=1e-5))
+        assert got == (want[0], pytest.approx(want[1], abs=want[2]))
     assert all(row["kept"] is False for row in judged if row["base_failed"])
 
 
