@@ -19,7 +19,7 @@ from tillhouse.functions.times import Period
 from tillhouse.operators.integrity import ForeignKey, broken_links, repeated_keys
 from tillhouse.operators.keys import aggregate, look_up, union_all
 from tillhouse.plans.runs import BACKFILL_RULES, DAILY_RULES
-from tillhouse.session import checkpoint, measured, run_together
+from tillhouse.session import checkpoint, measured, run_together, save
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.coverage import request_grid, uncovered_days
 from tillhouse.sources.records import field_faults, read_records
@@ -30,6 +30,7 @@ from tillhouse.sources.responses import (
     checked_responses,
     good_responses,
     response_log,
+    with_bodies,
 )
 from tillhouse.sources.tables import FACT_IDS, read_table
 
@@ -148,7 +149,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payloads = read_table(spark, data_dir, "payloads")
     request = ["feed", "run_kind", "request_date"]
-    good_then_late = f"struct(body IS NOT NULL, {LANDING_ORDER})"
+    counts = [*request, "landed_count", "bad_count"]
 
     def verdicts(feed: Feed) -> DataFrame:
         sites = aggregate(
@@ -156,15 +157,16 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             [*request, "site_id"],
             landed_count="count(*)",
             bad_count="count(failure)",
-            newest=f"max_by(struct(fetched_at, payload_id, body), {good_then_late})",
-        ).selectExpr("* EXCEPT (newest)", "newest.*")
-        records = read_records(sites, feed, response_rows=True)
-        return records.selectExpr(
-            *request, "landed_count", "bad_count", "record_position = 0 AS is_site", "reasons"
+            payload_id=f"max_by(payload_id, {LANDING_ORDER}) FILTER (WHERE usable)",
+        )
+        sites = save(sites)
+        records = read_records(with_bodies(sites, payloads, feed), feed)
+        return sites.selectExpr(*counts, "true AS is_site", "NULL AS reasons").union(
+            records.selectExpr(*counts, "false", "reasons")
         )
 
     return aggregate(
-        union_all(map(verdicts, LARGE_FEEDS)),
+        union_all(run_together(spark, verdicts, LARGE_FEEDS)),
         request,
         responses="sum(landed_count) FILTER (WHERE is_site)",
         bad_responses="sum(bad_count) FILTER (WHERE is_site)",

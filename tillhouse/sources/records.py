@@ -26,13 +26,9 @@ from tillhouse.sources.responses import body_format, good_responses, latest_good
 _FAULT = "struct<record_level string, field_name string, reason string, text string>"
 
 
-def read_records(responses: DataFrame, feed: Feed, response_rows: bool = False) -> DataFrame:
-    """Every record of the given good responses, valid or not.
-
-    With `response_rows`, each response also gives a blank row at position 0, so that one without
-    records or without a body still shows.
-    """
-    spec, records = feed.records, _parents(responses, feed, response_rows)
+def read_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Every record of the given good responses, valid or not."""
+    spec, records = feed.records, _parents(responses, feed)
     if feed.flattened:
         return _derive(_flatten(records, feed), spec.derived + feed.flattened.derived)
     return _derive(records, [*spec.derived, Derived("child_position", "int", "NULL")])
@@ -156,12 +152,9 @@ def _with_default(field: Field) -> str:
     return f"coalesce({field.name}, {field.form.default}) AS {field.name}"
 
 
-def _parents(responses: DataFrame, feed: Feed, response_rows: bool = False) -> DataFrame:
+def _parents(responses: DataFrame, feed: Feed) -> DataFrame:
     spec, wire = feed.records, body_format(feed)
     array, position = wire.records("body", spec), "index + 1 AS record_position"
-    if response_rows:
-        array = f"concat(array(NULL), coalesce({array}, array()))"
-        position = "index AS record_position"
     carried = [column for column in responses.columns if column != "body"]
     found = responses.selectExpr(*carried, f"posexplode({array}) AS (index, record)")
     carried += [position, f"struct(fetched_at, payload_id, {position}) AS landed"]
@@ -191,7 +184,7 @@ def _flatten(parents: DataFrame, feed: Feed) -> DataFrame:
         "nullif(concat_ws(',', parent_reasons, reasons), '') AS reasons",
         """concat('{"parent":', parent_raw, ',"child":', raw, '}') AS raw""",
     )
-    kept = "child_position IS NOT NULL OR parent_reasons IS NOT NULL OR record_position = 0"
+    kept = "child_position IS NOT NULL OR parent_reasons IS NOT NULL"
     return keep_where(rows, kept).drop("parent_reasons")
 
 
