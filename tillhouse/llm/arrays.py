@@ -19,6 +19,8 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         cuts = np.flatnonzero(run_starts(before // limit)).tolist()
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    # A Python worker outlives its task, and Arrow would hold on to what the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -103,15 +103,25 @@ class NgramModel:
         """
         if self.entries > broadcast_entries:
             return self._apply_in_groups(texts, score, schema)
-        parts = self.arrays.toArrow().sort_by("part")
-        flat = (pc.list_flatten(parts[name]).to_numpy() for name in ("hashes", "weights"))
-        shared = texts.sparkSession.sparkContext.broadcast(HashArrays(self.order, *flat))
+        shared = texts.sparkSession.sparkContext.broadcast(self._whole())
+        pa.default_memory_pool().release_unused()
 
         def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (score(batch, shared.value) for batch in chunks(batches))
 
         return texts.mapInArrow(score_all, schema)
 
+    def _whole(self) -> HashArrays:
+        parts = self.arrays.toArrow()
+        hashes, weights = np.empty(self.entries, np.int64), np.empty(self.entries, np.int32)
+        start = 0
+        for row in np.argsort(parts["part"].to_numpy()):
+            end = start + len(parts["hashes"][row])
+            hashes[start:end] = parts["hashes"][row].values
+            weights[start:end] = parts["weights"][row].values
+            start = end
+        return HashArrays(self.order, hashes, weights)
+
     def _apply_in_groups(self, texts: DataFrame, score: Callable, schema: str) -> DataFrame:
         order = self.order
 

@@ -8,8 +8,9 @@ the cover is contrastive: a segment is chosen for being frequent in one class an
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 # Words are set apart by a gap this wide, so that even a short word makes a match worth coding.
 GAP = b"   "
 MIN_MATCH = 7
+STEM_BYTES = MIN_MATCH - len(GAP)
 # Nothing at the very ends of a dictionary can be matched.
 MARGIN = b"\1" * 8
 LONGEST_SEGMENT = 32
@@ -72,25 +74,31 @@ def _telling_segments(ordinary: Counter[bytes], toxic: Counter[bytes]) -> list[b
     """The segments whose excess in toxic text is beyond chance, by falling likelihood ratio."""
     if not ordinary or not toxic:
         return []
-    hits, misses = Counter(), Counter()
-    for word, count in toxic.items():
-        for segment in _openings(word):
-            hits[segment] += count
-    for word, count in ordinary.items():
-        for segment in filter(hits.__contains__, _openings(word)):
-            misses[segment] += count
-
     total = ordinary.total() + toxic.total()
     share = toxic.total() / total
-    evidence = {}
-    for segment, hit in hits.items():
-        miss = misses[segment]
+    # The more words there are, the more of them look telling by luck.
+    least_evidence, telling = 0.8 * math.log(total), []
+    for segment, hit, miss in _segment_counts(ordinary, toxic):
         if hit > 2 and hit / share >= LEAST_CONTRAST * miss / (1 - share):
             sides = (hit, share), (miss, 1 - share)
-            evidence[segment] = sum(n * math.log(n / (hit + miss) / p) for n, p in sides if n)
-    # The more words there are, the more of them look telling by luck.
-    telling = [segment for segment, ratio in evidence.items() if ratio >= 0.8 * math.log(total)]
-    return sorted(telling, key=lambda segment: (evidence[segment], segment), reverse=True)
+            evidence = sum(n * math.log(n / (hit + miss) / p) for n, p in sides if n)
+            if evidence >= least_evidence:
+                telling.append((evidence, segment))
+    return [segment for _, segment in sorted(telling, reverse=True)]
+
+
+def _segment_counts(
+    ordinary: Counter[bytes], toxic: Counter[bytes]
+) -> Iterator[tuple[bytes, int, int]]:
+    """Each segment with its toxic and its ordinary count, holding one stem's segments at a time."""
+    for _, words in groupby(sorted([*toxic, *ordinary]), lambda word: word[:STEM_BYTES]):
+        counts = defaultdict(lambda: [0, 0])
+        for word in set(words):
+            hit, miss = toxic[word], ordinary[word]
+            for segment in _openings(word):
+                counts[segment][0] += hit
+                counts[segment][1] += miss
+        yield from ((segment, *both) for segment, both in counts.items())
 
 
 def _cover(toxic: Sequence[bytes], candidates: list[bytes]) -> list[bytes]:
@@ -102,7 +110,7 @@ def _cover(toxic: Sequence[bytes], candidates: list[bytes]) -> list[bytes]:
     stems = {segment[len(GAP) : MIN_MATCH].rstrip() for segment in candidates}
     for number, text in enumerate(toxic):
         for word in set(text.split()):
-            if word[: MIN_MATCH - len(GAP)] in stems:
+            if word[:STEM_BYTES] in stems:
                 for segment in filter(holders.__contains__, _openings(word)):
                     holders[segment].add(number)
 

@@ -26,6 +26,8 @@ WINDOW_OVERLAP = 16
 WINDOW_PADDING = bytes(16)
 GAIN_THRESHOLDS = np.array([2, 3, 4, 6])
 RIDGE = 0.1
+# The sample is fetched in this many parts, so that only its final form is ever held whole.
+SAMPLE_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -105,8 +107,9 @@ def _sample(
 
     keys = pa.table({"text_key": pa.array([*chosen[0], *chosen[1]], pa.int64())})
     wanted = F.broadcast(texts.sparkSession.createDataFrame(keys))
-    rows = texts.drop("doc_id").join(wanted, "text_key", "left_semi").distinct().toArrow()
-    by_key = dict(zip(rows["text_key"].to_pylist(), spaced_words(rows["text"])))
+    rows = texts.drop("doc_id").join(wanted, "text_key", "left_semi").distinct()
+    fetched = rows.coalesce(SAMPLE_PARTS).toLocalIterator()
+    by_key = {key: spaced_words(pa.array([text]))[0] for key, text in fetched}
     return [by_key[key] for key in chosen[0]], [by_key[key] for key in chosen[1]]
 
 
