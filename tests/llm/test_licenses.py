@@ -2,15 +2,18 @@
 
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, stored
 from tests.support import values
 from tillhouse.llm import license_texts as known
-from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.licenses import read_catalog, scan_licenses
 from tillhouse.llm.queries import document_licenses
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_layout_claims_and_spelling_do_not_hide_a_licence_but_a_changed_word_does(spark):
     bsd = known.TEXTS["BSD-3-Clause"]
@@ -29,6 +32,24 @@ def test_layout_claims_and_spelling_do_not_hide_a_licence_but_a_changed_word_doe
     assert values(found, "doc_id", "license") == [(n, name) for n, (_, name) in enumerate(cases)]
 
 
+def test_no_line_width_turns_a_section_number_into_a_list_marker(spark, tmp_path):
+    terms = "1. You may, under section 7. Or else: a) ask; (b) wait. 2. See clause (b) above."
+    (tmp_path / "Own-1.0.txt").write_text(terms)
+    texts = [textwrap.fill(terms, width) for width in range(8, 80)]
+    texts += [text.replace("7.", "8.") for text in texts]
+    docs = documents(spark, [*enumerate(texts), (999, ".\n" * 100_000)])
+    found = scan_licenses(docs, read_catalog(spark, str(tmp_path)))
+    assert values(found.where("license = 'Own-1.0'"), "doc_id") == list(range(len(texts) // 2))
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs Debian's copies of the licences")
+def test_long_licences_are_known_in_full(spark):
+    texts = [path.read_text().upper() for path in SYSTEM_LICENSES.iterdir()]
+    rows = [(n, textwrap.indent(text, "// ")) for n, text in enumerate(texts)]
+    found = scan_licenses(documents(spark, rows)).dropna(subset="license")
+    assert set(values(found, "license")) == set(known.DIGESTS)
+
+
 def test_notices_are_whole_lines_anywhere_in_a_text(spark):
     texts = [
         f"{prose(1, 20_000)}\n# SPDX-License-Identifier: MPL-2.0\nreleased under the MIT licence!",

@@ -109,6 +109,23 @@ TEXTS = {
     "MPL-2.0": MPL_HEADER,
 }
 
+# The digests of long licences in full, as `catalog_digests` gives them for the published texts.
+DIGESTS = {
+    "Apache-2.0": "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+    "Artistic-1.0-Perl": "b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49",
+    "CC0-1.0": "99c79c3e9fef22f78d9d7659d7ac3bfcdb253ec82590ecfa0582ef495eee312b",
+    "GFDL-1.2": "11b443626816c538e555b7fb60eaba9f2a83a9ecb67ad4a1663e07c118b8e550",
+    "GFDL-1.3": "a456c930d5d51aa1c2dd5444a0d229d04d2ec6740f1982501bd1166e29cca1ea",
+    "GPL-1.0": "808c8728cee53f5ae86c4fb4178b966f24411124f25cdd60ed297789a3736c0d",
+    "GPL-2.0": "a9ea92305f5d89287c1a9dee1417719d8fc610a7a99c0d6903e87047b359ec39",
+    "GPL-3.0": "0223807ebbf41fe4dcebeefd6b7bcd15690c7a0583515e5df3c048e03db4ae12",
+    "LGPL-2.0": "515d9244f594c64765c484008a5d5ec19537e854ed69339b22909e67f5ed0774",
+    "LGPL-2.1": "13087aae38e6a2eb04ef3096e7776ae0675ebf204b93a2b7d9dd0d04e66c4686",
+    "LGPL-3.0": "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    "MPL-1.1": "26de87c1a0b1bf0c2908d0d35cb4497bc61a495f769f6f9d5cb5dcb2e4fd5d73",
+    "MPL-2.0": "a1fecca9decc66bec1acc5ba543c84f771a1a051fe4356cae41b714468bfc759",
+}
+
 # What titles and notices call each licence, besides its identifier.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],

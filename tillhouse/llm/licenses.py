@@ -9,9 +9,11 @@ from tillhouse.llm import license_texts as known
 from tillhouse.llm.runtime import texts_of
 
 # A line that claims copyright, unlike a wrapped sentence that happens to start with the word.
-COPYRIGHT_LINE = r"(?:copyright\h*+:?\h*+(?:\(c\)|©|\d|[\[<{]y)|©|\(c\)\h*+\d).*"
-LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
-LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n©(]*+(?:{COPYRIGHT_LINE}|\(?{LIST_MARKER})"
+CLAIM = r"(?:copyright\h*+:?\h*+(?:\(c\)|©|\d|[\[<{]y)|©|\(c\)\h*+\d)"
+COPYRIGHT_LINE = rf"\n[^\p{{L}}\p{{N}}\n©(]*+{CLAIM}.*"
+# A list item opens a paragraph or a clause, so "section 7." keeps its number however it is wrapped.
+ITEM_OPENING = r"(?:[.:;]|\n[^\p{L}\p{N}\n]*+\n)[^\p{L}\p{N}(]{0,200}+(?<=\s)"
+LIST_MARKER = rf"({ITEM_OPENING})\(?(?:\d\d?|[a-z]|[ivx]{{2,4}})(?=[.)]\s)"
 # Any run of punctuation and spaces but a single space, which needs no replacing.
 PUNCTUATION = r" ?[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*+|  [^\p{L}\p{N}\n]*+"
 RIGHTS_RESERVED = "all rights reserved"
@@ -24,14 +26,14 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     that the entire text is, or null) and `notices` (the sorted licences that single lines state).
     Nothing matches in part: one changed word makes another licence.
 
-    `catalog` has `license` and `text`, and defaults to `standard_catalog`. Of licences with the
-    same wording the first by name is reported. A null or empty text matches nothing, and rows that
-    repeat both id and text are reported once.
+    `catalog` has `license` and `text`, as from `read_catalog`; without one, `standard_digests` are
+    used. Of licences with the same wording the first by name is reported. A null or empty text
+    matches nothing, and rows that repeat both id and text are reported once.
     """
     if catalog is None:
-        digests = F.broadcast(_digests(standard_catalog(docs.sparkSession)))
+        digests = F.broadcast(standard_digests(docs.sparkSession))
     else:
-        digests = _digests(catalog)
+        digests = catalog_digests(catalog)
     # The entire text comes first, at position 0.
     wordings = F.array_prepend("lines", _entire_text(F.col("lines")))
     looked_up = (
@@ -52,13 +54,28 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
 def canonical_lines(text: Column) -> Column:
     """The lines in lower case and one spelling, less copyright claims, numbering, punctuation."""
-    text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), LINE_OPENING, "\n")
+    text = F.regexp_replace(F.concat(F.lit("\n\n"), F.lower(text)), COPYRIGHT_LINE, "\n")
+    text = F.regexp_replace(text, LIST_MARKER, "$1")
     text = F.regexp_replace(F.replace(text, F.lit(" & "), F.lit(" and ")), PUNCTUATION, " ")
     for variant, usual in known.EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return F.array_remove(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), "")
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of licence files, such as SPDX's: `<license>.txt`, or just `<license>`."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
+def standard_digests(spark: SparkSession) -> DataFrame:
+    """The `digest` and `license` of the standard catalogue's texts, and of the long licences."""
+    digests, names = (F.lit(list(part)) for part in (known.DIGESTS.values(), known.DIGESTS))
+    entries = F.explode(F.map_from_arrays(digests, names)).alias("digest", "license")
+    return catalog_digests(standard_catalog(spark)).union(spark.sql("SELECT 1").select(entries))
+
+
 def standard_catalog(spark: SparkSession) -> DataFrame:
     """Common licences with and without a title, and a few thousand one-line notices."""
 
@@ -88,7 +105,8 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
     return notices.union(titled).union(tags).union(reserved).dropna()
 
 
-def _digests(catalog: DataFrame) -> DataFrame:
+def catalog_digests(catalog: DataFrame) -> DataFrame:
+    """Each `digest` of a catalogue's texts, with the first `license` by name that has it."""
     lines = catalog.select("license", canonical_lines(F.col("text")).alias("lines"))
     wording = F.nullif(_entire_text(F.col("lines")), F.lit(""))
     digest = F.sha2(wording, 256).alias("digest")
