@@ -27,8 +27,8 @@ from tillhouse.llm.tables import tokenizer_file
 from tillhouse.llm.word_cache import ID_LISTS, WordCache
 
 
-def pieces_by_hand(rows, capacity):
-    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+def pieces_by_hand(rows, capacity, vocabulary=PACKING_TOKENIZER):
+    tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
     for number, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -96,9 +96,10 @@ def test_the_sample_documents_need_hardly_more_than_the_least_possible(spark, sa
     assert len(sequences_of(packed, 4096)) <= least + 1
 
 
-def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="white space"):
-        cut_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
+def test_a_tokenizer_that_encodes_white_space_gives_the_ids_of_whole_texts(spark):
+    vocabulary = "byte_bpe_50k.json"
+    pieces = cut_pieces(documents(spark, odd_rows()), tokenizer_file(vocabulary), capacity=500)
+    assert_rows(pieces, list(pieces_by_hand(odd_rows(), 500, vocabulary)))
 
 
 def test_a_full_word_cache_forgets_words_without_changing_results():

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import chunks, offsets_of, owners, places
 from tillhouse.llm.runtime import prepare, save_counted, texts_of
-from tillhouse.llm.word_cache import WordCache
+from tillhouse.llm.word_cache import ID_LISTS, WordCache
 
 SEQUENCE_TOKENS = 4096
 WORDS_PER_CALL = 512
@@ -43,18 +43,16 @@ def cut_pieces(
 
     A row has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece of just `end_id`, and
-    repeated rows give repeated pieces. The file is one of the `tokenizers` library; its tokenizer
-    must split at white space and drop it, which lets each distinct word be encoded only once.
+    repeated rows give repeated pieces. The file is any tokenizer of the `tokenizers` library. One
+    that splits at white space and drops it is the fastest: each distinct word is encoded only once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_words_apart(Tokenizer.from_str(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _word_cache(shared.value)
+        encode = _encoder(shared.value)
         for batch in chunks(batches):
-            words = pc.ascii_split_whitespace(batch["text"])
-            encoded = cache.encode(words.values, words.offsets.to_numpy())
+            encoded = encode(batch["text"])
             ends = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype("<u4")
             totals = np.diff(ends) + 1
@@ -184,11 +182,20 @@ class _Unpacked:
 
 
 @lru_cache(maxsize=1)
-def _word_cache(definition: str) -> WordCache:
+def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """What gives the ids of each text of an array. A Python worker keeps it from task to task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def text_by_text(texts: pa.Array) -> pa.ListArray:
+        encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array((encoding.ids for encoding in encodings), ID_LISTS)
+
+    def word_by_word(texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        return cache.encode(words.values, words.offsets.to_numpy())
+
     def encode_words(words: list[str]) -> pa.ListArray:
         ids, lengths = [], []
         for start in range(0, len(words), WORDS_PER_CALL):
@@ -199,12 +206,13 @@ def _word_cache(definition: str) -> WordCache:
         offsets = offsets_of(np.concatenate(lengths)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
-    return WordCache(encode_words)
+    cache = WordCache(encode_words)
+    return word_by_word if _keeps_words_apart(tokenizer) else text_by_text
 
 
-def _require_words_apart(tokenizer: Tokenizer) -> None:
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits a text at white space before merging, and then drops that."""
     probe = " Two  words,\tthen\n\n3 more "
     whole = tokenizer.encode(probe, add_special_tokens=False)
     apart = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-    if whole.ids != apart.ids:
-        raise ValueError("The tokenizer must split at white space and drop it")
+    return whole.ids == apart.ids and len(set(whole.word_ids)) >= len(probe.split())
