@@ -86,6 +86,11 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark):
     assert_cut(spark, rows + [(n, passage) for n in range(200, 280)], 64, bucket_segments=2)
 
 
+def test_many_texts_under_one_id_are_cut_each_on_its_own(spark):
+    texts = [f"{prose(n, 20)} {prose(1000 + n // 2, 20)}" for n in range(200)]
+    assert_cut(spark, [(None if n % 3 else 7, text) for n, text in enumerate(texts)], 64)
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     shared = prose(1, 60)
     rows = [(1, f"one é{shared}é two"), (2, f"three ũ{shared}è four"), (3, shared)]

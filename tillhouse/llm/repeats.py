@@ -104,18 +104,20 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _candidate_segments(texts: DataFrame, window: int) -> DataFrame:
     """The segments whose anchor occurs more than once in the corpus."""
+    # Anchors are gathered per id and text, since any number of rows may share either one.
+    texts = texts.withColumn("owner", F.xxhash64("doc_id", "text_key"))
     anchors = save_step(
-        texts.select("doc_id", "text").mapInArrow(
-            partial(_list_anchors, window=window), "doc_id bigint, anchor bigint, runs bigint"
+        texts.select("owner", "text").mapInArrow(
+            partial(_list_anchors, window=window), "owner bigint, anchor bigint, runs bigint"
         )
     )
     shared = anchors.groupBy("anchor").agg(F.sum("runs").alias("runs")).where("runs > 1")
     wanted = save_step(
         anchors.join(shared, "anchor", "left_semi")
-        .groupBy(F.col("doc_id").alias("owner"))
+        .groupBy("owner")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
-    candidates = texts.join(wanted, F.expr("doc_id <=> owner"))
+    candidates = texts.join(wanted, "owner")
     return candidates.mapInArrow(partial(_cut_segments, window=window), SEGMENT_COLUMNS)
 
 
@@ -175,7 +177,7 @@ def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
             firsts = np.flatnonzero(run_starts(runs.anchor) | run_starts(runs.row))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(runs.row[firsts]),
+                    "owner": batch["owner"].take(runs.row[firsts]),
                     "anchor": runs.anchor[firsts],
                     "runs": np.diff(firsts, append=len(runs.row)),
                 }
