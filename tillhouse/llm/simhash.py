@@ -16,13 +16,14 @@ from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.runtime import attach, save_step, text_key, texts_of
+from tillhouse.session import measured
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -69,10 +70,13 @@ def drop_near_duplicates(
     """
     firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first")
     copies = firsts.groupBy("doc_id", "text_key").count()
-    kept = attach(docs, save_step(copies), "inner")
-    same = Window.partitionBy("doc.doc_id", text_key("doc.text")).orderBy(F.to_json("doc"))
-    once = kept.where("count > 1").withColumn("count", F.row_number().over(same))
-    return kept.unionByName(once).where("count = 1").select("doc.*")
+    copies, found = measured(save_step, copies, repeated="count_if(count > 1)")
+    kept = attach(docs, copies, "inner")
+    if found["repeated"]:
+        same = Window.partitionBy("doc.doc_id", text_key("doc.text")).orderBy(F.to_json("doc"))
+        numbered = kept.where("count > 1").withColumn("count", F.row_number().over(same))
+        kept = kept.unionByName(numbered).where("count = 1")
+    return kept.select("doc.*")
 
 
 def close_pairs(
