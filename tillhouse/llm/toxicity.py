@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.runtime import prepare, texts_of, whole_text
 from tillhouse.llm.toxic_dictionaries import MIN_MATCH, spaced_words, train_dictionaries
 
-WINDOW_BYTES = 256
+# A word that recurs within a window matches itself and gains nothing more, so windows are short.
+WINDOW_BYTES = 128
 WINDOW_OVERLAP = 16
 # Zstandard matches nothing in a window's last bytes, and charges extra for its first match.
 WINDOW_PADDING = bytes(16)
