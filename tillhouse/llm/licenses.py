@@ -12,8 +12,8 @@ from tillhouse.llm.runtime import texts_of
 CLAIM = r"(?:copyright\h*+:?\h*+(?:\(c\)|©|\d|[\[<{]y)|©|\(c\)\h*+\d)"
 COPYRIGHT_LINE = rf"\n[^\p{{L}}\p{{N}}\n©(]*+{CLAIM}.*"
 # A list item opens a paragraph or a clause, so "section 7." keeps its number however it is wrapped.
-ITEM_OPENING = r"(?:[.:;]|\n[^\p{L}\p{N}\n]*+\n)[^\p{L}\p{N}(]{0,200}+(?<=\s)"
-LIST_MARKER = rf"({ITEM_OPENING})\(?(?:\d\d?|[a-z]|[ivx]{{2,4}})(?=[.)]\s)"
+ITEM_GAP = r"(?:(?<!\n)|[^\p{L}\p{N}\n]*+\n)[^\p{L}\p{N}(]{0,200}+(?<=\s)"
+LIST_MARKER = rf"[.:;\n]({ITEM_GAP})\(?(?:\d\d?|[a-z]|[ivx]{{2,4}})(?=[.)]\s)"
 # Any run of punctuation and spaces but a single space, which needs no replacing.
 PUNCTUATION = r" ?[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*+|  [^\p{L}\p{N}\n]*+"
 RIGHTS_RESERVED = "all rights reserved"
