@@ -101,9 +101,10 @@ class _Load:
             landed = self._unseen(landed, known)
             if landed is None:
                 return 0
+        # Log entries are tiny beside their bodies, and would else make one file per input split.
         log, seen = measured(
             self.save,
-            feed.response_log.conform(checked_responses(landed, feed)),
+            feed.response_log.conform(checked_responses(landed, feed)).hint("rebalance"),
             bad="count(failure)",
             since="min(unix_micros(fetched_at))",
         )

@@ -43,8 +43,9 @@ LOCAL_SETTINGS = {
 # Applied only to the sessions that this library starts.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Spark keeps past plans for the UI even when it is off.
+    # Spark renders and keeps past plans for the UI even when it is off.
     "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no frame uses it, which a long-running stream relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -55,6 +56,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For folders that nobody reads before their write has returned, and that so need no _SUCCESS file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -154,5 +158,5 @@ def run_together(
 
 
 def _save_in(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.options(**UNMARKED).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.files import Folder
 from tillhouse.operators.changes import Change
 from tillhouse.operators.keys import union_all
-from tillhouse.session import new_folder, run_together, totals
+from tillhouse.session import UNMARKED, new_folder, run_together, totals
 
 # A partition that appends have spread over this many folders is gathered by the next one.
 FOLDERS_PER_DAY = 32
@@ -219,7 +219,8 @@ class Draft:
         rows = rows.withColumns(parts).hint("rebalance", *parts)
         rows = rows.observe(counts, F.expr("count_if(is_added) AS added"))
         home, write = self._root / table.name, f"write=w{uuid.uuid4().hex}"
-        rows.drop("is_added").write.partitionBy(*parts).parquet((home / write).path)
+        writer = rows.drop("is_added").write.options(**UNMARKED)
+        writer.partitionBy(*parts).parquet((home / write).path)
 
         new = _part_folders(home, write) if parts else [write]
         return sorted({*current, *new} - rewritten), counts.get["added"]
