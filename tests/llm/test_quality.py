@@ -41,7 +41,8 @@ def ngrams_of(text, order):
 
 
 def log_perplexities(texts, order):
-    counts = {order: Counter(gram for text in texts for gram in ngrams_of(text, order))}
+    distinct = {text or "" for text in texts}
+    counts = {order: Counter(gram for text in distinct for gram in ngrams_of(text, order))}
     for n in range(order - 1, 0, -1):
         counts[n] = Counter()
         for gram, count in counts[n + 1].items():
@@ -127,6 +128,26 @@ def test_both_ends_of_each_languages_band_reject(spark):
     assert_rows(drop_low_quality(documents(spark, junk + clean)), table_of(clean).to_pylist())
 
 
+def test_a_text_that_fills_a_third_of_the_rows_moves_no_score_and_no_band(spark):
+    draw = random.Random(2)
+    clean, junk, copies = [], [], []
+    for lang, ids in ("large", range(600)), ("small", range(1000, 1060)):
+        clean += [(n, prose(n - ids[0]), lang) for n in ids[:-2]]
+        # Made-up junk: prose with symbols after every word.
+        for n in ids[-2:]:
+            words = (f"{w} {''.join(draw.choices('#*$%&|<>', k=3))}" for w in prose(n).split())
+            junk.append((n, " ".join(words), lang))
+        copies += [(n + 2000 if n % 2 else ids[0], prose(0), lang) for n in ids]
+    assert not any(counts_by_hand(text)["base_failed"] for _, text, _ in junk)
+
+    plain = judge_quality(documents(spark, clean + junk))
+    crowded = judge_quality(documents(spark, clean + junk + copies))
+    assert values(crowded.where("NOT kept"), "doc_id") == [row[0] for row in junk]
+    assert values(crowded.where("kept"), "doc_id") == sorted(row[0] for row in clean + copies)
+    figures = "lang", "text_key", "log_perplexity", "lowest", "highest"
+    assert set(values(crowded, *figures)) == set(values(plain, *figures))
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 

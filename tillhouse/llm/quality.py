@@ -2,6 +2,7 @@
 
 Gibberish and text in another language surprise a language's model. Stuffed or templated text is
 too easy for it. The model and the bands are both taken from all of the documents being judged.
+Each distinct text of a language counts once, or a large group of copies would stretch its band.
 
 Perplexity is per word of letters, not per byte. A model of the whole corpus also learns its junk,
 and per byte, runs of predictable symbols would make up for the surprise that they cause.
@@ -40,17 +41,19 @@ def judge_quality(
     `perplexity_bands` for `fences` and `least_ratio`.
 
     A null or empty text has zero counts and fails. A null language is a language of its own.
-    Repeated rows are all counted and all judged. Long texts are scored whole, slice by slice.
+    Copies are learned from once and all judged. Long texts are scored whole, slice by slice.
     """
     language = F.col("lang").cast("string")
     texts = texts_of(docs, language.alias("lang"), language_key(language).alias("lang_key"))
     counts = ", ".join(f"{name} bigint" for name in STATISTICS)
     schema = f"doc_id bigint, text_key bigint, lang string, {counts}, log_perplexity double"
-    scored = train_model(texts, order).apply(texts, _score, schema, broadcast_entries)
+    model = train_model(_distinct_texts(texts), order)
+    scored = model.apply(texts, _score, schema, broadcast_entries)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     scored = save_step(scored.withColumn("base_failed", F.expr(failed)))
 
-    bands = save_step(perplexity_bands(scored.where("NOT base_failed"), fences, least_ratio))
+    passed = scored.where("NOT base_failed").select("lang", "text_key", "log_perplexity")
+    bands = save_step(perplexity_bands(passed.distinct(), fences, least_ratio))
     bands = bands.withColumnRenamed("lang", "band_lang")
     return scored.join(bands, F.expr("lang <=> band_lang"), "left").selectExpr(
         "doc_id",
@@ -99,6 +102,17 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     return attach(docs, rejected.distinct(), "left_anti").select("doc.*")
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each `text` of each `lang_key` once. Only texts whose key repeats are compared in full."""
+    key = ["lang_key", "text_key"]
+    repeated = save_step(texts.groupBy(key).count().where("count > 1").select(key))
+    single, copies = (
+        texts.join(repeated, key, how).select("lang_key", "text")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(copies.distinct())
+
+
 def _score(batch: pa.RecordBatch, model: HashArrays) -> pa.RecordBatch:
     names = {name: batch[name] for name in ("doc_id", "text_key", "lang")}
     counts = text_statistics(batch["text"])
