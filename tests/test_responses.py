@@ -5,6 +5,7 @@ All bodies here, the broken ones included, are made up for the test.
 
 import json
 from decimal import Decimal
+from itertools import permutations
 
 from tests.support import rows_of, settings, tag, uid, values
 from tillhouse.feeds import FEEDS
@@ -109,6 +110,27 @@ def test_declared_entities_are_expanded_outside_of_cdata(spark, landing):
     assert values(records(spark, landing, "delivery_regions", body), "region") == ["<1$ & 1$ & &a;"]
 
 
+def test_nested_entities_are_expanded_at_any_depth_and_in_any_order(spark, landing):
+    short = ["<!ENTITY a '&b;'>", """<!ENTITY b "it's">""", "<!ENTITY c '&a;'>"]
+    links = [f"<!ENTITY e{n} '&e{n + 1};'>" for n in range(200)]
+    long = [*links[::2], "<!ENTITY c '&e0;'>", "<!ENTITY e200 '&b;'>", short[1], *links[::-2]]
+    orders = [*permutations(short), long, [*short, "<!ENTITY b 'declared again'>"]]
+    report = tag("r", tag("row", region="&c;"))
+    bodies = [f"<!DOCTYPE r [{''.join(order)}]>{report}" for order in orders]
+    assert list(failures(spark, landing, "delivery_regions", bodies).values()) == [None] * 8
+    feed = FEEDS["delivery_regions"]
+    responses = good_responses(read_table(spark, landing.path, "payloads"), feed)
+    assert values(read_records(responses, feed), "region") == ["it's"] * 8
+
+
+def test_entities_that_loop_or_inflate_spoil_only_a_body_that_uses_them(spark, landing):
+    declared = f"""<!DOCTYPE r [<!ENTITY a '&b;'><!ENTITY b '&a;'><!ENTITY long '{"x" * 10_000}'>
+        <!ENTITY huge '{"&long;" * 10_000}'><!ENTITY plain 'x'>]>"""
+    outcomes = {"&a;": "malformed", "&b;": "malformed", "&huge;": "malformed", "&plain;": None}
+    expected = {declared + tag("r", use): failure for use, failure in outcomes.items()}
+    assert failures(spark, landing, "stores", expected) == expected
+
+
 def test_a_list_falls_back_past_any_number_of_bad_responses(spark, landing):
     for site in (1, 2):
         for name in ("oldest", "older"):

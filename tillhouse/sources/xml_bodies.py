@@ -90,17 +90,28 @@ def outermost_elements(xml: str, tag: str, with_root: bool = False) -> str:
 
 
 def resolved(body: str) -> str:
-    """The body with the values of the entities that it declares. External ones are never read."""
+    """The body with the values of the entities that it declares. External ones are never read.
+
+    Each entity in turn is replaced in the values declared after it and in the body. No later value
+    can then bring its name back, so one pass resolves any depth of nesting, in any order. Only an
+    entity that loops or passes the size limit stays, which leaves a body that uses it malformed.
+    """
     declaration = r'<!ENTITY\s+([^\s%\\]+)\s+(["\x27])((?s:.*?))\2\s*>'
-    entities = ", ".join(f"regexp_extract_all({body}, r'{declaration}', {n})" for n in (1, 3))
-    use = rf"r'(?s)\G((?:[^<&]++|{_NOT_ELEMENTS}|<|(?!\Q' || e.name || r'\E)&)*+)&[^;]++;'"
-    growth = f"regexp_count(text, {use}) * bigint(octet_length(e.value))"
-    replaced = rf"regexp_replace(text, {use}, '$1' || regexp_replace(e.value, r'[\\$\d]', r'\\$0'))"
-    # A value may name an entity that is declared after it or before it, hence the two passes.
-    expanded = f"""aggregate(concat(declared, reverse(declared)), {body},
-        (text, e) -> if(octet_length(text) + {growth} > {_MOST_ENTITY_BYTES}, text, {replaced}))"""
-    declared = f"zip_with({entities}, (name, value) -> struct('&' || name || ';' AS name, value))"
-    return f"if(contains({body}, '!ENTITY'), {_let('declared', declared, expanded)}, {body})"
+    names, values = (f"regexp_extract_all({body}, r'{declaration}', {n})" for n in (1, 3))
+    skipped = rf'[^<&]++|{_NOT_ELEMENTS}|<!ENTITY\s++\S++\s++(?:"[^"]*+"|\x27[^\x27]*+\x27)|<'
+    use = rf"r'(?s)\G((?:{skipped}|(?!\Q' || entity || r'\E)&)*+)&[^;]++;'"
+    value, rest = "pending[0]", "slice(pending, 2, size(pending) - 1)"
+    uses = f"if(contains(text, entity), regexp_count(text, {use}), 0)"
+    grown = f"""aggregate({rest}, 0L,
+        (total, text) -> total + octet_length(text) + {uses} * bigint(octet_length({value})))"""
+    quoted = rf"regexp_replace({value}, r'[\\$\d]', r'\\$0')"
+    replaced = f"regexp_replace(text, {use}, '$1' || {quoted})"
+    expanded = f"""aggregate(
+        transform({names}, name -> '&' || name || ';'),
+        concat({values}, array({body})),
+        (pending, entity) -> if({grown} > {_MOST_ENTITY_BYTES}, {rest},
+            transform({rest}, text -> if(contains(text, entity), {replaced}, text))))[0]"""
+    return f"if(contains({body}, '!ENTITY'), {expanded}, {body})"
 
 
 def record_members(spec: Records) -> list[str]:
