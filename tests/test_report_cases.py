@@ -1,5 +1,6 @@
 """Reports on a few made-up rows, whose results were worked out by hand."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.support import march, tag, uid, values, write_table
 from tillhouse.forecasting.orders import forecast_daily_orders
+from tillhouse.reports import staff
 from tillhouse.reports.journal import events_since_revision
 from tillhouse.reports.purchasing import scan_invoice_files
 from tillhouse.reports.quality import feed_freshness
@@ -30,6 +32,37 @@ def test_loyalty_is_fresh_only_once_both_of_a_days_requests_have_landed(spark, l
     assert values(loyalty, "last_good_date", "days_behind") == [(march(3), 2)]
 
 
+def test_staffing_takes_more_tasks_for_more_half_hours(spark, landing, monkeypatch):
+    times = [
+        (1, "03-03T23:10", "03-03T23:20"),
+        (1, "03-03T23:25", "03-04T00:10"),
+        (1, "03-03T23:40", "03-03T23:50"),
+        (1, "03-04T00:05", "03-04T00:30"),
+        (2, "03-03T23:45", "03-04T00:00"),
+        (3, "04-01T00:00", "07-10T00:00"),
+    ]
+    fields = (
+        {"employeeId": uid(who), "dateFrom": f"2025-{start}:00", "dateTo": f"2025-{end}:00"}
+        for who, start, end in times
+    )
+    records = (tag("attendance", id=uid(n), **own) for n, own in enumerate(fields))
+    landing.add("attendances", tag("all", *records))
+    opened = enumerate(datetime(2025, 3, 4, 0, minute) for minute in (0, 29, 30))
+    orders = [{"order_id": n, "site_id": 1, "opened_at": at} for n, at in opened]
+    write_table(landing.path, "delivery_orders", orders * 2)
+    monkeypatch.setattr(staff, "HALF_HOURS_PER_TASK", 100)
+
+    report = staff.staffing_against_orders(spark, landing.path)
+    assert values(report.where("month(half_hour_date) = 3"), *report.columns[1:]) == [
+        (datetime(2025, 3, 3, 23, 0), 0, 1, 15, 0),
+        (datetime(2025, 3, 3, 23, 30), 0, 2, 45, 0),
+        (datetime(2025, 3, 4, 0, 0), 2, 1, 30, 4),
+        (datetime(2025, 3, 4, 0, 30), 1, 0, 0, None),
+    ]
+    tasks = Counter(values(report.selectExpr("spark_partition_id() AS task"), "task"))
+    assert tasks.total() == 4 + 100 * 48 and max(tasks.values()) < 500
+
+
 def test_cost_corrections_count_in_the_price_of_an_ingredient(spark, landing):
     items = [{"id": uid(3), "productId": uid(4), "amountIn": 2}]
     recipe = {"id": uid(1), "assembledProductId": uid(2), "dateFrom": "2025-01-01", "items": items}

@@ -16,10 +16,15 @@ from tillhouse.functions.times import (
 from tillhouse.operators.daily import as_of
 from tillhouse.operators.intervals import coverage
 from tillhouse.operators.keys import aggregate, look_up
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, measured, save
 from tillhouse.sources.records import current_list, distinct_records
 from tillhouse.sources.tables import read_facts, read_table
 
+HALF_HOURS_PER_TASK = 1_000_000
+
+# In microseconds.
+_HALF_HOUR = "1800000000L"
+
 
 def planned_and_worked_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned shift with the time that its employee worked in it and how late they came.
@@ -98,39 +103,66 @@ def staffing_against_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Attendances of one employee that overlap count once.
     """
     payloads = read_table(spark, data_dir, "payloads")
-    slot, step = ["site_id", "half_hour_date"], "INTERVAL 30 MINUTES"
     midnight = "cast(day AS timestamp_ntz)"
     # Going by days first keeps every array short, however long an attendance claims to be.
-    pieces = (
+    spans = (
         distinct_records(payloads, ATTENDANCES, "last", "employee_id", "date_from", "date_to")
         .where("employee_id IS NOT NULL AND date_from < date_to")
         .selectExpr("*", "explode(sequence(date(date_from), date(date_to))) AS day")
-        .selectExpr("*", "explode(sequence(0, 47)) AS n")
-        .selectExpr("*", f"{midnight} + n * {step} AS half_hour_date")
-        .where(f"half_hour_date < date_to AND half_hour_date + {step} > date_from")
-        .selectExpr("*", "greatest(date_from, half_hour_date) AS start")
-    )
-    pieces = aggregate(
-        pieces, [*slot, "employee_id", "start"], end=f"max(least(date_to, half_hour_date + {step}))"
-    )
-    reached = """max(end) OVER (PARTITION BY site_id, half_hour_date, employee_id ORDER BY start
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"""
-    worked = pieces.selectExpr("*", reached).selectExpr(
-        *slot,
-        "reached IS NULL AS arrives",
-        f"greatest({microseconds_between('greatest(start, reached)', 'end')}, 0) AS covered",
+        .selectExpr(
+            "site_id",
+            "day",
+            "employee_id",
+            f"greatest({microseconds_between(midnight, 'date_from')}, 0) AS start",
+            f"least({microseconds_between(midnight, 'date_to')}, 48 * {_HALF_HOUR}) AS end",
+        )
     )
     columns = ["site_id", f"{half_hour_start('opened_at')} AS half_hour_date"]
     orders = read_facts(spark, data_dir, "delivery_orders", *columns, where="opened_at IS NOT NULL")
+    start = microseconds_between(midnight, "half_hour_date")
+    taken = (
+        aggregate(orders, ["site_id", "half_hour_date"], orders="count(order_id)")
+        .selectExpr("*", "date(half_hour_date) AS day")
+        .selectExpr("site_id", "day", "orders", f"{start} AS start")
+        .selectExpr("*", f"start + {_HALF_HOUR} AS end")
+    )
+    both = spans.unionByName(taken, allowMissingColumns=True)
+    both, seen = measured(save, both, half_hours=f"sum((end - start) DIV {_HALF_HOUR} + 1)")
+    # Spark would size the tasks by the spans, which are far fewer than their half hours.
+    tasks = spark.sparkContext.defaultParallelism + (seen["half_hours"] or 0) // HALF_HOURS_PER_TASK
     slots = aggregate(
-        orders.unionByName(worked, allowMissingColumns=True),
-        slot,
-        order_count="count(order_id)",
-        staff_count="count_if(arrives)",
-        worked_minutes=as_minutes("coalesce(sum(covered), 0)"),
+        _half_hours(both.repartition(tasks, "site_id", "day")),
+        ["site_id", "day", "slot"],
+        order_count="coalesce(sum(orders), 0)",
+        staff_count="count(employee_id) FILTER (WHERE arrives)",
+        worked_minutes=as_minutes("sum(if(employee_id IS NULL, 0, covered))"),
+    )
+    return slots.selectExpr(
+        "site_id",
+        f"{midnight} + slot * INTERVAL 30 MINUTES AS half_hour_date",
+        "order_count",
+        "staff_count",
+        "worked_minutes",
+        "try_divide(60 * order_count, worked_minutes) AS orders_per_worked_hour",
+    )
+
+
+def _half_hours(spans: DataFrame) -> DataFrame:
+    """Cut what each span adds to its employee's earlier ones of that day into half hours.
+
+    Times are microseconds since midnight. `arrives` marks an employee's first piece in a `slot`.
+    """
+    reached = """coalesce(max(end) OVER (PARTITION BY site_id, day, employee_id ORDER BY start
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS reached"""
+    slots = f"sequence(greatest(start, reached) DIV {_HALF_HOUR}, (end - 1) DIV {_HALF_HOUR})"
+    opens = f"slot * {_HALF_HOUR}"
+    covered = f"least(end, {opens} + {_HALF_HOUR}) - greatest(start, reached, {opens})"
+    return (
+        spans.selectExpr("*", reached)
+        .where("end > greatest(start, reached)")
+        .selectExpr("*", f"explode({slots}) AS slot")
+        .selectExpr("*", f"reached <= {opens} AS arrives", f"{covered} AS covered")
     )
-    rate = "try_divide(60 * order_count, worked_minutes)"
-    return slots.selectExpr("*", f"{rate} AS orders_per_worked_hour")
 
 
 def _paid_sum() -> str:
