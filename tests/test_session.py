@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.support import settings
 from tillhouse.session import run_together, shared_folder
 
 
@@ -28,6 +29,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    folders = [tmp_path / str(n) for n in range(40 * context.defaultParallelism)]
+    for folder in folders:
+        folder.mkdir()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"}):
+            spark.read.schema("id int").parquet(*map(str, folders))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == max(context.defaultParallelism, 8)
+
+
 def test_one_failure_does_not_stop_the_other_work(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
