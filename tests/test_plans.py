@@ -13,7 +13,8 @@ from tillhouse.operators.keys import aggregate, look_up
 from tillhouse.plans.routines import PERIOD_REPORTS
 from tillhouse.reports import stock_movements
 from tillhouse.sinks.warehouse import Table
-from tillhouse.sources.records import current_list
+from tillhouse.sources.records import current_list, field_faults
+from tillhouse.sources.responses import spread
 from tillhouse.sources.tables import SCHEMAS, read_table
 
 # As on a cluster: nothing is small enough to broadcast, and a few kilobytes count as a hot key.
@@ -43,6 +44,15 @@ def test_a_list_is_parsed_once_and_no_body_is_sorted_or_shuffled(spark, tiny_dir
     assert plan(stores, "formatted").count("EqualTo(feed,stores)") == 1
 
 
+def test_faults_are_sought_by_many_tasks_and_only_where_they_can_be(spark, tiny_dir, plan):
+    feed = FEEDS["events"]
+    responses = spread(read_table(spark, tiny_dir, "payloads").coalesce(1), feed)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        assert responses.rdd.getNumPartitions() > 1
+    parsed = set(re.findall(r"StructField\((\w+)", plan(field_faults(responses, feed))))
+    assert parsed == {"id", "date"}
+
+
 def test_a_partitioned_landing_table_is_pruned_and_streamed(spark, tiny_dir, tmp_path, plan):
     flat = read_table(spark, tiny_dir, "payloads").where("feed IN ('attendances', 'stores')")
     flat.write.partitionBy("feed", "request_date").parquet(str(tmp_path / "payloads.parquet"))

@@ -84,6 +84,26 @@ def test_outermost_records_are_found_at_any_depth_in_document_order(spark, landi
     assert values(found, "record_position", "region") == [(1, "deep"), (2, ""), (3, "outer")]
 
 
+def test_plain_records_are_told_from_what_only_looks_like_one(spark, landing):
+    row, decoy = tag("row", region="real"), tag("row", region="decoy")
+    bodies = [
+        tag("all", tag("rows", row), region="outside"),
+        "<?xml version='1.0'?>\n" + tag("all", row),
+        tag("row", row),
+        tag("all", f"<!--{decoy}-->", row),
+        tag("all", row, f"<![CDATA[{decoy}]]>"),
+        tag("all", f"<?note {decoy}?>", row),
+        f"<?note <all>{decoy}?>" + tag("all", row),
+        tag("all", "<row><?note </row>?><region>real</region></row>"),
+        tag("all", tag("row", decoy, region="real")),
+        tag("all", "<row kind='a'><region>real</region></row >"),
+    ]
+    for body in [*bodies, decoy, f"<?xml version='1.0'?>{decoy}"]:
+        landing.add("delivery_regions", body)
+    found = records(spark, landing, "delivery_regions", "<all/>")
+    assert values(found, "payload_id", "region") == [(n + 1, "real") for n in range(len(bodies))]
+
+
 def test_a_record_nested_deep_in_its_own_name_gives_the_outer_row(spark, landing):
     nested = tag("row", region="inner", orderCount=1)
     for _ in range(200):

@@ -30,6 +30,7 @@ from tillhouse.sources.responses import (
     checked_responses,
     good_responses,
     response_log,
+    spread,
     with_bodies,
 )
 from tillhouse.sources.tables import FACT_IDS, read_table
@@ -186,8 +187,8 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def per_response(feed: Feed) -> DataFrame:
         # Without metric types, a response that answers two of them is still read once.
-        good = checked_responses(payloads, replace(feed, metric_types=())).where("failure IS NULL")
-        faults = field_faults(good.drop("status"), feed)
+        checked = checked_responses(spread(payloads, feed), replace(feed, metric_types=()))
+        faults = field_faults(checked.where("failure IS NULL").drop("status"), feed)
         return checkpoint(aggregate(faults, [*fault, "payload_id"], n="count(*)", text="min(text)"))
 
     return aggregate(
